@@ -142,23 +142,19 @@ def _check_trend_args(window_s: int, slide_s: int, bucket_s: int) -> None:
         raise ValueError("window and slide must be whole multiples of the bucket")
 
 
-def click_trend(
-    clicks: DataFrame,
+def bucket_windows(
+    buckets: DataFrame,
     window_seconds: int = 60,
     slide_seconds: int = 10,
     bucket_seconds: int = 10,
 ) -> DataFrame:
-    """Clicks per bucket within each sliding window of event time.
+    """Copy each ``(bucket_ms, click_count)`` row to every window containing it.
 
-    Buckets are counted first and each bucket count is then copied to the
-    ``window / slide`` windows that contain it, so clicks are shuffled once as
-    partial counts and never copied per window.
+    Gives ``window_end, bucket_start, click_count``; a bucket appears in
+    ``window / slide`` windows.
     """
     _check_trend_args(window_seconds, slide_seconds, bucket_seconds)
     w, s, b = (x * SECOND_MS for x in (window_seconds, slide_seconds, bucket_seconds))
-    buckets = clicks.groupBy(_bucket_ms(F.col("ts"), b).alias("bucket_ms")).agg(
-        F.count(F.lit(1)).alias("click_count")
-    )
     return buckets.select(
         F.explode(_window_ends(F.col("bucket_ms"), b, w, s)).alias("end_ms"),
         "bucket_ms",
@@ -170,6 +166,26 @@ def click_trend(
     )
 
 
+def click_trend(
+    clicks: DataFrame,
+    window_seconds: int = 60,
+    slide_seconds: int = 10,
+    bucket_seconds: int = 10,
+) -> DataFrame:
+    """Clicks per bucket within each sliding window of event time.
+
+    Buckets are counted first and each bucket count is then copied to the
+    ``window / slide`` windows that contain it, so clicks are shuffled once as
+    partial counts and never copied per window.
+    """
+    _check_trend_args(window_seconds, slide_seconds, bucket_seconds)
+    b = bucket_seconds * SECOND_MS
+    buckets = clicks.groupBy(_bucket_ms(F.col("ts"), b).alias("bucket_ms")).agg(
+        F.count(F.lit(1)).alias("click_count")
+    )
+    return bucket_windows(buckets, window_seconds, slide_seconds, bucket_seconds)
+
+
 def click_trend_by_arrival(
     clicks: DataFrame,
     window_seconds: int = 60,

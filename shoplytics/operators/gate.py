@@ -49,9 +49,10 @@ def run_gate(
 ) -> GateResult:
     """Gate ``clicks`` (parsed, with ``arrival_ts``) against ``bans``.
 
-    ``bans`` is the ban set at the start of the first batch; ``prior_counts``
-    holds earlier admitted totals per (date, adid, userid), if any.  Batches
-    are ``batch_ms`` slots of arrival time.
+    ``bans`` is the ban set at the start of the first batch, optionally with
+    the ``batch`` each ban was decided in (null for standing bans);
+    ``prior_counts`` holds earlier admitted totals per (date, adid, userid),
+    if any.  Batches are ``batch_ms`` slots of arrival time.
     """
     staged = clicks.select(
         *clicks.columns,
@@ -59,8 +60,18 @@ def run_gate(
         batch_of("arrival_ts", batch_ms).alias("batch"),
     )
     # The ban set is unbounded, so it is not hinted; Spark broadcasts it only
-    # when its measured size is small.
-    open_clicks = staged.join(bans.select("userid").distinct(), "userid", "left_anti")
+    # when its measured size is small.  A ban carrying a ``batch`` applies to
+    # clicks of later batches only; one without applies to every click.
+    if "batch" in bans.columns:
+        ban = bans.groupBy("userid").agg(F.min("batch").alias("__ban_batch"))
+        open_clicks = staged.join(
+            ban,
+            (staged["userid"] == ban["userid"])
+            & (ban["__ban_batch"].isNull() | (ban["__ban_batch"] < staged["batch"])),
+            "left_anti",
+        )
+    else:
+        open_clicks = staged.join(bans.select("userid").distinct(), "userid", "left_anti")
 
     per_batch = open_clicks.groupBy(*KEY, "batch").agg(F.count(F.lit(1)).alias("n"))
     if prior_counts is not None:

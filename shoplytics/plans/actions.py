@@ -14,6 +14,7 @@ from shoplytics.schemas import RAW_ACTION
 from shoplytics.sinks.catalog import publish_table
 from shoplytics.sinks.jdbc import with_task_id
 from shoplytics.sources import actions as src
+from shoplytics.streaming.state import work_dir
 
 log = logging.getLogger(__name__)
 
@@ -37,13 +38,21 @@ def unparseable_actions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_actions(
-    spark: SparkSession, data_dir: str, table: str = "user_visit_action_typed"
+    spark: SparkSession,
+    data_dir: str,
+    table: str = "user_visit_action_typed",
+    location: str | None = None,
 ) -> DataFrame:
     """Type the whole action table and publish it partitioned by day.
 
-    Logs the number of published rows whose ``action_time`` is unreadable.
+    The files go to ``location``, by default a fresh folder under the
+    session's checkpoint folder.  Logs the number of published rows whose
+    ``action_time`` is unreadable.
     """
-    published = publish_table(_all_typed(spark, data_dir), table, partition_by=["date"])
+    where = location or f"{work_dir(spark, 'publish')}/{table}"
+    published = publish_table(
+        _all_typed(spark, data_dir), table, partition_by=["date"], location=where
+    )
     unreadable = published.where(F.col("action_time").isNull()).count()
     log.warning("published %s: %d rows with an unreadable action_time", table, unreadable)
     return published.select(*RAW_ACTION.fieldNames())

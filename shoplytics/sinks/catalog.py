@@ -7,12 +7,23 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 
-def publish_table(df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Drop and replace catalog table ``name`` with ``df``; return the table."""
+def publish_table(
+    df: DataFrame,
+    name: str,
+    partition_by: Sequence[str] = (),
+    location: str | None = None,
+) -> DataFrame:
+    """Drop and replace catalog table ``name`` with ``df``; return the table.
+
+    Without ``location`` the table is managed by the catalog; with one, its
+    files are written there and the catalog entry points at them.
+    """
     spark = df.sparkSession
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     writer = df.write.mode("overwrite").format("parquet")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
+    if location is not None:
+        writer = writer.option("path", location)
     writer.saveAsTable(name)
     return spark.table(name)
