@@ -11,21 +11,19 @@ from pyspark.sql import functions as F
 
 DAY_MS = 86_400_000
 
-# Exactly zero-padded ``yyyy-MM-dd HH:mm:ss`` with the fields captured.
-_EXACT_TS = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
+# Exactly zero-padded ``yyyy-MM-dd HH:mm:ss``.
+_EXACT_TS = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
 
 
-def parse_exact_timestamp(c: Column, zone: str = "UTC") -> Column:
-    """Read ``yyyy-MM-dd HH:mm:ss`` text as a timestamp in ``zone``.
+def parse_exact_timestamp(c: Column) -> Column:
+    """Read ``yyyy-MM-dd HH:mm:ss`` text as a UTC timestamp.
 
     Only exactly zero-padded text naming a real calendar time parses; anything
-    else (unpadded fields, fractions, other separators, spaces, empty) is null.
+    else (unpadded fields, fractions, other separators, spaces, empty, a 60th
+    second) is null.  The text is cast with an explicit UTC designator, so the
+    session time zone plays no part.
     """
-    part = [F.regexp_extract(c, _EXACT_TS, i).cast("int") for i in range(1, 7)]
-    return F.when(
-        c.rlike(_EXACT_TS),
-        F.try_make_timestamp(*part[:5], part[5].cast("decimal(16,6)"), F.lit(zone)),
-    )
+    return F.when(c.rlike(_EXACT_TS), F.concat(c, F.lit("Z")).try_cast("timestamp"))
 
 
 def floor_multiple(c: Column, step: int) -> Column:

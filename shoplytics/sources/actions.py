@@ -28,7 +28,7 @@ def read_actions(spark: SparkSession, data_dir: str, name: str = "user_visit_act
 
 def parse_day(c: Column) -> Column:
     """Read exactly ``yyyy-MM-dd`` text as a date; anything else is null."""
-    return F.when(c.rlike(_DAY), F.try_to_date(c, "yyyy-MM-dd"))
+    return F.when(c.rlike(_DAY), c.try_cast("date"))
 
 
 def _missing_id(c: Column) -> Column:
