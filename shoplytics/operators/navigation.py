@@ -21,35 +21,82 @@ def page_views(actions: DataFrame) -> DataFrame:
     return actions.groupBy("page_id").agg(F.count(F.lit(1)).alias("page_views"))
 
 
-def _timed_with_next(actions: DataFrame) -> DataFrame:
-    timed = actions.where(F.col("action_time").isNotNull()).select(
-        "session_id", "action_time", "page_id"
+# Sessions are cut into chunks of this many seconds when pairing actions.
+CHUNK_SECONDS = 300
+
+
+def step_keys(actions: DataFrame, chunk_seconds: int = CHUNK_SECONDS) -> DataFrame:
+    """Distinct timed (session, time, page) keys with their row count ``n`` and the next key.
+
+    Identical rows are interchangeable, so a key's ``n`` rows step ``n - 1``
+    times to the same key and once to the next key of the session.  Collapsing
+    them first combines map-side.  Times are whole seconds, so a session's
+    chunk of ``chunk_seconds`` holds at most that many seconds times the
+    number of distinct pages, however many actions the session has.
+    """
+    keys = (
+        actions.where(F.col("action_time").isNotNull())
+        .groupBy("session_id", "action_time", "page_id")
+        .agg(F.count(F.lit(1)).alias("n"))
     )
+    chunk = F.floor(F.unix_seconds(F.col("action_time")) / F.lit(chunk_seconds))
     return with_next(
-        timed,
+        keys,
         group="session_id",
         order=["action_time", "page_id"],
         carry=["action_time", "page_id"],
+        chunk=chunk,
+    )
+
+
+def _step_pairs(keys: DataFrame) -> DataFrame:
+    """(from_page, to_page, steps) weighted pairs of each key: repeats, then the next key."""
+    has_next = F.col("next_page_id").isNotNull()
+    pairs = F.array(
+        F.struct(
+            F.col("page_id").alias("from_page"),
+            F.col("page_id").alias("to_page"),
+            (F.col("n") - 1).alias("steps"),
+        ),
+        F.struct(
+            F.col("page_id").alias("from_page"),
+            F.col("next_page_id").alias("to_page"),
+            F.when(has_next, F.lit(1)).otherwise(F.lit(0)).cast("long").alias("steps"),
+        ),
+    )
+    return keys.select(F.explode(pairs).alias("p")).select("p.*").where(F.col("steps") > 0)
+
+
+def _expanded(keys: DataFrame) -> DataFrame:
+    """One row per timed action with the next action's time and page (null for the last)."""
+    last = F.col("i") == F.col("n")
+    rows = keys.select("*", F.explode(F.sequence(F.lit(1).cast("long"), F.col("n"))).alias("i"))
+    return rows.select(
+        "session_id",
+        "action_time",
+        "page_id",
+        F.when(last, F.col("next_action_time")).otherwise(F.col("action_time")).alias("next_time"),
+        F.when(last, F.col("next_page_id")).otherwise(F.col("page_id")).alias("next_page"),
     )
 
 
 def page_transitions(actions: DataFrame) -> DataFrame:
     """Each timed action paired with the next timed action of its session."""
-    return _timed_with_next(actions).where(F.col("next_page_id").isNotNull()).select(
+    return _expanded(step_keys(actions)).where(F.col("next_page").isNotNull()).select(
         "session_id",
         F.col("action_time").alias("from_time"),
         F.col("page_id").alias("from_page"),
-        F.col("next_action_time").alias("to_time"),
-        F.col("next_page_id").alias("to_page"),
+        F.col("next_time").alias("to_time"),
+        F.col("next_page").alias("to_page"),
     )
 
 
 def page_transition_counts(actions: DataFrame) -> DataFrame:
     """Number of direct steps for every (from_page, to_page) pair."""
     return (
-        page_transitions(actions)
+        _step_pairs(step_keys(actions))
         .groupBy("from_page", "to_page")
-        .agg(F.count(F.lit(1)).alias("transitions"))
+        .agg(F.sum("steps").alias("transitions"))
     )
 
 
@@ -73,10 +120,10 @@ def page_conversion(actions: DataFrame, funnel: Sequence[int]) -> DataFrame:
     """
     steps = F.broadcast(funnel_steps(actions.sparkSession, funnel))
     counts = (
-        page_transitions(actions)
+        _step_pairs(step_keys(actions))
         .join(steps, ["from_page", "to_page"], "left_semi")
         .groupBy("from_page", "to_page")
-        .agg(F.count(F.lit(1)).alias("transitions"))
+        .agg(F.sum("steps").alias("transitions"))
     )
     views = page_views(actions.where(F.col("page_id").isin(list(funnel)))).withColumnRenamed(
         "page_id", "from_page"
@@ -92,18 +139,28 @@ def page_conversion(actions: DataFrame, funnel: Sequence[int]) -> DataFrame:
 
 def action_dwell(actions: DataFrame) -> DataFrame:
     """Milliseconds from each timed action to the next one of its session."""
-    return _timed_with_next(actions).where(F.col("next_action_time").isNotNull()).select(
+    return _expanded(step_keys(actions)).where(F.col("next_time").isNotNull()).select(
         "session_id",
         "page_id",
         "action_time",
-        (F.unix_millis(F.col("next_action_time")) - F.unix_millis(F.col("action_time"))).alias(
-            "dwell_ms"
-        ),
+        (F.unix_millis(F.col("next_time")) - F.unix_millis(F.col("action_time"))).alias("dwell_ms"),
     )
 
 
 def page_dwell(actions: DataFrame) -> DataFrame:
-    """Mean dwell per page in whole milliseconds: sum of dwells div their count."""
-    return action_dwell(actions).groupBy("page_id").agg(
-        F.expr("sum(dwell_ms) div count(dwell_ms)").alias("avg_dwell_ms")
+    """Mean dwell per page in whole milliseconds: sum of dwells div their count.
+
+    A key's repeated rows dwell 0 ms each; its last row dwells until the next key.
+    """
+    keys = step_keys(actions)
+    has_next = F.col("next_action_time").isNotNull()
+    gap = F.when(
+        has_next, F.unix_millis(F.col("next_action_time")) - F.unix_millis(F.col("action_time"))
+    ).otherwise(F.lit(0))
+    dwells = (F.col("n") - 1) + F.when(has_next, F.lit(1)).otherwise(F.lit(0))
+    return (
+        keys.select("page_id", gap.alias("gap"), dwells.alias("dwells"))
+        .where(F.col("dwells") > 0)
+        .groupBy("page_id")
+        .agg(F.expr("sum(gap) div sum(dwells)").alias("avg_dwell_ms"))
     )

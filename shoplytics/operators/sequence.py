@@ -1,22 +1,26 @@
 """Pairing each row with the next row of its group, robust to huge groups.
 
-``lead`` over ``Window.partitionBy(group)`` sends every group to one task, and
-one session may hold a large share of all actions.  Here the rows are instead
-range-partitioned on (group, order keys), which splits a hot group across many
-tasks by its order keys.  The next row is found inside each (partition, group)
-and, for the last row of a group in a partition, from the first row of the next
-non-empty partition.  That boundary table has one row per partition, so it is
-bounded by the partition count and safe to broadcast.
+``lead`` over ``Window.partitionBy(group)`` sends a whole group to one task,
+and one session may hold a large share of all actions.  Here each group is cut
+into chunks by a column that never decreases along the order (for example the
+time floored to five minutes).  The next row is found inside each
+(group, chunk), which spreads a hot group over many tasks; the last row of a
+chunk takes the first row of the group's next non-empty chunk.  That link table
+has one row per (group, chunk), found with a map-side-combined aggregate and a
+window over chunks, so its per-group size is bounded by the number of chunks.
+
+Every step is a deterministic function of the data, so a recomputed stage or a
+lost executor cannot make two branches disagree.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_PART = "__part"
+_CHUNK = "__chunk"
 _FIRST = "__first"
 _NEXT_FIRST = "__next_first"
 _HAS_NEXT = "__has_next"
@@ -27,44 +31,35 @@ def with_next(
     group: str,
     order: Sequence[str],
     carry: Sequence[str],
+    chunk: Column,
     prefix: str = "next_",
-    partitions: int | None = None,
 ) -> DataFrame:
     """Add ``prefix + c`` for each ``c`` in ``carry``: its value on the next row.
 
     Rows are ordered within ``group`` by ``order``; rows equal on all order keys
-    are interchangeable.  The last row of a group gets nulls.  Order keys must
-    not be null.  ``partitions`` defaults to ``spark.sql.shuffle.partitions``.
+    are interchangeable.  ``chunk`` must not decrease along ``order`` within a
+    group, and order keys must not be null.  The last row of a group gets nulls.
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keys = [group, *order]
-    # A fixed partition count keeps partition ids identical for every reader
-    # of this exchange: adaptive coalescing is not applied to it.
-    ranged = df.repartitionByRange(n, *[F.col(k).asc() for k in keys]).withColumn(
-        _PART, F.spark_partition_id()
-    )
-
-    local = Window.partitionBy(_PART, group).orderBy(*order)
-    inner = ranged.select(
+    staged = df.withColumn(_CHUNK, chunk)
+    local = Window.partitionBy(group, _CHUNK).orderBy(*order)
+    inner = staged.select(
         "*",
         *[F.lead(c).over(local).alias(prefix + c) for c in carry],
         F.lead(F.lit(True)).over(local).alias(_HAS_NEXT),
     )
 
-    # First row of each non-empty partition, then the first row of the next
-    # non-empty partition after it.  At most one row per partition.
-    fields = [*keys, *[c for c in carry if c not in keys]]
-    first = ranged.groupBy(_PART).agg(F.min(F.struct(*fields)).alias(_FIRST))
-    boundary = first.select(
-        _PART, F.lead(_FIRST).over(Window.orderBy(_PART)).alias(_NEXT_FIRST)
+    fields = [*order, *[c for c in carry if c not in order]]
+    firsts = staged.groupBy(group, _CHUNK).agg(F.min(F.struct(*fields)).alias(_FIRST))
+    links = firsts.select(
+        group,
+        _CHUNK,
+        F.lead(_FIRST).over(Window.partitionBy(group).orderBy(_CHUNK)).alias(_NEXT_FIRST),
     ).where(F.col(_NEXT_FIRST).isNotNull())
 
-    joined = inner.join(F.broadcast(boundary), _PART, "left")
-    continues = F.col(_HAS_NEXT).isNull() & (F.col(f"{_NEXT_FIRST}.{group}") == F.col(group))
+    joined = inner.join(links, [group, _CHUNK], "left")
     out = [
         F.when(F.col(_HAS_NEXT), F.col(prefix + c))
-        .when(continues, F.col(f"{_NEXT_FIRST}.{c}"))
+        .otherwise(F.col(f"{_NEXT_FIRST}.{c}"))
         .alias(prefix + c)
         for c in carry
     ]

@@ -55,15 +55,16 @@ def test_unreadable_times_are_skipped(spark):
     assert rows_of(nav.page_views(acts)) == bag([(1, 1), (2, 1), (3, 1)])
 
 
-@pytest.mark.parametrize("partitions", [1, 3, 16])
-def test_with_next_matches_window_lead_on_a_hot_group(spark, partitions):
-    rnd = random.Random(partitions)
+@pytest.mark.parametrize("chunk_seconds", [1, 7, 1000])
+def test_with_next_matches_window_lead_on_a_hot_group(spark, chunk_seconds):
+    rnd = random.Random(chunk_seconds)
     t0 = dt.datetime(2026, 6, 1)
     rows = []
     for g in ["hot"] * 600 + [f"g{i}" for i in range(60)]:
         rows.append((g, t0 + dt.timedelta(seconds=rnd.randrange(400)), rnd.randrange(5)))
     df = spark.createDataFrame(rows, "g string, t timestamp, p long")
-    got = with_next(df, "g", ["t", "p"], ["t", "p"], partitions=partitions)
+    chunk = F.floor(F.unix_seconds("t") / chunk_seconds)
+    got = with_next(df, "g", ["t", "p"], ["t", "p"], chunk=chunk)
     w = Window.partitionBy("g").orderBy("t", "p")
     want = df.select("*", F.lead("t").over(w).alias("next_t"), F.lead("p").over(w).alias("next_p"))
     assert rows_of(got) == rows_of(want)
