@@ -121,3 +121,18 @@ def test_watermarked_jobs_run(spark, scratch):
     assert {r.userid for r in spark.read.parquet(bans).collect()} == {"7"}
     assert spark.read.parquet(counts).count() > 0
     assert spark.read.parquet(ranked).where("rank <= 3").count() > 0
+
+
+def test_reject_quarantine_keeps_every_bad_message(spark, scratch):
+    feed = os.path.join(scratch, "feed")
+    # Made-up broken messages next to a good one.
+    rows = [("1563098401000 north a 7 1", 0, 0, dt.datetime(2019, 7, 14, 10)),
+            ("x1 north a 7 1", 0, 1, dt.datetime(2019, 7, 14, 10)),
+            (None, 0, 2, dt.datetime(2019, 7, 14, 10)),
+            ("1 2 3", 0, 3, dt.datetime(2019, 7, 14, 10))]
+    spark.createDataFrame(rows, CLICK_MESSAGE).coalesce(1).write.parquet(feed)
+    out = os.path.join(scratch, "rejects")
+    q = jobs.start_reject_quarantine(replay(spark, feed), out, f"{scratch}/cp", trigger=ONCE)
+    q.awaitTermination()
+    got = {r.kafka_offset: r.reason for r in spark.read.parquet(out).collect()}
+    assert got == {1: "time", 2: "null", 3: "fields"}
