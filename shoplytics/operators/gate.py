@@ -33,6 +33,7 @@ class GateResult:
     admitted: DataFrame  # admitted clicks, with their ``batch`` number
     counters: DataFrame  # date, adid, userid, click_count: totals of touched keys
     new_bans: DataFrame  # userid, banned_from, batch: users banned in this run
+    running: DataFrame  # per key and batch: count, prior total and running total
 
 
 def batch_of(arrival: str = "arrival_ts", batch_ms: int = 5000) -> F.Column:
@@ -110,7 +111,7 @@ def run_gate(
         F.timestamp_millis((F.col("ban_batch") + 1) * F.lit(batch_ms)).alias("banned_from"),
         F.col("ban_batch").alias("batch"),
     )
-    return GateResult(admitted=admitted, counters=counters, new_bans=new_bans)
+    return GateResult(admitted=admitted, counters=counters, new_bans=new_bans, running=cumulative)
 
 
 def gate_bans(initial_bans: DataFrame, result: GateResult) -> DataFrame:

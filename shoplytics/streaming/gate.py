@@ -87,9 +87,12 @@ def counter_totals(spark: SparkSession, tables: GateTables, before: int | None =
     ).parquet(tables.rollups)
     if before is not None:
         rollups = rollups.where(F.col(ROLLUP) < before)
+    # One scalar, the newest usable roll-up id, so later reads prune partitions.
     upto = rollups.agg(F.max(ROLLUP)).first()[0]
     upto = -1 if upto is None else upto
-    base = rollups.where(F.col(ROLLUP) == upto).select(*COUNTERS.fieldNames(), F.lit(upto).alias(state.BATCH))
+    base = rollups.where(F.col(ROLLUP) == upto).select(
+        *COUNTERS.fieldNames(), F.lit(upto).cast("long").alias(state.BATCH)
+    )
     recent = state.read_table(spark, tables.counters, COUNTERS).where(F.col(state.BATCH) > upto)
     if before is not None:
         recent = recent.where(F.col(state.BATCH) < before)
@@ -136,6 +139,7 @@ def gate_batch(
         days = batch.select(utc_day(F.col("ts")).alias("date")).distinct()
         prior = counter_totals(spark, tables, before=batch_id).join(days, "date", "left_semi")
         result = run_gate(batch, bans, threshold, batch_ms, prior_counts=prior)
+        running = result.running.persist()
         counters = result.counters.persist()
         state.write_batch(counters, tables.counters, batch_id)
         state.write_batch(result.new_bans, tables.bans, batch_id)
@@ -150,6 +154,7 @@ def gate_batch(
                 kv.set_records(result.new_bans, kv.BLACKLIST_KEY), client_factory
             )
         counters.unpersist()
+        running.unpersist()
     finally:
         batch.unpersist()
 
@@ -172,9 +177,7 @@ def start_click_gate(
     nor repeats a micro-batch, and a repeated one rewrites its own partition.
     """
     spark = clicks.sparkSession
-    try:
-        state.read_table(spark, tables.counters, COUNTERS).limit(1).collect()
-    except Exception:
+    if not state.exists(spark, tables.counters):
         init_gate_tables(spark, tables)
 
     def process(df: DataFrame, batch_id: int) -> None:

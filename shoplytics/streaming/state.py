@@ -38,6 +38,13 @@ def work_dir(spark: SparkSession, job: str) -> str:
     return f"{base.rstrip('/')}/shoplytics/{job}-{uuid.uuid4().hex[:12]}"
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
 def init_table(spark: SparkSession, path: str, schema: StructType) -> None:
     """Create an empty table at ``path`` (one empty ``batch_id=-1`` partition)."""
     spark.createDataFrame([], schema).write.mode("overwrite").parquet(f"{path}/{BATCH}=-1")
