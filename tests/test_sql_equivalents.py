@@ -68,14 +68,14 @@ def _duck(folder):
 
 def _folders():
     root = data_root()
-    return [os.path.join(root, "sf0.01"), os.path.join(os.path.dirname(root.rstrip("/")), "odd")]
+    return [os.path.join(root, "sf0.01"), os.path.join(root, "odd")]
 
 
 @pytest.mark.parametrize("job,statement", JOBS, ids=[j.__name__ for j, _ in JOBS])
 def test_job_equals_sql(spark, job, statement):
-    for folder in _folders():
-        if not os.path.exists(f"{folder}/ads_log.parquet"):
-            continue
+    folders = [f for f in _folders() if os.path.exists(f"{f}/ads_log.parquet")]
+    assert folders
+    for folder in folders:
         got = bag(job(spark, folder).collect())
         want = bag(_duck(folder).sql(statement).fetchall())
         assert got == want, folder
