@@ -136,3 +136,37 @@ def test_reject_quarantine_keeps_every_bad_message(spark, scratch):
     q.awaitTermination()
     got = {r.kafka_offset: r.reason for r in spark.read.parquet(out).collect()}
     assert got == {1: "time", 2: "null", 3: "fields"}
+
+
+def test_watermark_closes_old_days(spark, scratch):
+    feed = os.path.join(scratch, "feed")
+    t = dt.datetime(2019, 7, 14, 10)
+    files = [
+        ["1563098401000 north a 1 1", "1563098402000 north a 1 1"],  # 2019-07-14
+        ["1563271200000 north a 2 1"],  # 2019-07-16 10:00, moves the watermark past the 14th
+        ["1563271201000 north a 2 1"],  # the 14th is evicted in this batch
+        ["1563098403000 north a 1 1"],  # a very late click for the 14th, now ignored
+    ]
+    seen = set()
+    for i, lines in enumerate(files):
+        rows = [(v, 0, 10 * i + j, t) for j, v in enumerate(lines)]
+        spark.createDataFrame(rows, CLICK_MESSAGE).coalesce(1).write.mode("append").parquet(feed)
+        # The replay takes files in modification-time order: make it the write order.
+        for name in set(os.listdir(feed)) - seen:
+            seen.add(name)
+            os.utime(os.path.join(feed, name), (1_000_000 + 100 * i, 1_000_000 + 100 * i))
+
+    def final(watermark, name):
+        table = os.path.join(scratch, name)
+        q = jobs.start_city_ad_counts(parse_clicks(replay(spark, feed)), table, f"{scratch}/cp-{name}",
+                                      watermark=watermark, trigger=ONCE)
+        q.awaitTermination()
+        got = state.latest(spark.read.parquet(table), ["date", "area", "city", "adid"], ["click_count"])
+        return {r.date.day: r.click_count for r in got.collect()}, q.lastProgress
+
+    kept, _ = final(None, "open")
+    closed, progress = final("1 hour", "closed")
+    assert kept == {14: 3, 16: 2}
+    assert closed == {14: 2, 16: 2}
+    op = progress["stateOperators"][0]
+    assert op["numRowsTotal"] == 1 and op["numRowsDroppedByWatermark"] == 1
