@@ -41,6 +41,24 @@ def batch_of(arrival: str = "arrival_ts", batch_ms: int = 5000) -> F.Column:
     return F.floor(epoch_ms(F.col(arrival)) / F.lit(batch_ms)).cast("long")
 
 
+# A click of batch b is dropped when its user's rule says ``b > blocked_after``.
+_ALWAYS = -(2**63)
+
+
+def _rules(bans: DataFrame) -> DataFrame:
+    """Per user, the last batch whose clicks still pass (``blocked_after``).
+
+    A standing ban (no ``batch``) blocks every click; a ban decided in batch
+    ``b`` blocks the clicks of later batches.
+    """
+    after = F.coalesce(F.col("batch"), F.lit(_ALWAYS)) if "batch" in bans.columns else F.lit(_ALWAYS)
+    return bans.groupBy("userid").agg(F.min(after.cast("long")).alias("blocked_after"))
+
+
+def _passes(batch: F.Column) -> F.Column:
+    return F.col("blocked_after").isNull() | (batch <= F.col("blocked_after"))
+
+
 def run_gate(
     clicks: DataFrame,
     bans: DataFrame,
@@ -54,38 +72,40 @@ def run_gate(
     the ``batch`` each ban was decided in (null for standing bans);
     ``prior_counts`` holds earlier admitted totals per (date, adid, userid),
     if any.  Batches are ``batch_ms`` slots of arrival time.
+
+    Clicks are counted per (day, ad, user, batch) before any join, combining
+    map-side, so a user with a huge share of the clicks reaches the ban rules
+    as at most one row per day, ad and batch.  Neither the ban set nor the
+    rules are hinted for broadcast: Spark broadcasts them when their measured
+    size is small and otherwise joins by shuffle.
     """
     staged = clicks.select(
         *clicks.columns,
         utc_day(F.col("ts")).alias("date"),
         batch_of("arrival_ts", batch_ms).alias("batch"),
     )
-    # The ban set is unbounded, so it is not hinted; Spark broadcasts it only
-    # when its measured size is small.  A ban carrying a ``batch`` applies to
-    # clicks of later batches only; one without applies to every click.
-    if "batch" in bans.columns:
-        ban = bans.groupBy("userid").agg(F.min("batch").alias("__ban_batch"))
-        open_clicks = staged.join(
-            ban,
-            (staged["userid"] == ban["userid"])
-            & (ban["__ban_batch"].isNull() | (ban["__ban_batch"] < staged["batch"])),
-            "left_anti",
-        )
-    else:
-        open_clicks = staged.join(bans.select("userid").distinct(), "userid", "left_anti")
-
-    per_batch = open_clicks.groupBy(*KEY, "batch").agg(F.count(F.lit(1)).alias("n"))
+    start_rules = _rules(bans)
+
+    per_batch = (
+        staged.groupBy(*KEY, "batch")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .join(start_rules, "userid", "left")
+        .where(_passes(F.col("batch")))
+        .drop("blocked_after")
+    )
     if prior_counts is not None:
         prior = prior_counts.select(*KEY, F.col("click_count").alias("prior"))
         per_batch = per_batch.join(prior, KEY, "left")
     else:
         per_batch = per_batch.withColumn("prior", F.lit(0).cast("long"))
     # Per key, one row per batch that touched it: a bounded running sum even
-    # for a key holding a large share of the clicks.
+    # for a key holding a large share of the clicks.  The explicit shuffle on
+    # the whole key spreads one user's keys over many tasks; the join above
+    # alone would leave them all in the user's partition.
     running = Window.partitionBy(*KEY).orderBy("batch").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    cumulative = per_batch.withColumn(
+    cumulative = per_batch.repartition(*KEY).withColumn(
         "total", F.coalesce(F.col("prior"), F.lit(0)) + F.sum("n").over(running)
     )
     ban_batch = (
@@ -94,16 +114,23 @@ def run_gate(
         .agg(F.min("batch").alias("ban_batch"))
     )
 
-    admitted_cum = cumulative.join(ban_batch, "userid", "left").where(
-        F.col("ban_batch").isNull() | (F.col("batch") <= F.col("ban_batch"))
-    )
-    counters = admitted_cum.groupBy(*KEY).agg(
-        (F.max(F.coalesce(F.col("prior"), F.lit(0))) + F.sum("n")).alias("click_count")
+    counters = (
+        cumulative.join(ban_batch, "userid", "left")
+        .where(F.col("ban_batch").isNull() | (F.col("batch") <= F.col("ban_batch")))
+        .groupBy(*KEY)
+        .agg((F.max(F.coalesce(F.col("prior"), F.lit(0))) + F.sum("n")).alias("click_count"))
     )
 
+    # Row-level clicks meet one per-user rule table in a single join, which
+    # adaptive execution can split when one user's clicks are skewed.
+    all_rules = _rules(
+        start_rules.select("userid", F.col("blocked_after").alias("batch")).unionByName(
+            ban_batch.select("userid", F.col("ban_batch").alias("batch"))
+        )
+    )
     admitted = (
-        open_clicks.join(ban_batch, "userid", "left")
-        .where(F.col("ban_batch").isNull() | (F.col("batch") <= F.col("ban_batch")))
+        staged.join(all_rules, "userid", "left")
+        .where(_passes(F.col("batch")))
         .select(*clicks.columns, "batch")
     )
     new_bans = ban_batch.select(
@@ -111,7 +138,9 @@ def run_gate(
         F.timestamp_millis((F.col("ban_batch") + 1) * F.lit(batch_ms)).alias("banned_from"),
         F.col("ban_batch").alias("batch"),
     )
-    return GateResult(admitted=admitted, counters=counters, new_bans=new_bans, running=cumulative)
+    return GateResult(
+        admitted=admitted, counters=counters, new_bans=new_bans, running=cumulative
+    )
 
 
 def gate_bans(initial_bans: DataFrame, result: GateResult) -> DataFrame:
