@@ -17,6 +17,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
 from shoplytics.functions import epoch_ms, floor_multiple, utc_day
 from shoplytics.operators import ads
@@ -26,6 +27,17 @@ from shoplytics.streaming import state
 
 ClientFactory = Callable[[], Any]
 
+# Layout of a top-ads counts table: batch partitions holding day partitions.
+_AREA_COUNTS = StructType(
+    [
+        StructField("area", StringType()),
+        StructField("adid", StringType()),
+        StructField("click_count", LongType()),
+        StructField(state.BATCH, LongType()),
+        StructField("date", DateType()),
+    ]
+)
+
 
 def _start(
     df: DataFrame,
@@ -176,19 +188,33 @@ def start_top_ads(
 
     def process_touched(df: DataFrame, batch_id: int) -> None:
         spark = df.sparkSession
-        changed = _with_date(df).select("date", "area", "adid", "click_count")
-        state.write_batch(changed, counts_table, batch_id)
-        touched = changed.select("date", "area").distinct()
-        history = spark.read.parquet(counts_table).where(F.col(state.BATCH) <= batch_id)
-        current = state.latest(
-            history.join(touched, ["date", "area"], "left_semi"),
-            ["date", "area", "adid"],
-            ["click_count"],
+        changed = _with_date(df).select("date", "area", "adid", "click_count").persist()
+        # Counts are stored by day inside each batch, so re-ranking reads only
+        # the days this batch touched.  Under a watermark only open days can
+        # change, so the list of touched days is a handful of values.
+        changed.write.mode("overwrite").partitionBy("date").parquet(
+            f"{counts_table}/{state.BATCH}={batch_id}"
         )
-        ranked = ads.rank_top_ads(current, n).persist()
+        days = [r.date for r in changed.select("date").distinct().collect()]
+        touched = changed.select("date", "area").distinct()
+        if days:
+            history = (
+                spark.read.schema(_AREA_COUNTS)
+                .parquet(counts_table)
+                .where(F.col("date").isin(days) & (F.col(state.BATCH) <= batch_id))
+            )
+            current = state.latest(
+                history.join(touched, ["date", "area"], "left_semi"),
+                ["date", "area", "adid"],
+                ["click_count"],
+            )
+            ranked = ads.rank_top_ads(current, n).persist()
+        else:
+            ranked = ads.rank_top_ads(changed, n).persist()
         state.write_batch(ranked, table, batch_id)
         serve(ranked)
         ranked.unpersist()
+        changed.unpersist()
 
     return _start(counts, process_touched, checkpoint, "update", trigger)
 

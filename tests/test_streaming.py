@@ -118,9 +118,15 @@ def test_watermarked_jobs_run(spark, scratch):
     for q in qs:
         q.awaitTermination()
         assert q.exception() is None
+    # No click in the feed is later than the watermark allows, so nothing is lost.
+    batch = parse_clicks(all_messages(spark))
     assert {r.userid for r in spark.read.parquet(bans).collect()} == {"7"}
-    assert spark.read.parquet(counts).count() > 0
-    assert spark.read.parquet(ranked).where("rank <= 3").count() > 0
+    got_counts = state.latest(spark.read.parquet(counts), ["date", "area", "city", "adid"], ["click_count"])
+    assert rows_of(got_counts) == rows_of(ads.city_ad_counts(batch))
+    ranked_rows = spark.read.parquet(ranked)
+    last = ranked_rows.groupBy("date", "area").agg({"batch_id": "max"}).withColumnRenamed("max(batch_id)", "batch_id")
+    final = ranked_rows.join(last, ["date", "area", "batch_id"]).select("date", "area", "adid", "click_count", "rank")
+    assert rows_of(final) == rows_of(ads.top_ads(batch, 3))
 
 
 def test_reject_quarantine_keeps_every_bad_message(spark, scratch):
