@@ -18,6 +18,7 @@ from pyspark.sql import SparkSession
 
 from shoplytics.plans import actions, clicks
 from shoplytics.plans.params import REPORT
+from shoplytics.session import build_session
 from shoplytics.sinks.console import print_report
 from shoplytics.sinks.jdbc import with_task_id, write_jdbc
 
@@ -119,7 +120,7 @@ def main(argv: list[str] | None = None) -> None:
     ap.add_argument("--state", help="shared folder for stream state and checkpoints")
     ap.add_argument("--watermark", help="how late a click may be, e.g. '1 hour'")
     ns = ap.parse_args(argv)
-    spark = SparkSession.builder.appName(f"shoplytics-{ns.job}").getOrCreate()
+    spark = build_session(f"shoplytics-{ns.job}")
     if ns.kind == "report":
         if ns.job not in REPORTS:
             raise SystemExit(f"unknown report {ns.job}; one of {', '.join(sorted(REPORTS))}")

@@ -176,3 +176,24 @@ def test_watermark_closes_old_days(spark, scratch):
     assert closed == {14: 2, 16: 2}
     op = progress["stateOperators"][0]
     assert op["numRowsTotal"] == 1 and op["numRowsDroppedByWatermark"] == 1
+
+
+def test_rocksdb_state_store_keeps_the_same_counts(spark, scratch):
+    feed = os.path.join(scratch, "feed")
+    for b in (0, 1, 2):
+        write_feed_file(spark, feed, b)
+    key = "spark.sql.streaming.stateStore.providerClass"
+    old = spark.conf.get(key, None)
+    spark.conf.set(key, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        table = os.path.join(scratch, "counts")
+        q = jobs.start_city_ad_counts(parse_clicks(replay(spark, feed)), table, f"{scratch}/cp", trigger=ONCE)
+        q.awaitTermination()
+        assert q.exception() is None
+    finally:
+        if old is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, old)
+    got = state.latest(spark.read.parquet(table), ["date", "area", "city", "adid"], ["click_count"])
+    assert rows_of(got) == rows_of(ads.city_ad_counts(parse_clicks(all_messages(spark))))
