@@ -197,3 +197,31 @@ def test_rocksdb_state_store_keeps_the_same_counts(spark, scratch):
             spark.conf.set(key, old)
     got = state.latest(spark.read.parquet(table), ["date", "area", "city", "adid"], ["click_count"])
     assert rows_of(got) == rows_of(ads.city_ad_counts(parse_clicks(all_messages(spark))))
+
+
+def test_gate_micro_batches_that_split_a_slot_and_outside_bans(spark, scratch):
+    msgs = parse_clicks_with_arrival(all_messages(spark))
+    tables = sgate.GateTables(os.path.join(scratch, "gate"))
+    sgate.init_gate_tables(spark, tables)
+    outside = os.path.join(scratch, "outside_bans")
+    spark.createDataFrame([("9",)], "userid string").write.parquet(outside)
+
+    def extra(s):
+        return s.read.parquet(outside)
+
+    # Micro-batch 0 ends inside arrival slot 1, right after user 7's crossing click.
+    sgate.gate_batch(msgs.where("kafka_offset <= 3"), 0, tables, 3, 5000, extra_bans=extra)
+    assert rows_of(sgate.counter_totals(spark, tables)) == rows_of(
+        run_gate(msgs.where("kafka_offset <= 3"), spark.read.parquet(outside), threshold=3).counters
+    )
+    # Someone else bans user 8 before the next micro-batch.
+    spark.createDataFrame([("8",)], "userid string").write.mode("append").parquet(outside)
+    sgate.gate_batch(msgs.where("kafka_offset > 3"), 1, tables, 3, 5000, extra_bans=extra)
+
+    d14 = dt.date(2019, 7, 14)
+    got = {(r.date, r.adid, r.userid): r.click_count for r in sgate.counter_totals(spark, tables).collect()}
+    # User 7's second click of slot 1 still counts (its ban starts after slot 1);
+    # user 8 keeps only the click admitted before the outside ban.
+    assert got == {(d14, "1", "7"): 4, (d14, "2", "8"): 1}
+    bans = {r.userid: r.banned_from for r in sgate.current_bans(spark, tables).collect()}
+    assert bans == {"7": dt.datetime(2019, 7, 14, 10, 0, 10)}
