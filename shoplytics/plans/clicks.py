@@ -8,7 +8,6 @@ boundaries (the click gate defines its batches by arrival time).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shoplytics.operators import ads
 from shoplytics.operators.gate import GateResult, gate_bans, run_gate
