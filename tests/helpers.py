@@ -1,5 +1,8 @@
 import collections
 import datetime as dt
+import json
+import os
+import uuid
 
 from pyspark.sql import DataFrame
 
@@ -43,3 +46,45 @@ def messages(spark, lines, start_offset=0, arrivals=None):
         arrival = arrivals[i] if arrivals else dt.datetime(2019, 7, 14, 10, 0, 0) + dt.timedelta(seconds=i)
         rows.append((v, 0, start_offset + i, arrival))
     return spark.createDataFrame(rows, CLICK_MESSAGE)
+
+
+class FileStore:
+    """A stand-in for a key-value client, made for the tests.
+
+    Tasks run in worker processes, so each pipeline appends its commands to a
+    log file under ``folder``; :func:`replay_store` rebuilds the store state.
+    """
+
+    def __init__(self, folder):
+        self.folder = folder
+
+    def pipeline(self):
+        return _Pipe(self.folder)
+
+
+class _Pipe:
+    def __init__(self, folder):
+        self.folder = folder
+        self.ops = []
+
+    def sadd(self, key, member):
+        self.ops.append(["sadd", key, member])
+
+    def hset(self, key, field, value):
+        self.ops.append(["hset", key, field, value])
+
+    def execute(self):
+        with open(os.path.join(self.folder, f"{uuid.uuid4().hex}.log"), "w") as f:
+            json.dump(self.ops, f)
+
+
+def replay_store(folder):
+    store = {}
+    for name in sorted(os.listdir(folder)):
+        with open(os.path.join(folder, name)) as f:
+            for op in json.load(f):
+                if op[0] == "sadd":
+                    store.setdefault(op[1], set()).add(op[2])
+                else:
+                    store.setdefault(op[1], {})[op[2]] = op[3]
+    return store

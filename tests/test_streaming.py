@@ -225,3 +225,41 @@ def test_gate_micro_batches_that_split_a_slot_and_outside_bans(spark, scratch):
     assert got == {(d14, "1", "7"): 4, (d14, "2", "8"): 1}
     bans = {r.userid: r.banned_from for r in sgate.current_bans(spark, tables).collect()}
     assert bans == {"7": dt.datetime(2019, 7, 14, 10, 0, 10)}
+
+
+def test_served_values_are_absolute_after_a_restart(spark, scratch):
+    import functools
+
+    from tests.helpers import FileStore, replay_store
+
+    store = os.path.join(scratch, "store")
+    os.makedirs(store)
+    factory = functools.partial(FileStore, store)
+    feed = os.path.join(scratch, "feed")
+    for b in (0, 1):
+        write_feed_file(spark, feed, b)
+
+    def run():
+        clicks = parse_clicks(replay(spark, feed))
+        qs = [
+            jobs.start_city_ad_counts(clicks, f"{scratch}/counts", f"{scratch}/cp1",
+                                      client_factory=factory, trigger=ONCE),
+            jobs.start_click_blacklist(clicks, f"{scratch}/bans", f"{scratch}/cp2", threshold=3,
+                                       client_factory=factory, trigger=ONCE),
+            jobs.start_top_ads(clicks, f"{scratch}/ranked", f"{scratch}/cp3", client_factory=factory,
+                               trigger=ONCE),
+        ]
+        for q in qs:
+            q.awaitTermination()
+            assert q.exception() is None
+
+    run()
+    write_feed_file(spark, feed, 2)
+    run()
+    served = replay_store(store)
+    batch = parse_clicks(all_messages(spark))
+    want = {f"{r.date}_{r.area}_{r.city}_{r.adid}": r.click_count for r in ads.city_ad_counts(batch).collect()}
+    assert served["date:area:city:ads"] == want
+    assert served["blacklist"] == {"7"}
+    assert served["top3_ads_per_day:2019-07-14"]["north"] == '{"1":4,"2":2,"3":1}'
+    assert served["top3_ads_per_day:2019-07-15"] == {"south": '{"2":1}'}
