@@ -69,16 +69,20 @@ def gate_click_counters(spark: SparkSession, data_dir: str, p: ReportParams = RE
     root = state.work_dir(spark, "click_gate")
     tables = sgate.GateTables(f"{root}/tables")
     clicks = parse_clicks_with_arrival(replay_click_table(spark, data_dir))
-    _finish(
-        sgate.start_click_gate(
-            clicks,
-            tables,
-            f"{root}/checkpoint",
-            p.ban_threshold,
-            p.gate_batch_ms,
-            extra_bans=lambda s: read_blacklist(s, data_dir),
-            trigger=_ONCE,
-        )
+    query = sgate.start_click_gate(
+        clicks,
+        tables,
+        f"{root}/checkpoint",
+        p.ban_threshold,
+        p.gate_batch_ms,
+        extra_bans=lambda s: read_blacklist(s, data_dir),
+        trigger=_ONCE,
+    )
+    _finish(query)
+    # The replay has ended: gate the clicks of slots still waiting.
+    sgate.flush_gate(
+        spark, tables, p.ban_threshold, p.gate_batch_ms,
+        extra_bans=lambda s: read_blacklist(s, data_dir),
     )
     return sgate.counter_totals(spark, tables)
 

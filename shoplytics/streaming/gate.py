@@ -5,6 +5,14 @@ table of bans others add), gates its clicks, and writes the changed counters
 and the new bans as absolute values into one partition per micro-batch.  The
 gating of a micro-batch that spans several arrival slots is exact, because the
 gate works per arrival slot inside it (see :mod:`shoplytics.operators.gate`).
+
+Arrival time only grows within a topic partition, but a micro-batch can end
+while another partition is still inside an earlier slot.  So each micro-batch
+keeps, per topic partition, the newest slot seen (the frontier) and gates only
+the slots every partition has passed; clicks of later slots wait in a pending
+table for the next micro-batch.  A slot more than ``hold_ms`` older than the
+newest one is gated anyway, so an idle partition cannot stall the gate, and
+:func:`flush_gate` gates whatever still waits when a stream ends.
 """
 
 from __future__ import annotations
@@ -18,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import (
     DateType,
+    IntegerType,
     LongType,
     StringType,
     StructField,
@@ -26,7 +35,7 @@ from pyspark.sql.types import (
 )
 
 from shoplytics.functions import utc_day
-from shoplytics.operators.gate import KEY, run_gate
+from shoplytics.operators.gate import KEY, batch_of, run_gate
 from shoplytics.sinks import keyvalue as kv
 from shoplytics.streaming import state
 
@@ -45,6 +54,21 @@ BANS = StructType(
         StructField("batch", LongType()),
     ]
 )
+PENDING = StructType(
+    [
+        StructField("kafka_partition", IntegerType()),
+        StructField("kafka_offset", LongType()),
+        StructField("ts", TimestampType()),
+        StructField("area", StringType()),
+        StructField("city", StringType()),
+        StructField("userid", StringType()),
+        StructField("adid", StringType()),
+        StructField("arrival_ts", TimestampType()),
+    ]
+)
+FRONTIER = StructType(
+    [StructField("kafka_partition", IntegerType()), StructField("slot", LongType())]
+)
 ROLLUP = "rollup"
 
 
@@ -66,11 +90,21 @@ class GateTables:
     def rollups(self) -> str:
         return f"{self.root}/counter_rollups"
 
+    @property
+    def pending(self) -> str:
+        return f"{self.root}/pending"
+
+    @property
+    def frontier(self) -> str:
+        return f"{self.root}/frontier"
+
 
 def init_gate_tables(spark: SparkSession, tables: GateTables) -> None:
     """Create the empty counter, ban and roll-up tables."""
     state.init_table(spark, tables.counters, COUNTERS)
     state.init_table(spark, tables.bans, BANS)
+    state.init_table(spark, tables.pending, PENDING)
+    state.init_table(spark, tables.frontier, FRONTIER)
     spark.createDataFrame([], COUNTERS).write.mode("overwrite").parquet(
         f"{tables.rollups}/{ROLLUP}=-1"
     )
@@ -127,18 +161,69 @@ def gate_batch(
     batch_ms: int,
     extra_bans: Callable[[SparkSession], DataFrame] | None = None,
     client_factory: Callable[[], Any] | None = None,
+    hold_ms: int = 60_000,
+    final: bool = False,
 ) -> None:
-    """Process one micro-batch of parsed clicks (with ``arrival_ts``)."""
+    """Process micro-batch ``batch_id`` of parsed clicks (with ``arrival_ts``).
+
+    Clicks of slots not yet passed by every topic partition wait for a later
+    micro-batch; ``final`` gates everything that waits.  ``hold_ms=0`` gates
+    every click at once.
+    """
     spark = batch.sparkSession
-    batch = batch.persist()
+    slot = batch_of("arrival_ts", batch_ms)
+    batch = batch.select(*PENDING.fieldNames()).persist()
+    frontier = None
+    try:
+        previous = batch_id - 1
+        waiting = state.read_table(spark, tables.pending, PENDING).where(
+            F.col(state.BATCH) == previous
+        ).drop(state.BATCH)
+        seen = state.read_table(spark, tables.frontier, FRONTIER).where(
+            F.col(state.BATCH) == previous
+        ).drop(state.BATCH)
+        frontier = (
+            seen.unionByName(batch.groupBy("kafka_partition").agg(F.max(slot).alias("slot")))
+            .groupBy("kafka_partition")
+            .agg(F.max("slot").alias("slot"))
+            .persist()
+        )
+        clicks = waiting.unionByName(batch)
+        if final:
+            ready, later = clicks, clicks.limit(0)
+        else:
+            # One row per topic partition: the slot every partition has passed.
+            low, high = frontier.agg(F.min("slot"), F.max("slot")).first()
+            closed = -(2**63) if low is None else max(low - 1, high - hold_ms // batch_ms)
+            ready, later = clicks.where(slot <= closed), clicks.where(slot > closed)
+        state.write_batch(later, tables.pending, batch_id)
+        state.write_batch(frontier, tables.frontier, batch_id)
+        _gate_ready(ready, batch_id, tables, threshold, batch_ms, extra_bans, client_factory)
+    finally:
+        if frontier is not None:
+            frontier.unpersist()
+        batch.unpersist()
+
+
+def _gate_ready(
+    ready: DataFrame,
+    batch_id: int,
+    tables: GateTables,
+    threshold: int,
+    batch_ms: int,
+    extra_bans: Callable[[SparkSession], DataFrame] | None,
+    client_factory: Callable[[], Any] | None,
+) -> None:
+    spark = ready.sparkSession
+    ready = ready.persist()
     try:
         bans = current_bans(spark, tables, before=batch_id).select("userid", "batch")
         if extra_bans is not None:
             standing = extra_bans(spark).select("userid", F.lit(None).cast("long").alias("batch"))
             bans = bans.unionByName(standing)
-        days = batch.select(utc_day(F.col("ts")).alias("date")).distinct()
+        days = ready.select(utc_day(F.col("ts")).alias("date")).distinct()
         prior = counter_totals(spark, tables, before=batch_id).join(days, "date", "left_semi")
-        result = run_gate(batch, bans, threshold, batch_ms, prior_counts=prior)
+        result = run_gate(ready, bans, threshold, batch_ms, prior_counts=prior)
         running = result.running.persist()
         counters = result.counters.persist()
         state.write_batch(counters, tables.counters, batch_id)
@@ -156,7 +241,28 @@ def gate_batch(
         counters.unpersist()
         running.unpersist()
     finally:
-        batch.unpersist()
+        ready.unpersist()
+
+
+def flush_gate(
+    spark: SparkSession,
+    tables: GateTables,
+    threshold: int = 100,
+    batch_ms: int = 5000,
+    extra_bans: Callable[[SparkSession], DataFrame] | None = None,
+    client_factory: Callable[[], Any] | None = None,
+) -> None:
+    """Gate the clicks still waiting after the last micro-batch.
+
+    Writes as the batch after the last one in the frontier table.  If the
+    stream later resumes, its next micro-batch has that id, rewrites those
+    partitions and takes the same waiting clicks again, so nothing is counted
+    twice.
+    """
+    last = state.read_table(spark, tables.frontier, FRONTIER).agg(F.max(state.BATCH)).first()[0]
+    empty = spark.createDataFrame([], PENDING)
+    gate_batch(empty, (last if last is not None else -1) + 1, tables, threshold, batch_ms,
+               extra_bans, client_factory, final=True)
 
 
 def start_click_gate(
@@ -168,6 +274,7 @@ def start_click_gate(
     extra_bans: Callable[[SparkSession], DataFrame] | None = None,
     client_factory: Callable[[], Any] | None = None,
     trigger: dict[str, Any] | None = None,
+    hold_ms: int = 60_000,
 ) -> StreamingQuery:
     """Start the gate over a stream of parsed clicks that keeps ``arrival_ts``.
 
@@ -181,7 +288,7 @@ def start_click_gate(
         init_gate_tables(spark, tables)
 
     def process(df: DataFrame, batch_id: int) -> None:
-        gate_batch(df, batch_id, tables, threshold, batch_ms, extra_bans, client_factory)
+        gate_batch(df, batch_id, tables, threshold, batch_ms, extra_bans, client_factory, hold_ms)
 
     return (
         clicks.writeStream.foreachBatch(process)

@@ -92,6 +92,7 @@ def test_stream_gate_equals_closed_form_and_survives_replay(spark, scratch):
     # Replaying a finished micro-batch rewrites its own partition only.
     batch1 = parse_clicks_with_arrival(spark.read.parquet(feed)).where("kafka_offset between 3 and 5")
     sgate.gate_batch(batch1, 1, tables, 3, 5000, extra_bans=lambda s: s.read.parquet(stored_path))
+    sgate.flush_gate(spark, tables, 3, 5000, extra_bans=lambda s: s.read.parquet(stored_path))
 
     want = run_gate(parse_clicks_with_arrival(all_messages(spark)), stored, threshold=3)
     assert rows_of(sgate.counter_totals(spark, tables)) == rows_of(want.counters)
@@ -209,14 +210,16 @@ def test_gate_micro_batches_that_split_a_slot_and_outside_bans(spark, scratch):
     def extra(s):
         return s.read.parquet(outside)
 
-    # Micro-batch 0 ends inside arrival slot 1, right after user 7's crossing click.
+    # Micro-batch 0 ends inside arrival slot 1, right after user 7's crossing click;
+    # slot 1 is the newest slot, so it waits and only slot 0 is gated.
     sgate.gate_batch(msgs.where("kafka_offset <= 3"), 0, tables, 3, 5000, extra_bans=extra)
     assert rows_of(sgate.counter_totals(spark, tables)) == rows_of(
-        run_gate(msgs.where("kafka_offset <= 3"), spark.read.parquet(outside), threshold=3).counters
+        run_gate(msgs.where("kafka_offset <= 2"), spark.read.parquet(outside), threshold=3).counters
     )
     # Someone else bans user 8 before the next micro-batch.
     spark.createDataFrame([("8",)], "userid string").write.mode("append").parquet(outside)
     sgate.gate_batch(msgs.where("kafka_offset > 3"), 1, tables, 3, 5000, extra_bans=extra)
+    sgate.flush_gate(spark, tables, 3, 5000, extra_bans=extra)
 
     d14 = dt.date(2019, 7, 14)
     got = {(r.date, r.adid, r.userid): r.click_count for r in sgate.counter_totals(spark, tables).collect()}
@@ -263,3 +266,40 @@ def test_served_values_are_absolute_after_a_restart(spark, scratch):
     assert served["blacklist"] == {"7"}
     assert served["top3_ads_per_day:2019-07-14"]["north"] == '{"1":4,"2":2,"3":1}'
     assert served["top3_ads_per_day:2019-07-15"] == {"south": '{"2":1}'}
+
+
+def test_gate_waits_for_lagging_topic_partitions(spark, scratch):
+    t0 = dt.datetime(2019, 7, 14, 10, 0, 0)
+
+    def click(partition, offset, slot):
+        at = t0 + dt.timedelta(seconds=5 * slot, milliseconds=100 * offset)
+        ms = int(at.replace(tzinfo=dt.timezone.utc).timestamp() * 1000)
+        return (f"{ms} north a 5 1", partition, offset, at)
+
+    # Partition 1 lags: its slot-1 click arrives in the second micro-batch,
+    # after partition 0 has already reached slot 3.
+    first = [click(0, 0, 0), click(1, 0, 0), click(0, 1, 2), click(0, 2, 3)]
+    second = [click(1, 1, 1)]
+    everything = parse_clicks_with_arrival(spark.createDataFrame(first + second, CLICK_MESSAGE))
+    want = run_gate(everything, spark.createDataFrame([], "userid string"), threshold=3)
+    d14 = dt.date(2019, 7, 14)
+    assert rows_of(want.counters) == rows_of(
+        spark.createDataFrame([(d14, "1", "5", 3)], "date date, adid string, userid string, click_count long")
+    )
+
+    def run(name, hold_ms):
+        tables = sgate.GateTables(os.path.join(scratch, name))
+        sgate.init_gate_tables(spark, tables)
+        for batch_id, rows in enumerate([first, second]):
+            part = parse_clicks_with_arrival(spark.createDataFrame(rows, CLICK_MESSAGE))
+            sgate.gate_batch(part, batch_id, tables, 3, 5000, hold_ms=hold_ms)
+        sgate.flush_gate(spark, tables, 3, 5000)
+        return tables
+
+    held = run("held", 60_000)
+    assert rows_of(sgate.counter_totals(spark, held)) == rows_of(want.counters)
+    bans = {r.userid: r.banned_from for r in sgate.current_bans(spark, held).collect()}
+    assert bans == {"5": dt.datetime(2019, 7, 14, 10, 0, 10)}
+    # Gating each micro-batch at once decides on slots partition 1 had not finished.
+    eager = run("eager", 0)
+    assert {r.click_count for r in sgate.counter_totals(spark, eager).collect()} == {4}
