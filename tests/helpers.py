@@ -2,6 +2,7 @@ import collections
 import datetime as dt
 import json
 import os
+import time
 import uuid
 
 from pyspark.sql import DataFrame
@@ -74,7 +75,9 @@ class _Pipe:
         self.ops.append(["hset", key, field, value])
 
     def execute(self):
-        with open(os.path.join(self.folder, f"{uuid.uuid4().hex}.log"), "w") as f:
+        # Names start with the write time, so a replay applies writes in order.
+        name = f"{time.time_ns():020d}-{uuid.uuid4().hex}.log"
+        with open(os.path.join(self.folder, name), "w") as f:
             json.dump(self.ops, f)
 
 
