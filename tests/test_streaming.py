@@ -303,3 +303,36 @@ def test_gate_waits_for_lagging_topic_partitions(spark, scratch):
     # Gating each micro-batch at once decides on slots partition 1 had not finished.
     eager = run("eager", 0)
     assert {r.click_count for r in sgate.counter_totals(spark, eager).collect()} == {4}
+
+
+def test_gate_recovers_from_a_failure_after_its_writes(spark, scratch):
+    feed = os.path.join(scratch, "feed")
+    for b in (0, 1, 2):
+        write_feed_file(spark, feed, b)
+    tables = sgate.GateTables(os.path.join(scratch, "gate"))
+    sgate.init_gate_tables(spark, tables)
+    checkpoint = f"{scratch}/cp"
+
+    def crash_after_batch_1(df, batch_id):
+        sgate.gate_batch(df, batch_id, tables, 3, 5000)
+        if batch_id == 1:
+            raise RuntimeError("injected failure after the writes of batch 1")
+
+    clicks = parse_clicks_with_arrival(replay(spark, feed))
+    q = (clicks.writeStream.foreachBatch(crash_after_batch_1)
+         .option("checkpointLocation", checkpoint).trigger(**ONCE).start())
+    try:
+        q.awaitTermination()
+    except Exception:
+        pass
+    assert q.exception() is not None
+
+    # The restarted query replays batch 1, which was not committed, then goes on.
+    q = sgate.start_click_gate(parse_clicks_with_arrival(replay(spark, feed)), tables, checkpoint,
+                               threshold=3, trigger=ONCE)
+    q.awaitTermination()
+    assert q.exception() is None
+    sgate.flush_gate(spark, tables, 3, 5000)
+    want = run_gate(parse_clicks_with_arrival(all_messages(spark)),
+                    spark.createDataFrame([], "userid string"), threshold=3)
+    assert rows_of(sgate.counter_totals(spark, tables)) == rows_of(want.counters)
