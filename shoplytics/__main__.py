@@ -96,6 +96,8 @@ def _stream(spark: SparkSession, ns: argparse.Namespace) -> None:
                                    cp, ns.threshold or 100, extra_bans=extra)
     else:
         raise SystemExit(f"unknown stream job {ns.job}")
+    # Unparseable messages go to a quarantine table beside the job's state.
+    jobs.start_reject_quarantine(messages, f"{root}/rejects", f"{root}/checkpoint_rejects")
     q.awaitTermination()
 
 

@@ -1,6 +1,10 @@
+import datetime as dt
 import os
+import threading
+import time
 
 from shoplytics.__main__ import main
+from shoplytics.schemas import CLICK_MESSAGE
 
 
 def test_report_writes_its_result(spark, sf0001, scratch):
@@ -19,3 +23,27 @@ def test_report_with_task_id_to_jdbc(spark, sf0001):
     back = spark.read.jdbc(url, "category_top10", properties={})
     assert {r.taskId for r in back.collect()} == {"run-1"}
     assert back.count() <= 10
+
+
+def test_stream_job_keeps_rejects(spark, scratch):
+    # The replay folder holds one made-up good message and one broken one.
+    data = os.path.join(scratch, "data")
+    rows = [("1563098401000 north a 7 1", 0, 0, dt.datetime(2019, 7, 14, 10)),
+            ("broken", 0, 1, dt.datetime(2019, 7, 14, 10))]
+    spark.createDataFrame(rows, CLICK_MESSAGE).write.parquet(os.path.join(data, "ads_log.parquet"))
+    state_dir = os.path.join(scratch, "state")
+    rejects = os.path.join(state_dir, "rejects")
+    worker = threading.Thread(
+        target=main, args=(["stream", "city_ad_counts", "--data", data, "--state", state_dir],),
+        daemon=True,
+    )
+    worker.start()
+    deadline = time.time() + 120
+    while time.time() < deadline:
+        if os.path.isdir(rejects) and any(n.endswith(".parquet") for n in os.listdir(rejects)):
+            break
+        time.sleep(1)
+    got = [r.reason for r in spark.read.parquet(rejects).collect()]
+    for q in spark.streams.active:
+        q.stop()
+    assert got == ["fields"]
