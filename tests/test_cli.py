@@ -3,8 +3,23 @@ import os
 import threading
 import time
 
+import pytest
+
 from shoplytics.__main__ import main
 from shoplytics.schemas import CLICK_MESSAGE
+from shoplytics.session import RECOMMENDED
+
+
+@pytest.fixture(autouse=True)
+def restore_settings(spark):
+    """The command line applies its session settings; put the test session back after."""
+    before = {k: spark.conf.get(k, None) for k in RECOMMENDED}
+    yield
+    for key, value in before.items():
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
 
 
 def test_report_writes_its_result(spark, sf0001, scratch):
