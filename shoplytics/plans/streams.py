@@ -19,6 +19,11 @@ from shoplytics.streaming.sources import replay_click_table
 
 _ONCE = {"availableNow": True}
 
+
+def _partitions(spark: SparkSession) -> int:
+    """Shuffle partitions for a replay: one per core of the cluster."""
+    return spark.sparkContext.defaultParallelism
+
 # Watermarks of the live variants: how late a click may arrive and still count.
 BAN_WATERMARK = "1 hour"
 COUNT_WATERMARK = "1 hour"
@@ -46,7 +51,8 @@ def _ban_run(spark: SparkSession, data_dir: str, p: ReportParams, watermark: str
     clicks = parse_clicks(replay_click_table(spark, data_dir))
     _finish(
         jobs.start_click_blacklist(
-            clicks, bans, f"{root}/checkpoint", p.ban_threshold, watermark, trigger=_ONCE
+            clicks, bans, f"{root}/checkpoint", p.ban_threshold, watermark, trigger=_ONCE,
+            partitions=_partitions(spark),
         )
     )
     return spark.read.parquet(bans).select("userid").distinct()
@@ -77,6 +83,7 @@ def gate_click_counters(spark: SparkSession, data_dir: str, p: ReportParams = RE
         p.gate_batch_ms,
         extra_bans=lambda s: read_blacklist(s, data_dir),
         trigger=_ONCE,
+        partitions=_partitions(spark),
     )
     _finish(query)
     # The replay has ended: gate the clicks of slots still waiting.
@@ -94,7 +101,12 @@ def _city_run(spark: SparkSession, data_dir: str, watermark: str | None) -> Data
         [], "date date, area string, city string, adid string, click_count long"
     ).write.parquet(f"{table}/{state.BATCH}=-1")
     clicks = parse_clicks(replay_click_table(spark, data_dir))
-    _finish(jobs.start_city_ad_counts(clicks, table, f"{root}/checkpoint", watermark, trigger=_ONCE))
+    _finish(
+        jobs.start_city_ad_counts(
+            clicks, table, f"{root}/checkpoint", watermark, trigger=_ONCE,
+            partitions=_partitions(spark),
+        )
+    )
     return state.latest(
         spark.read.parquet(table), ["date", "area", "city", "adid"], ["click_count"]
     )
@@ -126,6 +138,7 @@ def _top_run(spark: SparkSession, data_dir: str, p: ReportParams, watermark: str
             watermark,
             counts_table=f"{root}/counts",
             trigger=_ONCE,
+            partitions=_partitions(spark),
         )
     )
     ranked = spark.read.parquet(table)
@@ -153,7 +166,8 @@ def _trend_run(spark: SparkSession, data_dir: str, watermark: str | None) -> Dat
     clicks = parse_clicks(replay_click_table(spark, data_dir))
     _finish(
         jobs.start_click_trend(
-            clicks, table, f"{root}/checkpoint", 60, 10, 10, watermark, trigger=_ONCE
+            clicks, table, f"{root}/checkpoint", 60, 10, 10, watermark, trigger=_ONCE,
+            partitions=_partitions(spark),
         )
     )
     return state.latest(spark.read.parquet(table), ["window_end", "bucket_start"], ["click_count"])

@@ -275,6 +275,7 @@ def start_click_gate(
     client_factory: Callable[[], Any] | None = None,
     trigger: dict[str, Any] | None = None,
     hold_ms: int = 60_000,
+    partitions: int | None = None,
 ) -> StreamingQuery:
     """Start the gate over a stream of parsed clicks that keeps ``arrival_ts``.
 
@@ -290,9 +291,9 @@ def start_click_gate(
     def process(df: DataFrame, batch_id: int) -> None:
         gate_batch(df, batch_id, tables, threshold, batch_ms, extra_bans, client_factory, hold_ms)
 
-    return (
+    writer = (
         clicks.writeStream.foreachBatch(process)
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"processingTime": "5 seconds"}))
-        .start()
     )
+    return state.start_with_partitions(writer, spark, partitions)

@@ -6,7 +6,9 @@ under their own day or bucket.  With one, days and windows behind the
 watermark are closed: their state is dropped and later clicks for them may be
 ignored.  Every job writes absolute values into a table partitioned by
 micro-batch (see :mod:`shoplytics.streaming.state`) and, given a
-``client_factory``, into the key-value serving store.
+``client_factory``, into the key-value serving store.  ``partitions`` sets
+the shuffle partitions of a job's state and micro-batch work; it is fixed
+when a query first starts from its checkpoint.
 """
 
 from __future__ import annotations
@@ -45,14 +47,15 @@ def _start(
     checkpoint: str,
     mode: str,
     trigger: dict[str, Any] | None,
+    partitions: int | None = None,
 ) -> StreamingQuery:
-    return (
+    writer = (
         df.writeStream.outputMode(mode)
         .foreachBatch(process)
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"processingTime": "5 seconds"}))
-        .start()
     )
+    return state.start_with_partitions(writer, df.sparkSession, partitions)
 
 
 def _day_key(clicks: DataFrame, watermark: str | None) -> tuple[DataFrame, F.Column]:
@@ -94,6 +97,7 @@ def start_click_blacklist(
     watermark: str | None = None,
     client_factory: ClientFactory | None = None,
     trigger: dict[str, Any] | None = None,
+    partitions: int | None = None,
 ) -> StreamingQuery:
     """Ban users reaching ``threshold`` clicks on one ad in one UTC day.
 
@@ -112,7 +116,7 @@ def start_click_blacklist(
             kv.write_set(kv.set_records(banned, kv.BLACKLIST_KEY), client_factory)
         banned.unpersist()
 
-    return _start(counts, process, checkpoint, "update", trigger)
+    return _start(counts, process, checkpoint, "update", trigger, partitions)
 
 
 def start_city_ad_counts(
@@ -122,6 +126,7 @@ def start_city_ad_counts(
     watermark: str | None = None,
     client_factory: ClientFactory | None = None,
     trigger: dict[str, Any] | None = None,
+    partitions: int | None = None,
 ) -> StreamingQuery:
     """Running clicks per UTC day, area, city and ad.
 
@@ -145,7 +150,7 @@ def start_city_ad_counts(
             )
         changed.unpersist()
 
-    return _start(counts, process, checkpoint, "update", trigger)
+    return _start(counts, process, checkpoint, "update", trigger, partitions)
 
 
 def start_top_ads(
@@ -157,6 +162,7 @@ def start_top_ads(
     counts_table: str | None = None,
     client_factory: ClientFactory | None = None,
     trigger: dict[str, Any] | None = None,
+    partitions: int | None = None,
 ) -> StreamingQuery:
     """The ``n`` most clicked ads of each UTC day and area, after every batch.
 
@@ -181,7 +187,7 @@ def start_top_ads(
             serve(ranked)
             ranked.unpersist()
 
-        return _start(counts, process, checkpoint, "complete", trigger)
+        return _start(counts, process, checkpoint, "complete", trigger, partitions)
 
     if counts_table is None:
         raise ValueError("a watermarked top-ads job needs a counts_table")
@@ -216,7 +222,7 @@ def start_top_ads(
         ranked.unpersist()
         changed.unpersist()
 
-    return _start(counts, process_touched, checkpoint, "update", trigger)
+    return _start(counts, process_touched, checkpoint, "update", trigger, partitions)
 
 
 def start_click_trend(
@@ -229,6 +235,7 @@ def start_click_trend(
     watermark: str | None = None,
     print_rows: int = 0,
     trigger: dict[str, Any] | None = None,
+    partitions: int | None = None,
 ) -> StreamingQuery:
     """Clicks per bucket in each sliding window of event time.
 
@@ -261,4 +268,4 @@ def start_click_trend(
             windows.orderBy("window_end", "bucket_start").show(print_rows, truncate=False)
         windows.unpersist()
 
-    return _start(counts, process, checkpoint, mode, trigger)
+    return _start(counts, process, checkpoint, mode, trigger, partitions)

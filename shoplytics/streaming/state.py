@@ -38,6 +38,29 @@ def work_dir(spark: SparkSession, job: str) -> str:
     return f"{base.rstrip('/')}/shoplytics/{job}-{uuid.uuid4().hex[:12]}"
 
 
+def start_with_partitions(writer, spark: SparkSession, partitions: int | None, **start_args):
+    """Start a stream whose state and micro-batch jobs use ``partitions`` shuffle partitions.
+
+    A query records its state partition count in its checkpoint when its
+    first micro-batch is planned, and keeps it on every restart.  The session
+    setting is therefore held until the first micro-batch has run (or the
+    query has stopped) and restored afterwards; queries started meanwhile in
+    the same session would see it too.
+    """
+    key = "spark.sql.shuffle.partitions"
+    if not partitions:
+        return writer.start(**start_args)
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(partitions))
+    try:
+        query = writer.start(**start_args)
+        while query.isActive and query.lastProgress is None:
+            query.awaitTermination(0.2)
+        return query
+    finally:
+        spark.conf.set(key, before)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on its file system."""
     jvm = spark.sparkContext._jvm
