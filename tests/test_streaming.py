@@ -336,3 +336,16 @@ def test_gate_recovers_from_a_failure_after_its_writes(spark, scratch):
     want = run_gate(parse_clicks_with_arrival(all_messages(spark)),
                     spark.createDataFrame([], "userid string"), threshold=3)
     assert rows_of(sgate.counter_totals(spark, tables)) == rows_of(want.counters)
+
+
+def test_stream_partitions_reach_the_checkpoint_and_the_session_is_restored(spark, scratch):
+    feed = os.path.join(scratch, "feed")
+    write_feed_file(spark, feed, 0)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    q = jobs.start_city_ad_counts(parse_clicks(replay(spark, feed)), f"{scratch}/counts", f"{scratch}/cp",
+                                  trigger=ONCE, partitions=3)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    q.awaitTermination()
+    with open(f"{scratch}/cp/offsets/0") as f:
+        assert '"spark.sql.shuffle.partitions":"3"' in f.read()
+    assert sorted(n for n in os.listdir(f"{scratch}/cp/state/0") if n.isdigit()) == ["0", "1", "2"]
