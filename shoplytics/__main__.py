@@ -81,19 +81,21 @@ def _stream(spark: SparkSession, ns: argparse.Namespace) -> None:
     cp = f"{root}/checkpoint"
     if ns.job == "click_blacklist":
         q = jobs.start_click_blacklist(parse_clicks(messages), f"{root}/bans", cp, ns.threshold or 100,
-                                       ns.watermark)
+                                       ns.watermark, partitions=ns.partitions)
     elif ns.job == "city_ad_counts":
-        q = jobs.start_city_ad_counts(parse_clicks(messages), f"{root}/counts", cp, ns.watermark)
+        q = jobs.start_city_ad_counts(parse_clicks(messages), f"{root}/counts", cp, ns.watermark,
+                                      partitions=ns.partitions)
     elif ns.job == "top_ads":
         q = jobs.start_top_ads(parse_clicks(messages), f"{root}/ranked", cp, 3, ns.watermark,
-                               counts_table=f"{root}/counts")
+                               counts_table=f"{root}/counts", partitions=ns.partitions)
     elif ns.job == "click_trend":
         q = jobs.start_click_trend(parse_clicks(messages), f"{root}/windows", cp, 60, 10, 10,
-                                   ns.watermark, print_rows=ns.show or 10)
+                                   ns.watermark, print_rows=ns.show or 10, partitions=ns.partitions)
     elif ns.job == "gate":
         extra = (lambda s: read_blacklist(s, ns.data)) if ns.data else None
         q = sgate.start_click_gate(parse_clicks_with_arrival(messages), sgate.GateTables(f"{root}/tables"),
-                                   cp, ns.threshold or 100, extra_bans=extra, hold_ms=ns.hold_ms)
+                                   cp, ns.threshold or 100, extra_bans=extra, hold_ms=ns.hold_ms,
+                                   partitions=ns.partitions)
     else:
         raise SystemExit(f"unknown stream job {ns.job}")
     # Unparseable messages go to a quarantine table beside the job's state.
@@ -121,6 +123,8 @@ def main(argv: list[str] | None = None) -> None:
     ap.add_argument("--topic", default="ads_log")
     ap.add_argument("--state", help="shared folder for stream state and checkpoints")
     ap.add_argument("--watermark", help="how late a click may be, e.g. '1 hour'")
+    ap.add_argument("--partitions", type=int,
+                    help="stream: shuffle partitions of its state, fixed on first start")
     ap.add_argument("--hold-ms", type=int, default=60_000,
                     help="gate: longest wait for a lagging topic partition")
     ns = ap.parse_args(argv)
