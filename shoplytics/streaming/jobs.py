@@ -124,14 +124,14 @@ def start_city_ad_counts(
     table: str,
     checkpoint: str,
     watermark: str | None = None,
-    client_factory: ClientFactory | None = None,
     trigger: dict[str, Any] | None = None,
     partitions: int | None = None,
 ) -> StreamingQuery:
     """Running clicks per UTC day, area, city and ad.
 
     Update mode hands each micro-batch only the keys it changed, with their
-    absolute totals, which are upserted into the table and the serving hash.
+    absolute totals, which are upserted into the table.  The serving hash is
+    kept by :func:`start_city_ad_counter_hash`.
     """
     stream, day = _day_key(clicks, watermark)
     counts = stream.groupBy(day, "area", "city", "adid").agg(
@@ -139,16 +139,34 @@ def start_city_ad_counts(
     )
 
     def process(df: DataFrame, batch_id: int) -> None:
-        changed = _with_date(df).select("date", "area", "city", "adid", "click_count").persist()
+        changed = _with_date(df).select("date", "area", "city", "adid", "click_count")
         state.write_batch(changed, table, batch_id)
-        if client_factory is not None:
-            kv.write_hash(
-                kv.counter_records(
-                    changed, kv.CITY_AD_COUNTS_KEY, ["date", "area", "city", "adid"], "click_count"
-                ),
-                client_factory,
-            )
-        changed.unpersist()
+
+    return _start(counts, process, checkpoint, "update", trigger, partitions)
+
+
+def start_city_ad_counter_hash(
+    clicks: DataFrame,
+    checkpoint: str,
+    client_factory: ClientFactory,
+    trigger: dict[str, Any] | None = None,
+    partitions: int | None = None,
+) -> StreamingQuery:
+    """Keep the serving hash of regional click totals up to date.
+
+    Counts are kept per rendered field (``<day>_<area>_<city>_<adid>``), so
+    keys whose names collide through ``_`` share one running total, and each
+    micro-batch sets the absolute totals of the fields it changed.
+    """
+    field = F.concat_ws(
+        "_", utc_day(F.col("ts")).cast("string"), F.col("area"), F.col("city"), F.col("adid")
+    )
+    counts = clicks.groupBy(field.alias("field")).agg(F.count(F.lit(1)).alias("value"))
+
+    def process(df: DataFrame, batch_id: int) -> None:
+        kv.write_hash(
+            df.select(F.lit(kv.CITY_AD_COUNTS_KEY).alias("key"), "field", "value"), client_factory
+        )
 
     return _start(counts, process, checkpoint, "update", trigger, partitions)
 

@@ -245,8 +245,7 @@ def test_served_values_are_absolute_after_a_restart(spark, scratch):
     def run():
         clicks = parse_clicks(replay(spark, feed))
         qs = [
-            jobs.start_city_ad_counts(clicks, f"{scratch}/counts", f"{scratch}/cp1",
-                                      client_factory=factory, trigger=ONCE),
+            jobs.start_city_ad_counter_hash(clicks, f"{scratch}/cp1", factory, trigger=ONCE),
             jobs.start_click_blacklist(clicks, f"{scratch}/bans", f"{scratch}/cp2", threshold=3,
                                        client_factory=factory, trigger=ONCE),
             jobs.start_top_ads(clicks, f"{scratch}/ranked", f"{scratch}/cp3", client_factory=factory,
@@ -349,3 +348,27 @@ def test_stream_partitions_reach_the_checkpoint_and_the_session_is_restored(spar
     with open(f"{scratch}/cp/offsets/0") as f:
         assert '"spark.sql.shuffle.partitions":"3"' in f.read()
     assert sorted(n for n in os.listdir(f"{scratch}/cp/state/0") if n.isdigit()) == ["0", "1", "2"]
+
+
+def test_counter_hash_merges_fields_that_collide(spark, scratch):
+    import functools
+
+    from tests.helpers import FileStore, replay_store
+
+    store = os.path.join(scratch, "store")
+    os.makedirs(store)
+    feed = os.path.join(scratch, "feed")
+    t = dt.datetime(2019, 7, 14, 10)
+    # Area "a_b" with city "c", and area "a" with city "b_c", render the same field.
+    batches = [["1563098401000 a_b c 7 1"], ["1563098402000 a b_c 8 1", "1563098403000 a b_c 8 1"]]
+    seen = set()
+    for i, lines in enumerate(batches):
+        rows = [(v, 0, 10 * i + j, t) for j, v in enumerate(lines)]
+        spark.createDataFrame(rows, CLICK_MESSAGE).coalesce(1).write.mode("append").parquet(feed)
+        for name in set(os.listdir(feed)) - seen:
+            seen.add(name)
+            os.utime(os.path.join(feed, name), (1_000_000 + 100 * i, 1_000_000 + 100 * i))
+    q = jobs.start_city_ad_counter_hash(parse_clicks(replay(spark, feed)), f"{scratch}/cp",
+                                        functools.partial(FileStore, store), trigger=ONCE)
+    q.awaitTermination()
+    assert replay_store(store)["date:area:city:ads"] == {"2019-07-14_a_b_c_1": 3}
