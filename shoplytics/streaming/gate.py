@@ -229,12 +229,14 @@ def _gate_ready(
         state.write_batch(counters, tables.counters, batch_id)
         state.write_batch(result.new_bans, tables.bans, batch_id)
         if client_factory is not None:
-            kv.write_hash(
-                kv.counter_records(
-                    counters, kv.USER_AD_COUNTS_KEY, ["date", "adid", "userid"], "click_count"
-                ),
-                client_factory,
-            )
+            # Fields render as <day>_<adid>_<userid>; keys whose names collide
+            # through "_" share a field, so each changed field is set to the sum
+            # over all current keys of the touched days that render it.
+            fields = ["date", "adid", "userid"]
+            changed = kv.counter_records(counters, kv.USER_AD_COUNTS_KEY, fields, "click_count")
+            current = counter_totals(spark, tables, before=batch_id + 1).join(days, "date", "left_semi")
+            merged = kv.counter_records(current, kv.USER_AD_COUNTS_KEY, fields, "click_count")
+            kv.write_hash(merged.join(changed.select("field"), "field", "left_semi"), client_factory)
             kv.write_set(
                 kv.set_records(result.new_bans, kv.BLACKLIST_KEY), client_factory
             )

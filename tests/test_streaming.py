@@ -372,3 +372,24 @@ def test_counter_hash_merges_fields_that_collide(spark, scratch):
                                         functools.partial(FileStore, store), trigger=ONCE)
     q.awaitTermination()
     assert replay_store(store)["date:area:city:ads"] == {"2019-07-14_a_b_c_1": 3}
+
+
+def test_gate_counter_hash_merges_fields_that_collide(spark, scratch):
+    import functools
+
+    from tests.helpers import FileStore, replay_store
+
+    store = os.path.join(scratch, "store")
+    os.makedirs(store)
+    tables = sgate.GateTables(os.path.join(scratch, "gate"))
+    sgate.init_gate_tables(spark, tables)
+    t0 = dt.datetime(2019, 7, 14, 10)
+    # Ad "1_2" by user "3", and ad "1" by user "2_3", render the same field.
+    first = [("1563098401000 north a 3 1_2", 0, 0, t0)]
+    second = [("1563098402000 north a 2_3 1", 0, 1, t0 + dt.timedelta(seconds=5)),
+              ("1563098403000 north a 2_3 1", 0, 2, t0 + dt.timedelta(seconds=5))]
+    factory = functools.partial(FileStore, store)
+    for batch_id, rows in enumerate([first, second]):
+        part = parse_clicks_with_arrival(spark.createDataFrame(rows, CLICK_MESSAGE))
+        sgate.gate_batch(part, batch_id, tables, 100, 5000, client_factory=factory, hold_ms=0)
+    assert replay_store(store)["date:ads:user:click"] == {"2019-07-14_1_2_3": 3}
