@@ -2,7 +2,9 @@
 
 Each job reads the stored ``ads_log`` as a file stream, runs the real
 streaming query with ``availableNow`` into a fresh folder under the session's
-checkpoint folder, and returns the state its tables hold at the end.
+checkpoint folder, and returns the state its tables hold at the end.  The
+click gate also flushes the arrival slots it was still holding when the replay
+ended.
 """
 
 from __future__ import annotations
@@ -24,6 +26,7 @@ def _partitions(spark: SparkSession) -> int:
     """Shuffle partitions for a replay: one per core of the cluster."""
     return spark.sparkContext.defaultParallelism
 
+
 # Watermarks of the live variants: how late a click may arrive and still count.
 BAN_WATERMARK = "1 hour"
 COUNT_WATERMARK = "1 hour"
