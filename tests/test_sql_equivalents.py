@@ -13,6 +13,7 @@ from tests.helpers import bag
 
 JOBS = [
     (batch.actions_in_range, sql.ACTIONS_IN_RANGE),
+    (batch.publish_actions, sql.PUBLISHED_ACTIONS),
     (batch.unparseable_actions, sql.UNPARSEABLE_ACTIONS),
     (batch.action_kind_counts, sql.ACTION_KIND_COUNTS),
     (batch.category_events, sql.CATEGORY_EVENTS),
