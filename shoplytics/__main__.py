@@ -2,6 +2,7 @@
 
     python -m shoplytics report top_categories --data /data/shop --start 2026-06-01 --end 2026-06-07
     python -m shoplytics report page_conversion --data /data/shop --funnel 1,2,3,4,5,6,7
+    python -m shoplytics report publish_actions --data /data/shop --table shop.user_visit_action
     python -m shoplytics report top_categories --data /data/shop --jdbc-url jdbc:... --jdbc-table category_top10
     python -m shoplytics stream city_ad_counts --kafka broker:9092 --state /shared/shop/city_counts
 """
@@ -15,6 +16,7 @@ import datetime as dt
 import sys
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from shoplytics.plans import actions, clicks
 from shoplytics.plans.params import REPORT
@@ -56,7 +58,20 @@ def _params(ns: argparse.Namespace):
     return dataclasses.replace(p, **changes)
 
 
+def _publish(spark: SparkSession, ns: argparse.Namespace) -> None:
+    table = ns.table or "user_visit_action_typed"
+    published = actions.publish_actions(spark, ns.data, table, location=ns.output)
+    counts = published.agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("action_time").isNull()).alias("unreadable_action_time"),
+    ).first()
+    print(f"published {table}: {counts.rows} rows, {counts.unreadable_action_time} with an unreadable action_time")
+
+
 def _report(spark: SparkSession, ns: argparse.Namespace) -> None:
+    if ns.job == "publish_actions":
+        _publish(spark, ns)
+        return
     job, order = REPORTS[ns.job]
     df = job(spark, ns.data, _params(ns)) if ns.job in _TAKES_PARAMS else job(spark, ns.data)
     if ns.jdbc_url:
@@ -115,6 +130,7 @@ def main(argv: list[str] | None = None) -> None:
     ap.add_argument("--task-id")
     ap.add_argument("--show", type=int, default=20, help="rows to print; 0 prints nothing")
     ap.add_argument("--output", help="write the result as Parquet here")
+    ap.add_argument("--table", help="publish_actions: catalog table name")
     ap.add_argument("--jdbc-url")
     ap.add_argument("--jdbc-table")
     ap.add_argument("--jdbc-user")
@@ -130,7 +146,7 @@ def main(argv: list[str] | None = None) -> None:
     ns = ap.parse_args(argv)
     spark = build_session(f"shoplytics-{ns.job}")
     if ns.kind == "report":
-        if ns.job not in REPORTS:
+        if ns.job not in REPORTS and ns.job != "publish_actions":
             raise SystemExit(f"unknown report {ns.job}; one of {', '.join(sorted(REPORTS))}")
         _report(spark, ns)
     else:

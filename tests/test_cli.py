@@ -62,3 +62,12 @@ def test_stream_job_keeps_rejects(spark, scratch):
     for q in spark.streams.active:
         q.stop()
     assert got == ["fields"]
+
+
+def test_publish_reports_unreadable_times(spark, sf0001, scratch, capsys):
+    main(["report", "publish_actions", "--data", sf0001, "--table", "published_cli",
+          "--output", os.path.join(scratch, "published")])
+    out = capsys.readouterr().out
+    rows = spark.table("published_cli")
+    unreadable = rows.where("action_time is null").count()
+    assert f"published published_cli: {rows.count()} rows, {unreadable} with an unreadable action_time" in out
