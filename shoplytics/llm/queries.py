@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplytics.llm import decontaminate, simhash
+from shoplytics.llm import decontaminate, lines, simhash, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -30,3 +30,20 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
         (F.col("n_hit") > 0).alias("contaminated"),
         "spans",
     )
+
+
+def _fold(column: str = "doc_id", folds: int = 5) -> Column:
+    """Which of five folds a document belongs to."""
+    return F.crc32(F.col(column).cast("string")) % folds
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's probability of being toxic, learned from the folds other than 0."""
+    docs, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
+    found = toxicity.score(docs, toxicity.train(docs, labels.where(_fold() != 0)))
+    return found.select("doc_id", (_fold() == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document without the lines that repeat an earlier run of 20 words or more."""
+    return lines.drop_repeated_lines(_table(spark, folder, "documents"), min_words=20)
