@@ -22,7 +22,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplytics.llm.text import pieces, utf8, word_hashes, words
+from shoplytics.llm.text import pieces, utf8, with_row, with_text, word_hashes, words
 
 #: ASCII bytes other than digits and letters separate words; all other characters belong to them.
 OUTSIDE = np.array([b < 0x80 and not chr(b).isalnum() for b in range(256)])
@@ -180,17 +180,18 @@ def contamination(docs: DataFrame, items: DataFrame, span_words: int = 10) -> Da
     """Contaminated words of every document.
 
     ``docs`` needs doc_id and text, ``items`` item_id and text; other columns are
-    ignored.  Returns (doc_id, n_words, n_hit, items, spans): the number of words,
-    of contaminated words, the distinct ids of the items found, sorted as text, and
-    the contaminated spans as (start, end) in characters.  Null or blank texts have
-    no words, and null or blank items occur nowhere.
+    ignored in ``items``.  Returns (row, n_words, n_hit, items, spans): the document
+    with all its columns, the number of words, of contaminated words, the distinct
+    ids of the items found, sorted as text, and the contaminated spans as (start,
+    end) in characters.  Null or blank texts have no words, and null or blank items
+    occur nowhere.
     """
     spark = docs.sparkSession
     blocks = [spark.sparkContext.broadcast(b) for b in _blocks(items)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches, "text"):
-            data, offsets = utf8(batch["text"])
+        for batch in pieces(batches, "row"):
+            data, offsets = utf8(batch["row"].field("text"))
             hashes, starts, ends, first = text_words(data, offsets)
             change = np.zeros(len(hashes) + 1, np.int64)
             found: list[set[str]] = [set() for _ in range(batch.num_rows)]
@@ -214,14 +215,30 @@ def contamination(docs: DataFrame, items: DataFrame, span_words: int = 10) -> Da
                 ]
             yield pa.RecordBatch.from_arrays(
                 [
-                    batch["doc_id"],
+                    batch["row"],
                     pa.array(np.diff(first)),
                     pa.array(total[first[1:]] - total[first[:-1]]),
                     pa.array([sorted(f) for f in found], pa.list_(pa.string())),
                     pa.array(spans, pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))),
                 ],
-                ["doc_id", "n_words", "n_hit", "items", "spans"],
+                ["row", "n_words", "n_hit", "items", "spans"],
             )
 
-    schema = "doc_id long, n_words long, n_hit long, items array<string>, spans array<struct<start:int,end:int>>"
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, schema)
+    columns = "n_words long, n_hit long, items array<string>, spans array<struct<start:int,end:int>>"
+    return docs.select(F.struct("*").alias("row")).mapInArrow(run, with_row(docs, columns))
+
+
+def remove(docs: DataFrame, items: DataFrame, span_words: int = 10) -> DataFrame:
+    """The documents, with all their columns, without the contaminated passages."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in pieces(batches, "row"):
+            texts = batch["row"].field("text").to_pylist()
+            for i, spans in enumerate(batch["spans"].to_pylist()):
+                edges = [0, *(e for s in spans for e in (s["start"], s["end"])), None]
+                if spans:
+                    texts[i] = "".join(texts[i][a:b] for a, b in zip(edges[::2], edges[1::2]))
+            yield pa.RecordBatch.from_arrays([with_text(batch["row"], texts)], ["row"])
+
+    found = contamination(docs, items, span_words).select("row", "spans")
+    return found.mapInArrow(run, with_row(docs)).select("row.*")

@@ -21,9 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplytics.llm.text import mix, pieces, utf8, word_hashes, words
+from shoplytics.llm.text import mix, pieces, utf8, with_row, with_text, word_hashes, words
 
-NEWLINE = np.arange(256) == 10
 _STEP = np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -90,24 +89,26 @@ def repeated_lines(docs: DataFrame, min_words: int = 20) -> DataFrame:
 def drop_repeated_lines(docs: DataFrame, min_words: int = 20) -> DataFrame:
     """The documents without lines that repeat an earlier run of ``min_words`` words or more.
 
-    Returns doc_id, text, n_lines and n_removed.  A document that was all repeats
-    keeps its row with an empty text; null texts stay null.
+    Returns (row, n_lines, n_removed): each document with all its columns and the
+    shorter text, and its numbers of lines.  A document that was all repeats keeps
+    its row with an empty text; null texts stay null.
     """
-    runs = repeated_lines(docs, min_words).withColumnRenamed("doc_id", "of")
+    runs = repeated_lines(docs, min_words)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches, "text"):
+        for batch in pieces(batches, "row"):
             texts, removed, counts = [], [], []
-            for text, spans in zip(batch["text"].to_pylist(), batch["runs"].to_pylist()):
+            for text, spans in zip(batch["row"].field("text").to_pylist(), batch["runs"].to_pylist()):
                 lines = text.split("\n") if text is not None else []
                 gone = {i for s in spans or () for i in range(s["first"], s["last"] + 1)}
                 texts.append("\n".join(x for i, x in enumerate(lines) if i not in gone) if gone else text)
                 removed.append(len(gone))
                 counts.append(len(lines))
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(texts, pa.string()), pa.array(counts, pa.int64()), pa.array(removed, pa.int64())],
-                ["doc_id", "text", "n_lines", "n_removed"],
+                [with_text(batch["row"], texts), pa.array(counts, pa.int64()), pa.array(removed, pa.int64())],
+                ["row", "n_lines", "n_removed"],
             )
 
-    whole = docs.select(F.col("doc_id").cast("long"), "text").join(runs, F.col("doc_id") == F.col("of"), "left")
-    return whole.select("doc_id", "text", "runs").mapInArrow(run, "doc_id long, text string, n_lines long, n_removed long")
+    rows = docs.select(F.struct("*").alias("row"))
+    whole = rows.join(runs, rows["row.doc_id"] == runs["doc_id"], "left").select("row", "runs")
+    return whole.mapInArrow(run, with_row(docs, "n_lines long, n_removed long"))

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplytics.llm import decontaminate, lines, simhash, toxicity
+from shoplytics.llm import decontaminate, lines, packing, quality, secrets, simhash, substrings, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -18,11 +20,17 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without passages of 20 words or more that occur earlier."""
+    return substrings.remove_repeats(_table(spark, folder, "documents"), window=20)
+
+
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """How many of each document's words stand in passages of ten words from benchmark items."""
-    found = decontaminate.contamination(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), span_words=10)
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    found = decontaminate.contamination(docs, _table(spark, folder, "benchmark"), span_words=10)
     return found.select(
-        "doc_id",
+        "row.doc_id",
         "n_words",
         "n_hit",
         F.size("items").cast("long").alias("n_items"),
@@ -32,18 +40,49 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _fold(column: str = "doc_id", folds: int = 5) -> Column:
+def fold(column: str = "doc_id", folds: int = 5) -> Column:
     """Which of five folds a document belongs to."""
     return F.crc32(F.col(column).cast("string")) % folds
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's probability of being toxic, learned from the folds other than 0."""
-    docs, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
-    found = toxicity.score(docs, toxicity.train(docs, labels.where(_fold() != 0)))
-    return found.select("doc_id", (_fold() == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+    docs, labels = _table(spark, folder, "documents").select("doc_id", "text"), _table(spark, folder, "labels")
+    found = toxicity.score(docs, toxicity.train(docs, labels.where(fold() != 0))).select("row.doc_id", "score")
+    return found.select("doc_id", (fold() == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
 def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Each document without the lines that repeat an earlier run of 20 words or more."""
-    return lines.drop_repeated_lines(_table(spark, folder, "documents"), min_words=20)
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    return lines.drop_repeated_lines(docs, min_words=20).select("row.*", "n_lines", "n_removed")
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents packed into training sequences of up to 4,096 words."""
+    return packing.pack(_table(spark, folder, "documents"), capacity=4096)
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's measures, and whether it passes the limits of its language and source."""
+    return quality.assess(_table(spark, folder, "documents"))
+
+
+def _span_columns(findings: str, kinds: list[str], base: str = "true") -> list[Column]:
+    """Counts per kind and digests of an array of (start, kind, end), ordered by start."""
+    names = F.array(*map(F.lit, kinds))
+    text = lambda x: F.concat_ws(":", F.get(names, x["kind"]), x["start"], x["end"])
+    of_base = F.expr(f"filter({findings}, x -> {base})")
+    count = lambda i: F.size(F.filter(of_base, lambda x: x["kind"] == i)).cast("long")
+    return [
+        *(count(i).alias(f"n_{kind}") for i, kind in enumerate(kinds)),
+        F.sha2(F.array_join(F.transform(of_base, text), ","), 256).alias("base_sha256"),
+        F.array_join(F.transform(findings, text), ",").alias("spans"),
+    ]
+
+
+def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in every document, from a ledger that this run starts."""
+    ledger = f"{spark.conf.get('spark.checkpoint.dir')}/secrets-{uuid.uuid4().hex}"
+    found = secrets.scan(_table(spark, folder, "documents"), ledger)
+    return found.select("doc_id", *_span_columns("findings", [r[0] for r in secrets.RULES]))

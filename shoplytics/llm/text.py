@@ -12,6 +12,8 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructField, StructType
 
 #: Bytes between words: space, tab, line feed, vertical tab, form feed, return.
 SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
@@ -23,9 +25,13 @@ _STEP = np.uint64(0xD6E8FEB86659FD93)
 
 
 def pieces(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int = 2 << 20) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each holds about ``max_bytes`` of text, or one document."""
+    """Cut batches so that each holds about ``max_bytes`` of text, or one document.
+
+    The text is a column of its own, or the field ``text`` of the column ``row``.
+    """
     for batch in batches:
-        size = pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False)
+        texts = batch["row"].field("text") if column == "row" else batch[column]
+        size = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
         total, start = np.cumsum(size, dtype=np.int64), 0
         while start < batch.num_rows:
             done = total[start - 1] if start else 0
@@ -34,6 +40,17 @@ def pieces(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int = 2 <<
             start = stop
 
 
+def with_row(docs: DataFrame, columns: str = "") -> StructType:
+    """Schema of a result that holds each document whole as ``row``, and the given columns."""
+    return StructType([StructField("row", docs.schema), *(StructType.fromDDL(columns).fields if columns else [])])
+
+
+def with_text(rows: pa.StructArray, texts: list[str | None]) -> pa.StructArray:
+    """The same rows with other texts."""
+    columns = [pa.array(texts, f.type) if f.name == "text" else rows.field(f.name) for f in rows.type]
+    return pa.StructArray.from_arrays(columns, fields=list(rows.type))
+
+
 def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The column's bytes, and the offsets at which its documents start and end."""
     column = pc.fill_null(column.cast(pa.large_string()), "")

@@ -21,7 +21,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplytics.llm.text import pieces
+from shoplytics.llm.text import pieces, with_row
 
 WINDOW_WORDS = 8
 #: Bytes that a window must save to count, for each feature.
@@ -135,13 +135,16 @@ def train(docs: DataFrame, labels: DataFrame, most_toxic: int = 1000, most_ordin
 
 
 def score(docs: DataFrame, model: Model) -> DataFrame:
-    """(doc_id, score): the probability that each text is toxic.  A null text counts as empty."""
+    """(row, score): each document with all its columns, and the probability that it is toxic.
+
+    A null text counts as empty.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pair, weights = model.compressors(), np.array(model.weights)
-        for batch in pieces(batches, "text"):
-            x = np.array([_features(t, *pair) for t in batch["text"].to_pylist()])
+        for batch in pieces(batches, "row"):
+            x = np.array([_features(t, *pair) for t in batch["row"].field("text").to_pylist()])
             found = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(found)], ["doc_id", "score"])
+            yield pa.RecordBatch.from_arrays([batch["row"], pa.array(found)], ["row", "score"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, score double")
+    return docs.select(F.struct("*").alias("row")).mapInArrow(run, with_row(docs, "score double"))

@@ -3,7 +3,7 @@
 import random
 import re
 
-from shoplytics.llm.decontaminate import contamination
+from shoplytics.llm.decontaminate import contamination, remove
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -50,7 +50,7 @@ def test_matches_brute_force(spark):
         spark.createDataFrame([(*i, 2) for i in items], "item_id long, text string, spans int"),
         span_words=4,
     ).collect()
-    assert {r.doc_id: (r.n_words, r.n_hit, r["items"], [list(s) for s in r.spans]) for r in found} == brute_force(docs, items, 4)
+    assert {r.row.doc_id: (r.n_words, r.n_hit, r["items"], [list(s) for s in r.spans]) for r in found} == brute_force(docs, items, 4)
 
 
 def test_items_in_several_blocks(spark, monkeypatch):
@@ -68,3 +68,9 @@ def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "one two")], "doc_id long, text string")
     assert contamination(docs, none).first().n_hit == 0
     assert contamination(docs.limit(0), none).collect() == []
+
+
+def test_remove_keeps_the_other_text_and_columns(spark):
+    docs = spark.createDataFrame([(1, "Été: one, two THREE! end", "k"), (2, None, None)], "doc_id long, text string, spans string")
+    items = spark.createDataFrame([(1, "one two three")], "item_id long, text string")
+    assert sorted(map(tuple, remove(docs, items).collect())) == [(1, "Été: ! end", "k"), (2, None, None)]

@@ -31,14 +31,14 @@ def test_matches_brute_force(spark):
     docs = [(i, "\n".join(rng.choice(pool) for _ in range(rng.randint(0, 25)))) for i in range(60)]
     docs += [(70, None), (71, ""), (72, "\n\n"), (73, "a b c d e f g h"), (74, "  a b\tc d e f g h "), (75, "a b c d\ne f g h"), (76, "x y\n" * 5000)]
     table = spark.createDataFrame([(*d, 5) for d in docs], "doc_id long, text string, runs int")
-    found = {r.doc_id: (r.text, r.n_lines, r.n_removed) for r in drop_repeated_lines(table, 7).collect()}
+    found = {r.row.doc_id: (r.row.text, r.n_lines, r.n_removed) for r in drop_repeated_lines(table, 7).collect()}
     assert found == brute_force(docs, 7)
 
 
 def test_a_passage_in_every_document_stays_once(spark):
     passage = "one two three four five\nsix seven eight nine ten"
     docs = spark.createDataFrame([(i, f"own {i}\n{passage}\nend {i}") for i in range(300)], "doc_id long, text string")
-    kept = {r.doc_id: r.text for r in drop_repeated_lines(docs, 10).collect()}
+    kept = {r.row.doc_id: r.row.text for r in drop_repeated_lines(docs, 10).collect()}
     assert [d for d, t in kept.items() if passage in t] == [0]
     assert kept[7] == "own 7\nend 7"
 

@@ -19,7 +19,7 @@ def test_held_out_accuracy(spark):
     docs = spark.createDataFrame([(i, t, "x") for i, t, _ in rows] + [(1000, None, "x"), (1001, "", "x")], "doc_id long, text string, score string")
     labels = spark.createDataFrame([(i, y) for i, _, y in rows if i < 600] + [(601, None), (5000, 1)], "doc_id long, toxic int")
     model = toxicity.train(docs, labels)
-    found = {r.doc_id: r.score for r in toxicity.score(docs, model).collect()}
+    found = {r.row.doc_id: r.score for r in toxicity.score(docs, model).collect()}
     held = [(found[i] >= 0.5) == bool(y) for i, _, y in rows if i >= 600]
     assert sum(held) / len(held) > 0.95
     assert found[1000] == found[1001] < 0.5
