@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplytics.llm import decontaminate, lines, packing, quality, secrets, simhash, substrings, toxicity
+from shoplytics.llm import decontaminate, language_model, lines, packing, quality, secrets, simhash, substrings, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -45,6 +45,13 @@ def fold(column: str = "doc_id", folds: int = 5) -> Column:
     return F.crc32(F.col(column).cast("string")) % folds
 
 
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's log-probability under models learned from the folds other than 1."""
+    docs = _table(spark, folder, "documents")
+    found = language_model.score(docs, docs.where(fold() != 1))
+    return found.withColumn("held_out", fold() == 1)
+
+
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's probability of being toxic, learned from the folds other than 0."""
     docs, labels = _table(spark, folder, "documents").select("doc_id", "text"), _table(spark, folder, "labels")
