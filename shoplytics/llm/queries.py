@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplytics.llm import decontaminate, language_model, lines, packing, quality, secrets, simhash, substrings, toxicity
+from shoplytics.llm import decontaminate, language_model, lines, packing, pii, quality, secrets, simhash, substrings, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -88,6 +88,12 @@ def _span_columns(findings: str, kinds: list[str], base: str = "true") -> list[C
     ]
 
 
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document, by fixed patterns and a tagger trained on a sample."""
+    docs = _table(spark, folder, "documents")
+    return pii.find(docs, pii.train(docs)).select("doc_id", *_span_columns("findings", list(pii.KINDS), base="x.base"))
+
+
 def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets in every document, from a ledger that this run starts."""
     ledger = f"{spark.conf.get('spark.checkpoint.dir')}/secrets-{uuid.uuid4().hex}"
