@@ -25,10 +25,10 @@ from shoplytics.sinks.console import print_report
 from shoplytics.sinks.jdbc import with_task_id, write_jdbc
 
 REPORTS = {
-    "top_categories": (actions.top_categories, ["click_count", "order_count", "pay_count"]),
-    "top_categories_as_written": (actions.top_categories_as_written, []),
-    "top_sessions": (actions.top_sessions, ["category_id", "click_count"]),
-    "top_sessions_as_written": (actions.top_sessions_as_written, ["category_id", "click_count"]),
+    "top_categories": (actions.top_categories, ["-click_count", "-order_count", "-pay_count", "category_id"]),
+    "top_categories_as_written": (actions.top_categories_as_written, ["-click_count", "-order_count", "category_id"]),
+    "top_sessions": (actions.top_sessions, ["category_id", "-click_count", "session_id"]),
+    "top_sessions_as_written": (actions.top_sessions_as_written, ["category_id", "-click_count", "session_id"]),
     "page_conversion": (actions.page_conversion, ["from_page", "to_page"]),
     "page_dwell": (actions.page_dwell, ["page_id"]),
     "page_views": (actions.page_views, ["page_id"]),
@@ -39,6 +39,11 @@ REPORTS = {
     "gate_click_bans": (clicks.gate_click_bans, ["userid"]),
 }
 
+# Reports whose database rows have columns and a table name of their own.
+RECORDS = {
+    "top_sessions": (actions.category_top10_session_records, "category_top10_session_count"),
+}
+
 _TAKES_PARAMS = {name for name, (job, _) in REPORTS.items() if "p" in inspect.signature(job).parameters}
 
 
@@ -75,11 +80,13 @@ def _report(spark: SparkSession, ns: argparse.Namespace) -> None:
     job, order = REPORTS[ns.job]
     df = job(spark, ns.data, _params(ns)) if ns.job in _TAKES_PARAMS else job(spark, ns.data)
     if ns.jdbc_url:
-        write_jdbc(with_task_id(df, ns.task_id), ns.jdbc_url, ns.jdbc_table or ns.job,
+        records, table = RECORDS.get(ns.job, (None, ns.job))
+        rows = records(spark, ns.data, _params(ns)) if records else with_task_id(df, ns.task_id)
+        write_jdbc(rows, ns.jdbc_url, ns.jdbc_table or table,
                    {"user": ns.jdbc_user or "", "password": ns.jdbc_password or ""})
     if ns.output:
         df.write.mode("overwrite").parquet(ns.output)
-    if ns.show:
+    if ns.show != 0:
         print_report(df, order, ns.show)
 
 
@@ -128,7 +135,7 @@ def main(argv: list[str] | None = None) -> None:
     ap.add_argument("--funnel", help="comma list of page ids")
     ap.add_argument("--threshold", type=int)
     ap.add_argument("--task-id")
-    ap.add_argument("--show", type=int, default=20, help="rows to print; 0 prints nothing")
+    ap.add_argument("--show", type=int, help="rows to print; all by default, 0 prints nothing")
     ap.add_argument("--output", help="write the result as Parquet here")
     ap.add_argument("--table", help="publish_actions: catalog table name")
     ap.add_argument("--jdbc-url")

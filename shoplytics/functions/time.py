@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 DAY_MS = 86_400_000
 
 # Exactly zero-padded ``yyyy-MM-dd HH:mm:ss``.
-_EXACT_TS = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+_EXACT_TS = r"\A\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
 
 
 def parse_exact_timestamp(c: Column) -> Column:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -13,17 +14,22 @@ def publish_table(
     partition_by: Sequence[str] = (),
     location: str | None = None,
 ) -> DataFrame:
-    """Drop and replace catalog table ``name`` with ``df``; return the table.
+    """Replace catalog table ``name`` with ``df``; return the table.
 
-    Without ``location`` the table is managed by the catalog; with one, its
-    files are written there and the catalog entry points at them.
+    The new version is written in full beside the old one, which stays readable
+    until the catalog entry moves.  A failed write leaves the old table as it was.
+    Without ``location`` the catalog manages the files; with one, each version
+    gets a folder of its own there, and older versions are left to the owner.
     """
     spark = df.sparkSession
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    writer = df.write.mode("overwrite").format("parquet")
+    version = uuid.uuid4().hex
+    staged = f"{name}_{version}"
+    writer = (df.hint("rebalance", *partition_by) if partition_by else df).write.format("parquet")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if location is not None:
-        writer = writer.option("path", location)
-    writer.saveAsTable(name)
+        writer = writer.option("path", f"{location}/{version}")
+    writer.saveAsTable(staged)
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.sql(f"ALTER TABLE {staged} RENAME TO {name}")
     return spark.table(name)

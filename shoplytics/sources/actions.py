@@ -11,7 +11,7 @@ from shoplytics.functions import id_list, not_blank, parse_exact_timestamp
 from shoplytics.schemas import RAW_ACTION
 from shoplytics.sources.tables import read_table
 
-_DAY = r"^\d{4}-\d{2}-\d{2}$"
+_DAY = r"\A\d{4}-\d{2}-\d{2}\z"
 
 LIST_COLUMNS = (
     "order_category_ids",

@@ -35,7 +35,7 @@ def _parsed(value: Column) -> tuple[Column, Column, list[Column]]:
     """(reject reason, epoch ms, [area, city, userid, adid]) of a message."""
     fields = F.split(value, " ", -1)
     first = F.get(fields, 0)
-    ms = F.when(first.rlike(r"^-?[0-9]+$"), first.try_cast("long"))
+    ms = F.when(first.rlike(r"\A-?[0-9]+\z"), first.try_cast("long"))
     ms_ok = ms.between(F.lit(MIN_EPOCH_MS), F.lit(MAX_EPOCH_MS))
     reason = (
         F.when(value.isNull(), F.lit("null"))

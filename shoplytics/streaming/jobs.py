@@ -267,7 +267,6 @@ def start_click_trend(
     keyed = clicks.withColumn("bucket_ms", floor_multiple(epoch_ms(F.col("ts")), b))
     if watermark is None:
         counts = keyed.groupBy("bucket_ms").agg(F.count(F.lit(1)).alias("click_count"))
-        mode = "update"
     else:
         counts = (
             keyed.withWatermark("ts", watermark)
@@ -275,7 +274,7 @@ def start_click_trend(
             .agg(F.count(F.lit(1)).alias("click_count"))
             .drop("window")
         )
-        mode = "append"
+    mode = "update"
 
     def process(df: DataFrame, batch_id: int) -> None:
         windows = ads.bucket_windows(

@@ -40,6 +40,14 @@ def test_report_with_task_id_to_jdbc(spark, sf0001):
     assert back.count() <= 10
 
 
+def test_session_report_appends_its_own_columns(spark, sf0001):
+    url = "jdbc:derby:memory:sessions;create=true"
+    main(["report", "top_sessions", "--data", sf0001, "--show", "0", "--jdbc-url", url, "--task-id", "run-2"])
+    back = spark.read.jdbc(url, "category_top10_session_count", properties={})
+    assert [c.lower() for c in back.columns] == ["taskid", "categoryid", "sessionid", "clickcount"]
+    assert back.count() > 0
+
+
 def test_stream_job_keeps_rejects(spark, scratch):
     # The replay folder holds one made-up good message and one broken one.
     data = os.path.join(scratch, "data")
