@@ -116,7 +116,7 @@ def _stream(spark: SparkSession, ns: argparse.Namespace) -> None:
     elif ns.job == "gate":
         extra = (lambda s: read_blacklist(s, ns.data)) if ns.data else None
         q = sgate.start_click_gate(parse_clicks_with_arrival(messages), sgate.GateTables(f"{root}/tables"),
-                                   cp, ns.threshold or 100, extra_bans=extra, hold_ms=ns.hold_ms,
+                                   cp, ns.threshold or 100, extra_bans=extra,
                                    partitions=ns.partitions)
     else:
         raise SystemExit(f"unknown stream job {ns.job}")
@@ -148,8 +148,6 @@ def main(argv: list[str] | None = None) -> None:
     ap.add_argument("--watermark", help="how late a click may be, e.g. '1 hour'")
     ap.add_argument("--partitions", type=int,
                     help="stream: shuffle partitions of its state, fixed on first start")
-    ap.add_argument("--hold-ms", type=int, default=60_000,
-                    help="gate: longest wait for a lagging topic partition")
     ns = ap.parse_args(argv)
     spark = build_session(f"shoplytics-{ns.job}")
     if ns.kind == "report":

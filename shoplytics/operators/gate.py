@@ -31,9 +31,8 @@ class GateResult:
     """Outputs of one gate run over a set of batches."""
 
     admitted: DataFrame  # admitted clicks, with their ``batch`` number
-    counters: DataFrame  # date, adid, userid, click_count: totals of touched keys
+    counters: DataFrame  # date, adid, userid, click_count: keys with an admitted click
     new_bans: DataFrame  # userid, banned_from, batch: users banned in this run
-    running: DataFrame  # per key and batch: count, prior total and running total
 
 
 def batch_of(arrival: str = "arrival_ts", batch_ms: int = 5000) -> F.Column:
@@ -59,87 +58,92 @@ def _passes(batch: F.Column) -> F.Column:
     return F.col("blocked_after").isNull() | (batch <= F.col("blocked_after"))
 
 
-def run_gate(
-    clicks: DataFrame,
-    bans: DataFrame,
-    threshold: int = 100,
-    batch_ms: int = 5000,
-    prior_counts: DataFrame | None = None,
-) -> GateResult:
-    """Gate ``clicks`` (parsed, with ``arrival_ts``) against ``bans``.
+def batch_counts(clicks: DataFrame, bans: DataFrame, batch_ms: int = 5000) -> DataFrame:
+    """Clicks per (date, adid, userid, batch) that ``bans`` lets through, as ``n``.
 
-    ``bans`` is the ban set at the start of the first batch, optionally with
-    the ``batch`` each ban was decided in (null for standing bans);
-    ``prior_counts`` holds earlier admitted totals per (date, adid, userid),
-    if any.  Batches are ``batch_ms`` slots of arrival time.
-
-    Clicks are counted per (day, ad, user, batch) before any join, combining
-    map-side, so a user with a huge share of the clicks reaches the ban rules
-    as at most one row per day, ad and batch.  Neither the ban set nor the
-    rules are hinted for broadcast: Spark broadcasts them when their measured
-    size is small and otherwise joins by shuffle.
+    Clicks are counted before the join, combining map-side, so a user with a
+    huge share of the clicks reaches the ban rules as at most one row per day,
+    ad and batch.  Neither side is hinted for broadcast: Spark broadcasts the
+    rules when their measured size is small and otherwise joins by shuffle.
     """
-    staged = clicks.select(
-        *clicks.columns,
-        utc_day(F.col("ts")).alias("date"),
-        batch_of("arrival_ts", batch_ms).alias("batch"),
-    )
-    start_rules = _rules(bans)
-
-    per_batch = (
-        staged.groupBy(*KEY, "batch")
+    return (
+        clicks.groupBy(
+            utc_day(F.col("ts")).alias("date"),
+            "adid",
+            "userid",
+            batch_of("arrival_ts", batch_ms).alias("batch"),
+        )
         .agg(F.count(F.lit(1)).alias("n"))
-        .join(start_rules, "userid", "left")
+        .join(_rules(bans), "userid", "left")
         .where(_passes(F.col("batch")))
-        .drop("blocked_after")
+        .select(*KEY, "batch", "n")
     )
-    if prior_counts is not None:
-        prior = prior_counts.select(*KEY, F.col("click_count").alias("prior"))
-        per_batch = per_batch.join(prior, KEY, "left")
-    else:
-        per_batch = per_batch.withColumn("prior", F.lit(0).cast("long"))
+
+
+def ban_batches(counts: DataFrame, threshold: int) -> DataFrame:
+    """userid, ban_batch: the first batch after which some key of the user is at ``threshold``."""
     # Per key, one row per batch that touched it: a bounded running sum even
     # for a key holding a large share of the clicks.  The explicit shuffle on
-    # the whole key spreads one user's keys over many tasks; the join above
-    # alone would leave them all in the user's partition.
+    # the whole key spreads one user's keys over many tasks.
     running = Window.partitionBy(*KEY).orderBy("batch").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    cumulative = per_batch.repartition(*KEY).withColumn(
-        "total", F.coalesce(F.col("prior"), F.lit(0)) + F.sum("n").over(running)
-    )
-    ban_batch = (
-        cumulative.where(F.col("total") >= threshold)
+    return (
+        counts.repartition(*KEY)
+        .withColumn("total", F.sum("n").over(running))
+        .where(F.col("total") >= threshold)
         .groupBy("userid")
         .agg(F.min("batch").alias("ban_batch"))
     )
 
-    counters = (
-        cumulative.join(ban_batch, "userid", "left")
-        .where(F.col("ban_batch").isNull() | (F.col("batch") <= F.col("ban_batch")))
+
+def admitted_totals(counts: DataFrame, banned: DataFrame) -> DataFrame:
+    """Each key's admitted clicks; 0 where the user's ban came before all of them."""
+    counted = F.col("ban_batch").isNull() | (F.col("batch") <= F.col("ban_batch"))
+    return (
+        counts.join(banned, "userid", "left")
         .groupBy(*KEY)
-        .agg((F.max(F.coalesce(F.col("prior"), F.lit(0))) + F.sum("n")).alias("click_count"))
+        .agg(F.sum(F.when(counted, F.col("n")).otherwise(0)).alias("click_count"))
+    )
+
+
+def as_bans(banned: DataFrame, batch_ms: int = 5000) -> DataFrame:
+    """userid, banned_from, batch: a ban starts when the batch that decided it ends."""
+    return banned.select(
+        "userid",
+        F.timestamp_millis((F.col("ban_batch") + 1) * F.lit(batch_ms)).alias("banned_from"),
+        F.col("ban_batch").alias("batch"),
     )
 
+
+def run_gate(
+    clicks: DataFrame, bans: DataFrame, threshold: int = 100, batch_ms: int = 5000
+) -> GateResult:
+    """Gate ``clicks`` (parsed, with ``arrival_ts``) against ``bans``.
+
+    ``bans`` is the ban set at the start of the first batch, optionally with
+    the ``batch`` each ban was decided in (null for standing bans).  Batches
+    are ``batch_ms`` slots of arrival time.
+    """
+    counts = batch_counts(clicks, bans, batch_ms)
+    banned = ban_batches(counts, threshold)
     # Row-level clicks meet one per-user rule table in a single join, which
     # adaptive execution can split when one user's clicks are skewed.
     all_rules = _rules(
-        start_rules.select("userid", F.col("blocked_after").alias("batch")).unionByName(
-            ban_batch.select("userid", F.col("ban_batch").alias("batch"))
+        _rules(bans).select("userid", F.col("blocked_after").alias("batch")).unionByName(
+            banned.select("userid", F.col("ban_batch").alias("batch"))
         )
     )
     admitted = (
-        staged.join(all_rules, "userid", "left")
+        clicks.withColumn("batch", batch_of("arrival_ts", batch_ms))
+        .join(all_rules, "userid", "left")
         .where(_passes(F.col("batch")))
         .select(*clicks.columns, "batch")
     )
-    new_bans = ban_batch.select(
-        "userid",
-        F.timestamp_millis((F.col("ban_batch") + 1) * F.lit(batch_ms)).alias("banned_from"),
-        F.col("ban_batch").alias("batch"),
-    )
     return GateResult(
-        admitted=admitted, counters=counters, new_bans=new_bans, running=cumulative
+        admitted=admitted,
+        counters=admitted_totals(counts, banned).where("click_count > 0"),
+        new_bans=as_bans(banned, batch_ms),
     )
 
 

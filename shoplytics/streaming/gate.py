@@ -1,24 +1,21 @@
 """The click gate as a stream with durable counters and bans.
 
-Each micro-batch reloads the whole ban set (its own earlier bans plus any
-table of bans others add), gates its clicks, and writes the changed counters
-and the new bans as absolute values into one partition per micro-batch.  The
-gating of a micro-batch that spans several arrival slots is exact, because the
-gate works per arrival slot inside it (see :mod:`shoplytics.operators.gate`).
-
-Arrival time only grows within a topic partition, but a micro-batch can end
-while another partition is still inside an earlier slot.  So each micro-batch
-keeps, per topic partition, the newest slot seen (the frontier) and gates only
-the slots every partition has passed; clicks of later slots wait in a pending
-table for the next micro-batch.  A slot more than ``hold_ms`` older than the
-newest one is gated anyway, so an idle partition cannot stall the gate, and
-:func:`flush_gate` gates whatever still waits when a stream ends.
+Topic partitions may lag behind each other by any time, so a micro-batch can
+bring clicks of arrival slots that earlier ones already held.  The gate
+therefore stores clicks per (day, ad, user, arrival slot).  Each micro-batch
+adds its own, takes up the users it touched and decides anew from all their
+slots (see :mod:`shoplytics.operators.gate`).  The result does not depend on how
+the topic was cut into micro-batches or in which order those came.
+
+Late clicks can only move a user's ban to an earlier slot, so clicks after a known
+ban need not be stored, and a key keeps fewer slots than the ban threshold.
+Counters and bans are written as absolute values, one partition per micro-batch,
+and old partitions of all three tables are folded while the stream runs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +23,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import (
     DateType,
-    IntegerType,
     LongType,
     StringType,
     StructField,
@@ -34,19 +30,18 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from shoplytics.functions import utc_day
-from shoplytics.operators.gate import KEY, batch_of, run_gate
+from shoplytics.functions import epoch_ms
+from shoplytics.operators.gate import KEY, admitted_totals, as_bans, ban_batches, batch_counts
 from shoplytics.sinks import keyvalue as kv
 from shoplytics.streaming import state
 
-COUNTERS = StructType(
-    [
-        StructField("date", DateType()),
-        StructField("adid", StringType()),
-        StructField("userid", StringType()),
-        StructField("click_count", LongType()),
-    ]
-)
+_KEY_FIELDS = [
+    StructField("date", DateType()),
+    StructField("adid", StringType()),
+    StructField("userid", StringType()),
+]
+SLOTS = StructType([*_KEY_FIELDS, StructField("batch", LongType()), StructField("n", LongType())])
+COUNTERS = StructType([*_KEY_FIELDS, StructField("click_count", LongType())])
 BANS = StructType(
     [
         StructField("userid", StringType()),
@@ -54,217 +49,95 @@ BANS = StructType(
         StructField("batch", LongType()),
     ]
 )
-PENDING = StructType(
-    [
-        StructField("kafka_partition", IntegerType()),
-        StructField("kafka_offset", LongType()),
-        StructField("ts", TimestampType()),
-        StructField("area", StringType()),
-        StructField("city", StringType()),
-        StructField("userid", StringType()),
-        StructField("adid", StringType()),
-        StructField("arrival_ts", TimestampType()),
-    ]
-)
-FRONTIER = StructType(
-    [StructField("kafka_partition", IntegerType()), StructField("slot", LongType())]
-)
-ROLLUP = "rollup"
-
 
-@dataclass(frozen=True)
-class GateTables:
-    """Folders of the gate's durable tables."""
-
-    root: str
-
-    @property
-    def counters(self) -> str:
-        return f"{self.root}/counters"
 
-    @property
-    def bans(self) -> str:
-        return f"{self.root}/bans"
+def _sum_slots(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*KEY, "batch").agg(F.sum("n").alias("n"))
 
-    @property
-    def rollups(self) -> str:
-        return f"{self.root}/counter_rollups"
 
-    @property
-    def pending(self) -> str:
-        return f"{self.root}/pending"
+def _latest_counters(rows: DataFrame) -> DataFrame:
+    return state.latest(rows, KEY, ["click_count"])
 
-    @property
-    def frontier(self) -> str:
-        return f"{self.root}/frontier"
 
-
-def init_gate_tables(spark: SparkSession, tables: GateTables) -> None:
-    """Create the empty counter, ban and roll-up tables."""
-    state.init_table(spark, tables.counters, COUNTERS)
-    state.init_table(spark, tables.bans, BANS)
-    state.init_table(spark, tables.pending, PENDING)
-    state.init_table(spark, tables.frontier, FRONTIER)
-    spark.createDataFrame([], COUNTERS).write.mode("overwrite").parquet(
-        f"{tables.rollups}/{ROLLUP}=-1"
+def _earliest_bans(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("userid").agg(
+        F.min("banned_from").alias("banned_from"), F.min("batch").alias("batch")
     )
 
 
-def counter_totals(spark: SparkSession, tables: GateTables, before: int | None = None) -> DataFrame:
-    """Each key's total as of the batches before ``before`` (all if None).
-
-    Starts from the latest roll-up that covers only such batches and adds the
-    per-batch partitions written after it, so reads stay bounded on long runs.
-    """
-    rollups = spark.read.schema(
-        StructType([*COUNTERS.fields, StructField(ROLLUP, LongType())])
-    ).parquet(tables.rollups)
-    if before is not None:
-        rollups = rollups.where(F.col(ROLLUP) < before)
-    # One scalar, the newest usable roll-up id, so later reads prune partitions.
-    upto = rollups.agg(F.max(ROLLUP)).first()[0]
-    upto = -1 if upto is None else upto
-    base = rollups.where(F.col(ROLLUP) == upto).select(
-        *COUNTERS.fieldNames(), F.lit(upto).cast("long").alias(state.BATCH)
-    )
-    recent = state.read_table(spark, tables.counters, COUNTERS).where(F.col(state.BATCH) > upto)
-    if before is not None:
-        recent = recent.where(F.col(state.BATCH) < before)
-    return state.latest(base.unionByName(recent), KEY, ["click_count"])
+class GateTables:
+    """The gate's durable tables under one folder: clicks per slot, counters and bans."""
 
+    def __init__(self, root: str, fold_every: int = 100) -> None:
+        self.slots = state.BatchTable(f"{root}/slots", SLOTS, _sum_slots, fold_every)
+        self.counters = state.BatchTable(f"{root}/counters", COUNTERS, _latest_counters, fold_every)
+        self.bans = state.BatchTable(f"{root}/bans", BANS, _earliest_bans, fold_every)
 
-def rollup_counters(spark: SparkSession, tables: GateTables, upto: int) -> None:
-    """Fold the counters of batches up to ``upto`` into one total per key.
 
-    Run it from time to time; it writes a roll-up partition and leaves the
-    per-batch partitions in place.
-    """
-    totals = counter_totals(spark, tables, before=upto + 1)
-    totals.write.mode("overwrite").parquet(f"{tables.rollups}/{ROLLUP}={upto}")
+def counter_totals(spark: SparkSession, tables: GateTables) -> DataFrame:
+    """Admitted clicks of each (date, adid, userid) that has any."""
+    return _latest_counters(tables.counters.read(spark)).where("click_count > 0")
 
 
 def current_bans(spark: SparkSession, tables: GateTables, before: int | None = None) -> DataFrame:
     """Bans the gate decided in micro-batches before ``before``: userid, banned_from, batch."""
-    bans = state.read_table(spark, tables.bans, BANS)
-    if before is not None:
-        bans = bans.where(F.col(state.BATCH) < before)
-    return bans.groupBy("userid").agg(
-        F.min("banned_from").alias("banned_from"), F.min("batch").alias("batch")
-    )
+    return _earliest_bans(tables.bans.read(spark, before))
+
+
+def _outside_bans(bans: DataFrame, batch_ms: int) -> DataFrame:
+    """userid and the last slot that still passes: null (none) unless ``banned_from`` is given."""
+    if "banned_from" not in bans.columns:
+        return bans.select("userid", F.lit(None).cast("long").alias("batch"))
+    first_blocked = F.ceil(epoch_ms(F.col("banned_from")) / F.lit(batch_ms)).cast("long")
+    return bans.select("userid", (first_blocked - 1).alias("batch"))
 
 
 def gate_batch(
-    batch: DataFrame,
+    clicks: DataFrame,
     batch_id: int,
     tables: GateTables,
     threshold: int,
     batch_ms: int,
     extra_bans: Callable[[SparkSession], DataFrame] | None = None,
     client_factory: Callable[[], Any] | None = None,
-    hold_ms: int = 60_000,
-    final: bool = False,
-) -> None:
-    """Process micro-batch ``batch_id`` of parsed clicks (with ``arrival_ts``).
-
-    Clicks of slots not yet passed by every topic partition wait for a later
-    micro-batch; ``final`` gates everything that waits.  ``hold_ms=0`` gates
-    every click at once.
-    """
-    spark = batch.sparkSession
-    slot = batch_of("arrival_ts", batch_ms)
-    batch = batch.select(*PENDING.fieldNames()).persist()
-    frontier = None
-    try:
-        previous = batch_id - 1
-        waiting = state.read_table(spark, tables.pending, PENDING).where(
-            F.col(state.BATCH) == previous
-        ).drop(state.BATCH)
-        seen = state.read_table(spark, tables.frontier, FRONTIER).where(
-            F.col(state.BATCH) == previous
-        ).drop(state.BATCH)
-        frontier = (
-            seen.unionByName(batch.groupBy("kafka_partition").agg(F.max(slot).alias("slot")))
-            .groupBy("kafka_partition")
-            .agg(F.max("slot").alias("slot"))
-            .persist()
-        )
-        clicks = waiting.unionByName(batch)
-        if final:
-            ready, later = clicks, clicks.limit(0)
-        else:
-            # One row per topic partition: the slot every partition has passed.
-            low, high = frontier.agg(F.min("slot"), F.max("slot")).first()
-            closed = -(2**63) if low is None else max(low - 1, high - hold_ms // batch_ms)
-            ready, later = clicks.where(slot <= closed), clicks.where(slot > closed)
-        state.write_batch(later, tables.pending, batch_id)
-        state.write_batch(frontier, tables.frontier, batch_id)
-        _gate_ready(ready, batch_id, tables, threshold, batch_ms, extra_bans, client_factory)
-    finally:
-        if frontier is not None:
-            frontier.unpersist()
-        batch.unpersist()
-
-
-def _gate_ready(
-    ready: DataFrame,
-    batch_id: int,
-    tables: GateTables,
-    threshold: int,
-    batch_ms: int,
-    extra_bans: Callable[[SparkSession], DataFrame] | None,
-    client_factory: Callable[[], Any] | None,
 ) -> None:
-    spark = ready.sparkSession
-    ready = ready.persist()
-    try:
-        bans = current_bans(spark, tables, before=batch_id).select("userid", "batch")
-        if extra_bans is not None:
-            standing = extra_bans(spark).select("userid", F.lit(None).cast("long").alias("batch"))
-            bans = bans.unionByName(standing)
-        days = ready.select(utc_day(F.col("ts")).alias("date")).distinct()
-        prior = counter_totals(spark, tables, before=batch_id).join(days, "date", "left_semi")
-        result = run_gate(ready, bans, threshold, batch_ms, prior_counts=prior)
-        running = result.running.persist()
-        counters = result.counters.persist()
-        state.write_batch(counters, tables.counters, batch_id)
-        state.write_batch(result.new_bans, tables.bans, batch_id)
-        if client_factory is not None:
-            # Fields render as <day>_<adid>_<userid>; keys whose names collide
-            # through "_" share a field, so each changed field is set to the sum
-            # over all current keys of the touched days that render it.
-            fields = ["date", "adid", "userid"]
-            changed = kv.counter_records(counters, kv.USER_AD_COUNTS_KEY, fields, "click_count")
-            current = counter_totals(spark, tables, before=batch_id + 1).join(days, "date", "left_semi")
-            merged = kv.counter_records(current, kv.USER_AD_COUNTS_KEY, fields, "click_count")
-            kv.write_hash(merged.join(changed.select("field"), "field", "left_semi"), client_factory)
-            kv.write_set(
-                kv.set_records(result.new_bans, kv.BLACKLIST_KEY), client_factory
-            )
-        counters.unpersist()
-        running.unpersist()
-    finally:
-        ready.unpersist()
-
-
-def flush_gate(
-    spark: SparkSession,
-    tables: GateTables,
-    threshold: int = 100,
-    batch_ms: int = 5000,
-    extra_bans: Callable[[SparkSession], DataFrame] | None = None,
-    client_factory: Callable[[], Any] | None = None,
+    """Process micro-batch ``batch_id`` of parsed clicks (with ``arrival_ts``)."""
+    spark = clicks.sparkSession
+    for table in (tables.slots, tables.counters, tables.bans):
+        table.fold(spark, batch_id - 1)
+    known = current_bans(spark, tables, before=batch_id).select("userid", "batch")
+    if extra_bans is not None:
+        known = known.unionByName(_outside_bans(extra_bans(spark), batch_ms))
+    tables.slots.write(batch_counts(clicks, known, batch_ms), batch_id)
+
+    stored = tables.slots.read(spark, before=batch_id + 1)
+    touched = stored.where(F.col(state.BATCH) == batch_id).select("userid").distinct()
+    counts = _sum_slots(stored.join(touched, "userid", "left_semi"))
+    tables.bans.write(as_bans(ban_batches(counts, threshold), batch_ms), batch_id)
+    bans = tables.bans.read(spark, before=batch_id + 1).where(F.col(state.BATCH) == batch_id)
+    banned = bans.select("userid", F.col("batch").alias("ban_batch"))
+    tables.counters.write(admitted_totals(counts, banned), batch_id)
+    if client_factory is not None:
+        _serve(tables.counters.read(spark, before=batch_id + 1), bans, batch_id, client_factory)
+
+
+def _serve(
+    counters: DataFrame, bans: DataFrame, batch_id: int, client_factory: Callable[[], Any]
 ) -> None:
-    """Gate the clicks still waiting after the last micro-batch.
+    """Set the counter fields that this micro-batch changed and add its bans.
 
-    Writes as the batch after the last one in the frontier table.  If the
-    stream later resumes, its next micro-batch has that id, rewrites those
-    partitions and takes the same waiting clicks again, so nothing is counted
-    twice.
+    Fields render as <day>_<adid>_<userid>; keys whose names collide through
+    "_" share a field, so each field is set to the sum over all keys of the
+    touched days that render it.
     """
-    last = state.read_table(spark, tables.frontier, FRONTIER).agg(F.max(state.BATCH)).first()[0]
-    empty = spark.createDataFrame([], PENDING)
-    gate_batch(empty, (last if last is not None else -1) + 1, tables, threshold, batch_ms,
-               extra_bans, client_factory, final=True)
+    changed = counters.where(F.col(state.BATCH) == batch_id)
+    days = changed.select("date").distinct()
+    current = _latest_counters(counters.join(days, "date", "left_semi"))
+    fields = [
+        kv.counter_records(rows, kv.USER_AD_COUNTS_KEY, KEY, "click_count") for rows in (current, changed)
+    ]
+    kv.write_hash(fields[0].join(fields[1].select("field"), "field", "left_semi"), client_factory)
+    kv.write_set(kv.set_records(bans, kv.BLACKLIST_KEY), client_factory)
 
 
 def start_click_gate(
@@ -276,26 +149,25 @@ def start_click_gate(
     extra_bans: Callable[[SparkSession], DataFrame] | None = None,
     client_factory: Callable[[], Any] | None = None,
     trigger: dict[str, Any] | None = None,
-    hold_ms: int = 60_000,
     partitions: int | None = None,
 ) -> StreamingQuery:
     """Start the gate over a stream of parsed clicks that keeps ``arrival_ts``.
 
     ``extra_bans`` returns bans added outside the gate, for example the stored
-    ban set; it is called afresh for every micro-batch.  Tables are created
-    when missing; the checkpoint holds the offsets, so a restart neither skips
-    nor repeats a micro-batch, and a repeated one rewrites its own partition.
+    ban set; it is called afresh for every micro-batch.  With a ``banned_from``
+    column such a ban blocks the slots that start then or later; without one it
+    blocks all clicks from the first micro-batch that sees it.  Clicks admitted
+    by earlier micro-batches stay counted.  The checkpoint holds the offsets, so
+    a restart neither skips nor repeats a micro-batch, and a repeated one
+    rewrites its own partitions.
     """
-    spark = clicks.sparkSession
-    if not state.exists(spark, tables.counters):
-        init_gate_tables(spark, tables)
 
     def process(df: DataFrame, batch_id: int) -> None:
-        gate_batch(df, batch_id, tables, threshold, batch_ms, extra_bans, client_factory, hold_ms)
+        gate_batch(df, batch_id, tables, threshold, batch_ms, extra_bans, client_factory)
 
     writer = (
         clicks.writeStream.foreachBatch(process)
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"processingTime": "5 seconds"}))
     )
-    return state.start_with_partitions(writer, spark, partitions)
+    return state.start_with_partitions(writer, clicks.sparkSession, partitions)

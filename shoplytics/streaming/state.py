@@ -10,7 +10,7 @@ latest partition that holds it.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,32 +61,110 @@ def start_with_partitions(writer, spark: SparkSession, partitions: int | None, *
         spark.conf.set(key, before)
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists on its file system."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
-
-def init_table(spark: SparkSession, path: str, schema: StructType) -> None:
-    """Create an empty table at ``path`` (one empty ``batch_id=-1`` partition)."""
-    spark.createDataFrame([], schema).write.mode("overwrite").parquet(f"{path}/{BATCH}=-1")
-
-
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     """Write ``df`` as partition ``batch_id`` of the table, replacing it."""
     df.write.mode("overwrite").parquet(f"{path}/{BATCH}={batch_id}")
 
 
-def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """All partitions of a batch-partitioned table, with ``batch_id``."""
-    full = StructType([*schema.fields, StructField(BATCH, LongType())])
-    return spark.read.schema(full).parquet(path)
+class BatchTable:
+    """A table of one partition per micro-batch whose old partitions are folded.
 
+    After every ``fold_every`` micro-batches, ``merge`` combines the rows of all
+    finished ones into a single fold, so a read opens one fold and at most
+    that many partitions, however long the stream runs.  ``merge`` takes rows
+    with their ``batch_id`` and returns the table's own columns.  Partitions
+    and folds that this run wrote are removed one fold after they were merged,
+    which leaves readers time to finish; those of earlier runs stay unread.
+    """
 
-def read_before(spark: SparkSession, path: str, schema: StructType, batch_id: int) -> DataFrame:
-    """Rows written by batches before ``batch_id`` (partition-pruned)."""
-    return read_table(spark, path, schema).where(F.col(BATCH) < batch_id)
+    def __init__(
+        self,
+        path: str,
+        schema: StructType,
+        merge: Callable[[DataFrame], DataFrame],
+        fold_every: int = 100,
+    ) -> None:
+        self.path = path
+        self.schema = schema
+        self.merge = merge
+        self.fold_every = fold_every
+        self._written: dict[str, int] = {}  # folder made by this run: its newest batch
+        self._merged: list[str] = []
+
+    def write(self, df: DataFrame, batch_id: int) -> None:
+        """Write partition ``batch_id``; a repeated micro-batch replaces its own."""
+        write_batch(df, self.path, batch_id)
+        self._written[f"{self.path}/{BATCH}={batch_id}"] = batch_id
+
+    def read(self, spark: SparkSession, before: int | None = None) -> DataFrame:
+        """Rows with their ``batch_id``, from batches before ``before`` (all if None)."""
+        fold, recent = self._parts(spark, before)
+        rows = spark.createDataFrame([], StructType([*self.schema.fields, _BATCH_FIELD]))
+        if fold is not None:
+            folded = spark.read.schema(self.schema).parquet(self._fold_path(fold))
+            rows = folded.withColumn(BATCH, F.lit(fold).cast("long"))
+        if recent:
+            parts = (
+                spark.read.schema(StructType([*self.schema.fields, _BATCH_FIELD]))
+                .option("basePath", self.path)
+                .parquet(*[f"{self.path}/{BATCH}={n}" for n in recent])
+            )
+            rows = parts if fold is None else rows.unionByName(parts)
+        return rows
+
+    def fold(self, spark: SparkSession, upto: int) -> None:
+        """Merge the batches up to ``upto``, all finished, once enough have gathered."""
+        if len(self._parts(spark, upto + 1)[1]) < self.fold_every:
+            return
+        self.merge(self.read(spark, upto + 1)).write.mode("overwrite").parquet(self._fold_path(upto))
+        for old in self._merged:
+            hadoop_path, files = _path(spark, old)
+            files.delete(hadoop_path, True)
+        self._merged = [made for made, newest in self._written.items() if newest <= upto]
+        for made in self._merged:
+            del self._written[made]
+        self._written[self._fold_path(upto)] = upto
+
+    def _fold_path(self, upto: int) -> str:
+        return f"{self.path}/_folds/upto={upto}"
+
+    def _parts(self, spark: SparkSession, before: int | None) -> tuple[int | None, list[int]]:
+        """The newest complete fold and the batches after it."""
+        folds = [
+            n
+            for n in _numbers(spark, f"{self.path}/_folds", "upto")
+            if (before is None or n < before) and _exists(spark, f"{self._fold_path(n)}/_SUCCESS")
+        ]
+        fold = max(folds, default=None)
+        recent = [
+            n
+            for n in _numbers(spark, self.path, BATCH)
+            if (before is None or n < before) and (fold is None or n > fold)
+        ]
+        return fold, sorted(recent)
+
+
+_BATCH_FIELD = StructField(BATCH, LongType())
+
+
+def _path(spark: SparkSession, path: str):
+    """A Hadoop path and its file system."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path, hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    hadoop_path, files = _path(spark, path)
+    return files.exists(hadoop_path)
+
+
+def _numbers(spark: SparkSession, folder: str, key: str) -> list[int]:
+    """The values n of the folders ``key=n`` inside ``folder``."""
+    hadoop_path, files = _path(spark, folder)
+    if not files.exists(hadoop_path):
+        return []
+    names = [entry.getPath().getName() for entry in files.listStatus(hadoop_path)]
+    return [int(name.partition("=")[2]) for name in names if name.startswith(f"{key}=")]
 
 
 def latest(df: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:

@@ -89,19 +89,15 @@ def test_stream_gate_equals_closed_form_and_survives_replay(spark, scratch):
     write_feed_file(spark, feed, 1)
     write_feed_file(spark, feed, 2)
     run()
-    # Replaying a finished micro-batch rewrites its own partition only.
-    batch1 = parse_clicks_with_arrival(spark.read.parquet(feed)).where("kafka_offset between 3 and 5")
-    sgate.gate_batch(batch1, 1, tables, 3, 5000, extra_bans=lambda s: s.read.parquet(stored_path))
-    sgate.flush_gate(spark, tables, 3, 5000, extra_bans=lambda s: s.read.parquet(stored_path))
+    # Replaying the last micro-batch rewrites its own partitions only.
+    batch2 = parse_clicks_with_arrival(spark.read.parquet(feed)).where("kafka_offset >= 6")
+    sgate.gate_batch(batch2, 2, tables, 3, 5000, extra_bans=lambda s: s.read.parquet(stored_path))
 
     want = run_gate(parse_clicks_with_arrival(all_messages(spark)), stored, threshold=3)
     assert rows_of(sgate.counter_totals(spark, tables)) == rows_of(want.counters)
     got_bans = {r.userid: r.banned_from for r in sgate.current_bans(spark, tables).collect()}
     assert got_bans == {"7": dt.datetime(2019, 7, 14, 10, 0, 10)}
 
-    sgate.rollup_counters(spark, tables, upto=1)
-    assert rows_of(sgate.counter_totals(spark, tables)) == rows_of(want.counters)
-
 
 def test_watermarked_jobs_run(spark, scratch):
     feed = os.path.join(scratch, "feed")
@@ -203,23 +199,20 @@ def test_rocksdb_state_store_keeps_the_same_counts(spark, scratch):
 def test_gate_micro_batches_that_split_a_slot_and_outside_bans(spark, scratch):
     msgs = parse_clicks_with_arrival(all_messages(spark))
     tables = sgate.GateTables(os.path.join(scratch, "gate"))
-    sgate.init_gate_tables(spark, tables)
     outside = os.path.join(scratch, "outside_bans")
     spark.createDataFrame([("9",)], "userid string").write.parquet(outside)
 
     def extra(s):
         return s.read.parquet(outside)
 
-    # Micro-batch 0 ends inside arrival slot 1, right after user 7's crossing click;
-    # slot 1 is the newest slot, so it waits and only slot 0 is gated.
+    # Micro-batch 0 ends inside arrival slot 1, right after user 7's crossing click.
     sgate.gate_batch(msgs.where("kafka_offset <= 3"), 0, tables, 3, 5000, extra_bans=extra)
     assert rows_of(sgate.counter_totals(spark, tables)) == rows_of(
-        run_gate(msgs.where("kafka_offset <= 2"), spark.read.parquet(outside), threshold=3).counters
+        run_gate(msgs.where("kafka_offset <= 3"), spark.read.parquet(outside), threshold=3).counters
     )
     # Someone else bans user 8 before the next micro-batch.
     spark.createDataFrame([("8",)], "userid string").write.mode("append").parquet(outside)
     sgate.gate_batch(msgs.where("kafka_offset > 3"), 1, tables, 3, 5000, extra_bans=extra)
-    sgate.flush_gate(spark, tables, 3, 5000, extra_bans=extra)
 
     d14 = dt.date(2019, 7, 14)
     got = {(r.date, r.adid, r.userid): r.click_count for r in sgate.counter_totals(spark, tables).collect()}
@@ -267,41 +260,61 @@ def test_served_values_are_absolute_after_a_restart(spark, scratch):
     assert served["top3_ads_per_day:2019-07-15"] == {"south": '{"2":1}'}
 
 
-def test_gate_waits_for_lagging_topic_partitions(spark, scratch):
+def test_gate_is_exact_for_any_order_of_micro_batches(spark, scratch):
     t0 = dt.datetime(2019, 7, 14, 10, 0, 0)
 
-    def click(partition, offset, slot):
+    def click(partition, offset, slot, user="5", ad="1"):
         at = t0 + dt.timedelta(seconds=5 * slot, milliseconds=100 * offset)
         ms = int(at.replace(tzinfo=dt.timezone.utc).timestamp() * 1000)
-        return (f"{ms} north a 5 1", partition, offset, at)
-
-    # Partition 1 lags: its slot-1 click arrives in the second micro-batch,
-    # after partition 0 has already reached slot 3.
-    first = [click(0, 0, 0), click(1, 0, 0), click(0, 1, 2), click(0, 2, 3)]
-    second = [click(1, 1, 1)]
-    everything = parse_clicks_with_arrival(spark.createDataFrame(first + second, CLICK_MESSAGE))
-    want = run_gate(everything, spark.createDataFrame([], "userid string"), threshold=3)
+        return (f"{ms} north a {user} {ad}", partition, offset, at)
+
+    # Partition 1 is two hours behind: its early clicks move user 5's ban from slot
+    # 1441 back to slot 1, which takes back the later clicks, on another ad too.
+    parts = [
+        [click(0, 0, 0), click(0, 1, 1440), click(0, 2, 1440, ad="2")],
+        [click(0, 3, 1441), click(0, 4, 1442), click(0, 5, 1442, user="6")],
+        [click(1, 0, 1), click(1, 1, 1), click(1, 2, 2)],
+        [click(1, 3, 1443, user="6")],
+    ]
+    nobody = spark.createDataFrame([], "userid string")
+    everything = parse_clicks_with_arrival(spark.createDataFrame(sum(parts, []), CLICK_MESSAGE))
+    want = rows_of(run_gate(everything, nobody, threshold=3).counters)
     d14 = dt.date(2019, 7, 14)
-    assert rows_of(want.counters) == rows_of(
-        spark.createDataFrame([(d14, "1", "5", 3)], "date date, adid string, userid string, click_count long")
-    )
+    assert want == {(d14, "1", "5", 3): 1, (d14, "1", "6", 2): 1}
+
+    for name, order in [("late", [0, 1, 2, 3]), ("mixed", [3, 1, 2, 0])]:
+        # A fold after every second micro-batch, and a restart (new table objects) in the middle.
+        for batch_id, i in enumerate(order):
+            if batch_id in (0, 2):
+                tables = sgate.GateTables(os.path.join(scratch, name), fold_every=2)
+            part = parse_clicks_with_arrival(spark.createDataFrame(parts[i], CLICK_MESSAGE))
+            sgate.gate_batch(part, batch_id, tables, 3, 5000)
+        assert rows_of(sgate.counter_totals(spark, tables)) == want, name
+        bans = {r.userid: r.banned_from for r in sgate.current_bans(spark, tables).collect()}
+        assert bans == {"5": dt.datetime(2019, 7, 14, 10, 0, 10)}, name
+
+
+def test_outside_ban_with_a_start_blocks_later_slots_only(spark, scratch):
+    msgs = parse_clicks_with_arrival(all_messages(spark))
+    tables = sgate.GateTables(os.path.join(scratch, "gate"))
+
+    def outside(s):
+        return s.createDataFrame([("8", dt.datetime(2019, 7, 14, 10, 0, 5))], "userid string, banned_from timestamp")
+
+    sgate.gate_batch(msgs, 0, tables, 100, 5000, extra_bans=outside)
+    got = {(r.adid, r.click_count) for r in sgate.counter_totals(spark, tables).where("userid = '8'").collect()}
+    assert got == {("2", 1)}
 
-    def run(name, hold_ms):
-        tables = sgate.GateTables(os.path.join(scratch, name))
-        sgate.init_gate_tables(spark, tables)
-        for batch_id, rows in enumerate([first, second]):
-            part = parse_clicks_with_arrival(spark.createDataFrame(rows, CLICK_MESSAGE))
-            sgate.gate_batch(part, batch_id, tables, 3, 5000, hold_ms=hold_ms)
-        sgate.flush_gate(spark, tables, 3, 5000)
-        return tables
 
-    held = run("held", 60_000)
-    assert rows_of(sgate.counter_totals(spark, held)) == rows_of(want.counters)
-    bans = {r.userid: r.banned_from for r in sgate.current_bans(spark, held).collect()}
-    assert bans == {"5": dt.datetime(2019, 7, 14, 10, 0, 10)}
-    # Gating each micro-batch at once decides on slots partition 1 had not finished.
-    eager = run("eager", 0)
-    assert {r.click_count for r in sgate.counter_totals(spark, eager).collect()} == {4}
+def test_folded_tables_stay_small_and_keep_their_rows(spark, scratch):
+    schema = state.StructType([state.StructField("k", state.LongType()), state.StructField("v", state.LongType())])
+    table = state.BatchTable(os.path.join(scratch, "t"), schema, lambda d: state.latest(d, ["k"], ["v"]), fold_every=3)
+    for b in range(14):
+        table.fold(spark, b - 1)
+        table.write(spark.createDataFrame([(b % 2, b), (100 + b, b)], schema).coalesce(1), b)
+        assert len([n for n in os.listdir(table.path) if n.startswith("batch_id=")]) <= 7
+    got = {r.k: r.v for r in state.latest(table.read(spark), ["k"], ["v"]).collect()}
+    assert got == {0: 12, 1: 13} | {100 + b: b for b in range(14)}
 
 
 def test_gate_recovers_from_a_failure_after_its_writes(spark, scratch):
@@ -309,7 +322,6 @@ def test_gate_recovers_from_a_failure_after_its_writes(spark, scratch):
     for b in (0, 1, 2):
         write_feed_file(spark, feed, b)
     tables = sgate.GateTables(os.path.join(scratch, "gate"))
-    sgate.init_gate_tables(spark, tables)
     checkpoint = f"{scratch}/cp"
 
     def crash_after_batch_1(df, batch_id):
@@ -331,7 +343,6 @@ def test_gate_recovers_from_a_failure_after_its_writes(spark, scratch):
                                threshold=3, trigger=ONCE)
     q.awaitTermination()
     assert q.exception() is None
-    sgate.flush_gate(spark, tables, 3, 5000)
     want = run_gate(parse_clicks_with_arrival(all_messages(spark)),
                     spark.createDataFrame([], "userid string"), threshold=3)
     assert rows_of(sgate.counter_totals(spark, tables)) == rows_of(want.counters)
@@ -382,7 +393,6 @@ def test_gate_counter_hash_merges_fields_that_collide(spark, scratch):
     store = os.path.join(scratch, "store")
     os.makedirs(store)
     tables = sgate.GateTables(os.path.join(scratch, "gate"))
-    sgate.init_gate_tables(spark, tables)
     t0 = dt.datetime(2019, 7, 14, 10)
     # Ad "1_2" by user "3", and ad "1" by user "2_3", render the same field.
     first = [("1563098401000 north a 3 1_2", 0, 0, t0)]
@@ -391,5 +401,5 @@ def test_gate_counter_hash_merges_fields_that_collide(spark, scratch):
     factory = functools.partial(FileStore, store)
     for batch_id, rows in enumerate([first, second]):
         part = parse_clicks_with_arrival(spark.createDataFrame(rows, CLICK_MESSAGE))
-        sgate.gate_batch(part, batch_id, tables, 100, 5000, client_factory=factory, hold_ms=0)
+        sgate.gate_batch(part, batch_id, tables, 100, 5000, client_factory=factory)
     assert replay_store(store)["date:ads:user:click"] == {"2019-07-14_1_2_3": 3}
