@@ -91,7 +91,7 @@ def _report(spark: SparkSession, ns: argparse.Namespace) -> None:
 
 
 def _stream(spark: SparkSession, ns: argparse.Namespace) -> None:
-    from shoplytics.sources.clicks import parse_clicks, parse_clicks_with_arrival, read_blacklist
+    from shoplytics.sources.clicks import parse_clicks_with_arrival, read_blacklist
     from shoplytics.streaming import gate as sgate
     from shoplytics.streaming import jobs
     from shoplytics.streaming.sources import read_click_topic, replay_click_table
@@ -99,23 +99,24 @@ def _stream(spark: SparkSession, ns: argparse.Namespace) -> None:
     messages = (
         read_click_topic(spark, ns.kafka, ns.topic) if ns.kafka else replay_click_table(spark, ns.data)
     )
+    clicks = parse_clicks_with_arrival(messages)
     root = ns.state.rstrip("/")
     cp = f"{root}/checkpoint"
     if ns.job == "click_blacklist":
-        q = jobs.start_click_blacklist(parse_clicks(messages), f"{root}/bans", cp, ns.threshold or 100,
+        q = jobs.start_click_blacklist(clicks, f"{root}/bans", cp, ns.threshold or 100,
                                        ns.watermark, partitions=ns.partitions)
     elif ns.job == "city_ad_counts":
-        q = jobs.start_city_ad_counts(parse_clicks(messages), f"{root}/counts", cp, ns.watermark,
+        q = jobs.start_city_ad_counts(clicks, f"{root}/counts", cp, ns.watermark,
                                       partitions=ns.partitions)
     elif ns.job == "top_ads":
-        q = jobs.start_top_ads(parse_clicks(messages), f"{root}/ranked", cp, 3, ns.watermark,
+        q = jobs.start_top_ads(clicks, f"{root}/ranked", cp, 3, ns.watermark,
                                counts_table=f"{root}/counts", partitions=ns.partitions)
     elif ns.job == "click_trend":
-        q = jobs.start_click_trend(parse_clicks(messages), f"{root}/windows", cp, 60, 10, 10,
+        q = jobs.start_click_trend(clicks, f"{root}/windows", cp, 60, 10, 10,
                                    ns.watermark, print_rows=ns.show or 10, partitions=ns.partitions)
     elif ns.job == "gate":
         extra = (lambda s: read_blacklist(s, ns.data)) if ns.data else None
-        q = sgate.start_click_gate(parse_clicks_with_arrival(messages), sgate.GateTables(f"{root}/tables"),
+        q = sgate.start_click_gate(clicks, sgate.GateTables(f"{root}/tables"),
                                    cp, ns.threshold or 100, extra_bans=extra,
                                    partitions=ns.partitions)
     else:

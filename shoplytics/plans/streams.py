@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shoplytics.plans.params import REPORT, ReportParams
-from shoplytics.sources.clicks import parse_clicks, parse_clicks_with_arrival, read_blacklist
+from shoplytics.sources.clicks import parse_clicks_with_arrival, read_blacklist
 from shoplytics.streaming import gate as sgate
 from shoplytics.streaming import jobs, state
 from shoplytics.streaming.sources import replay_click_table
@@ -49,7 +49,7 @@ def _ban_run(spark: SparkSession, data_dir: str, p: ReportParams, watermark: str
     root = state.work_dir(spark, "click_blacklist")
     bans = f"{root}/bans"
     spark.createDataFrame([], "userid string").write.parquet(f"{bans}/{state.BATCH}=-1")
-    clicks = parse_clicks(replay_click_table(spark, data_dir))
+    clicks = parse_clicks_with_arrival(replay_click_table(spark, data_dir))
     _finish(
         jobs.start_click_blacklist(
             clicks, bans, f"{root}/checkpoint", p.ban_threshold, watermark, trigger=_ONCE,
@@ -96,7 +96,7 @@ def _city_run(spark: SparkSession, data_dir: str, watermark: str | None) -> Data
     spark.createDataFrame(
         [], "date date, area string, city string, adid string, click_count long"
     ).write.parquet(f"{table}/{state.BATCH}=-1")
-    clicks = parse_clicks(replay_click_table(spark, data_dir))
+    clicks = parse_clicks_with_arrival(replay_click_table(spark, data_dir))
     _finish(
         jobs.start_city_ad_counts(
             clicks, table, f"{root}/checkpoint", watermark, trigger=_ONCE,
@@ -124,7 +124,7 @@ def _top_run(spark: SparkSession, data_dir: str, p: ReportParams, watermark: str
     spark.createDataFrame(
         [], "date date, area string, adid string, click_count long, rank long"
     ).write.parquet(f"{table}/{state.BATCH}=-1")
-    clicks = parse_clicks(replay_click_table(spark, data_dir))
+    clicks = parse_clicks_with_arrival(replay_click_table(spark, data_dir))
     _finish(
         jobs.start_top_ads(
             clicks,
@@ -159,7 +159,7 @@ def _trend_run(spark: SparkSession, data_dir: str, watermark: str | None) -> Dat
     spark.createDataFrame(
         [], "window_end timestamp, bucket_start timestamp, click_count long"
     ).write.parquet(f"{table}/{state.BATCH}=-1")
-    clicks = parse_clicks(replay_click_table(spark, data_dir))
+    clicks = parse_clicks_with_arrival(replay_click_table(spark, data_dir))
     _finish(
         jobs.start_click_trend(
             clicks, table, f"{root}/checkpoint", 60, 10, 10, watermark, trigger=_ONCE,

@@ -4,7 +4,8 @@ top ads and the click trend, each with an optional watermark.
 Without a watermark, state is kept for every key and late clicks always count
 under their own day or bucket.  With one, days and windows behind the
 watermark are closed: their state is dropped and later clicks for them may be
-ignored.  Every job writes absolute values into a table partitioned by
+ignored.  Watermarked jobs need clicks that keep their ``arrival_ts``.
+Every job writes absolute values into a table partitioned by
 micro-batch (see :mod:`shoplytics.streaming.state`) and, given a
 ``client_factory``, into the key-value serving store.  ``partitions`` sets
 the shuffle partitions of a job's state and micro-batch work; it is fixed
@@ -24,7 +25,7 @@ from pyspark.sql.types import DateType, LongType, StringType, StructField, Struc
 from shoplytics.functions import epoch_ms, floor_multiple, utc_day
 from shoplytics.operators import ads
 from shoplytics.sinks import keyvalue as kv
-from shoplytics.sources.clicks import click_rejects
+from shoplytics.sources.clicks import MIN_EPOCH_MS, click_rejects
 from shoplytics.streaming import state
 
 ClientFactory = Callable[[], Any]
@@ -58,6 +59,18 @@ def _start(
     return state.start_with_partitions(writer, df.sparkSession, partitions)
 
 
+def _with_watermark(clicks: DataFrame, delay: str) -> DataFrame:
+    """The stream with a watermark ``delay`` behind its newest click that has really happened.
+
+    Spark keeps the lowest watermark of a union's parts.  The second part adds no
+    rows: it shows Spark the earlier of each click's own and arrival time, so a click
+    dated in the future cannot close the days and windows that are still open.
+    """
+    happened = clicks.withColumn("ts", F.least("ts", "arrival_ts")).withWatermark("ts", delay)
+    no_rows = F.col("ts") < F.timestamp_millis(F.lit(MIN_EPOCH_MS))
+    return clicks.withWatermark("ts", delay).unionByName(happened.where(no_rows))
+
+
 def _day_key(clicks: DataFrame, watermark: str | None) -> tuple[DataFrame, F.Column]:
     """The stream and its UTC-day grouping column.
 
@@ -66,7 +79,7 @@ def _day_key(clicks: DataFrame, watermark: str | None) -> tuple[DataFrame, F.Col
     """
     if watermark is None:
         return clicks, utc_day(F.col("ts")).alias("date")
-    return clicks.withWatermark("ts", watermark), F.window("ts", "1 day").alias("day")
+    return _with_watermark(clicks, watermark), F.window("ts", "1 day").alias("day")
 
 
 def _with_date(df: DataFrame) -> DataFrame:
@@ -258,9 +271,8 @@ def start_click_trend(
     """Clicks per bucket in each sliding window of event time.
 
     Buckets are counted in the state store and each micro-batch expands the
-    buckets it changed into the windows containing them.  With a watermark
-    the job runs in append mode: a bucket is emitted once the watermark has
-    passed it, and its state is then dropped.  ``print_rows`` shows that
+    buckets it changed into the windows containing them.  With a watermark,
+    a bucket's state is dropped once the watermark has passed it.  ``print_rows`` shows that
     many rows of each batch's windows, oldest first.
     """
     b = bucket_seconds * 1000
@@ -269,12 +281,11 @@ def start_click_trend(
         counts = keyed.groupBy("bucket_ms").agg(F.count(F.lit(1)).alias("click_count"))
     else:
         counts = (
-            keyed.withWatermark("ts", watermark)
+            _with_watermark(keyed, watermark)
             .groupBy(F.window("ts", f"{bucket_seconds} seconds"), "bucket_ms")
             .agg(F.count(F.lit(1)).alias("click_count"))
             .drop("window")
         )
-    mode = "update"
 
     def process(df: DataFrame, batch_id: int) -> None:
         windows = ads.bucket_windows(
@@ -285,4 +296,4 @@ def start_click_trend(
             windows.orderBy("window_end", "bucket_start").show(print_rows, truncate=False)
         windows.unpersist()
 
-    return _start(counts, process, checkpoint, mode, trigger, partitions)
+    return _start(counts, process, checkpoint, "update", trigger, partitions)

@@ -103,7 +103,7 @@ def test_watermarked_jobs_run(spark, scratch):
     feed = os.path.join(scratch, "feed")
     for b in (0, 1, 2):
         write_feed_file(spark, feed, b)
-    clicks = parse_clicks(replay(spark, feed))
+    clicks = parse_clicks_with_arrival(replay(spark, feed))
     bans, counts, ranked, trend = (os.path.join(scratch, n) for n in ("bans", "counts", "ranked", "trend"))
     qs = [
         jobs.start_click_blacklist(clicks, bans, f"{scratch}/c1", 3, watermark="1 hour", trigger=ONCE),
@@ -124,6 +124,8 @@ def test_watermarked_jobs_run(spark, scratch):
     last = ranked_rows.groupBy("date", "area").agg({"batch_id": "max"}).withColumnRenamed("max(batch_id)", "batch_id")
     final = ranked_rows.join(last, ["date", "area", "batch_id"]).select("date", "area", "adid", "click_count", "rank")
     assert rows_of(final) == rows_of(ads.top_ads(batch, 3))
+    got_trend = state.latest(spark.read.parquet(trend), ["window_end", "bucket_start"], ["click_count"])
+    assert rows_of(got_trend) == rows_of(ads.click_trend(batch))
 
 
 def test_reject_quarantine_keeps_every_bad_message(spark, scratch):
@@ -143,7 +145,7 @@ def test_reject_quarantine_keeps_every_bad_message(spark, scratch):
 
 def test_watermark_closes_old_days(spark, scratch):
     feed = os.path.join(scratch, "feed")
-    t = dt.datetime(2019, 7, 14, 10)
+    t = dt.datetime(2019, 7, 17)
     files = [
         ["1563098401000 north a 1 1", "1563098402000 north a 1 1"],  # 2019-07-14
         ["1563271200000 north a 2 1"],  # 2019-07-16 10:00, moves the watermark past the 14th
@@ -161,7 +163,7 @@ def test_watermark_closes_old_days(spark, scratch):
 
     def final(watermark, name):
         table = os.path.join(scratch, name)
-        q = jobs.start_city_ad_counts(parse_clicks(replay(spark, feed)), table, f"{scratch}/cp-{name}",
+        q = jobs.start_city_ad_counts(parse_clicks_with_arrival(replay(spark, feed)), table, f"{scratch}/cp-{name}",
                                       watermark=watermark, trigger=ONCE)
         q.awaitTermination()
         got = state.latest(spark.read.parquet(table), ["date", "area", "city", "adid"], ["click_count"])
@@ -175,6 +177,32 @@ def test_watermark_closes_old_days(spark, scratch):
     assert op["numRowsTotal"] == 1 and op["numRowsDroppedByWatermark"] == 1
 
 
+def test_a_click_dated_in_the_future_closes_nothing(spark, scratch):
+    feed = os.path.join(scratch, "feed")
+    t = dt.datetime(2019, 7, 14, 10, 0, 30)
+    # One click from a broken clock, dated in the year 9999, then normal ones.
+    times = [253402300799000, 1563098401000, 1563098402000, 1563098403000]
+    for i, ms in enumerate(times):
+        rows = [(f"{ms} north a 1 1", 0, i, t)]
+        before = set(os.listdir(feed)) if i else set()
+        spark.createDataFrame(rows, CLICK_MESSAGE).coalesce(1).write.mode("append").parquet(feed)
+        for name in set(os.listdir(feed)) - before:
+            os.utime(os.path.join(feed, name), (1_000_000 + 100 * i, 1_000_000 + 100 * i))
+    clicks = parse_clicks_with_arrival(replay(spark, feed))
+    counts, trend = os.path.join(scratch, "counts"), os.path.join(scratch, "trend")
+    for q in (
+        jobs.start_city_ad_counts(clicks, counts, f"{scratch}/c1", watermark="1 minute", trigger=ONCE),
+        jobs.start_click_trend(clicks, trend, f"{scratch}/c2", watermark="1 minute", trigger=ONCE),
+    ):
+        q.awaitTermination()
+        assert q.exception() is None
+    got = state.latest(spark.read.parquet(counts), ["date", "area", "city", "adid"], ["click_count"])
+    assert {r.date.year: r.click_count for r in got.collect()} == {9999: 1, 2019: 3}
+    got = state.latest(spark.read.parquet(trend), ["window_end", "bucket_start"], ["click_count"])
+    batch = parse_clicks(spark.read.schema(CLICK_MESSAGE).parquet(feed)).where("year(ts) = 2019")
+    assert rows_of(got.where("year(window_end) = 2019")) == rows_of(ads.click_trend(batch))
+
+
 def test_rocksdb_state_store_keeps_the_same_counts(spark, scratch):
     feed = os.path.join(scratch, "feed")
     for b in (0, 1, 2):
