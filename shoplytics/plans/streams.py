@@ -17,6 +17,7 @@ from shoplytics.streaming import gate as sgate
 from shoplytics.streaming import jobs, state
 from shoplytics.streaming.sources import replay_click_table
 
+REJECTED_CLICK = "kafka_partition int, kafka_offset long, value string, reason string"
 _ONCE = {"availableNow": True}
 
 
@@ -71,13 +72,18 @@ def click_blacklist_watermarked(
     return _ban_run(spark, data_dir, p, BAN_WATERMARK)
 
 
-def gate_click_counters(spark: SparkSession, data_dir: str, p: ReportParams = REPORT) -> DataFrame:
-    """Final counters of the streaming click gate seeded with the stored ban set."""
+def gate_counters(
+    spark: SparkSession,
+    messages: DataFrame,
+    data_dir: str,
+    p: ReportParams = REPORT,
+    fold_every: int = 100,
+) -> DataFrame:
+    """Final counters of the click gate over a finite stream of topic messages."""
     root = state.work_dir(spark, "click_gate")
-    tables = sgate.GateTables(f"{root}/tables")
-    clicks = parse_clicks_with_arrival(replay_click_table(spark, data_dir))
+    tables = sgate.GateTables(f"{root}/tables", fold_every)
     query = sgate.start_click_gate(
-        clicks,
+        parse_clicks_with_arrival(messages),
         tables,
         f"{root}/checkpoint",
         p.ban_threshold,
@@ -90,6 +96,19 @@ def gate_click_counters(spark: SparkSession, data_dir: str, p: ReportParams = RE
     return sgate.counter_totals(spark, tables)
 
 
+def gate_click_counters(spark: SparkSession, data_dir: str, p: ReportParams = REPORT) -> DataFrame:
+    """Final counters of the streaming click gate seeded with the stored ban set."""
+    return gate_counters(spark, replay_click_table(spark, data_dir), data_dir, p)
+
+
+def click_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quarantine table of unparseable messages after the whole topic streamed."""
+    root = state.work_dir(spark, "click_rejects")
+    messages = replay_click_table(spark, data_dir)
+    _finish(jobs.start_reject_quarantine(messages, f"{root}/rejects", f"{root}/checkpoint", _ONCE))
+    return spark.read.schema(REJECTED_CLICK).parquet(f"{root}/rejects")
+
+
 def _city_run(spark: SparkSession, data_dir: str, watermark: str | None) -> DataFrame:
     root = state.work_dir(spark, "city_ad_counts")
     table = f"{root}/counts"
