@@ -29,10 +29,14 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The first document of each group of near copies."""
+    """The first document of each group of near copies.
+
+    Rows without a doc_id cannot be told apart by it, so all of them are kept.
+    """
     groups = simhash.near_duplicates(docs, shingle_words=3, max_distance=2)
     first = groups.where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").select(docs.columns)
+    kept = docs.join(first, "doc_id", "left_semi").select(docs.columns)
+    return kept.union(docs.where("doc_id is null"))
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -28,3 +28,9 @@ def test_every_stage_takes_effect(spark, scratch):
     clean = kept("decontamination")
     assert question not in clean[52] and own(52) in clean[52] and clean[3] == own(3)
     assert {p.doc_id for r in docs.collect() for p in r.pieces} == set(clean)
+
+
+def test_rows_without_a_doc_id_outlive_near_copies(spark):
+    docs = spark.createDataFrame([(1, "a b c d"), (2, "a b c d"), (None, "e f g h"), (None, "i j k l")], "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert sorted(r.text for r in kept) == ["a b c d", "e f g h", "i j k l"]
