@@ -2,11 +2,13 @@
 
 Two zstandard dictionaries are trained on labelled texts.  Both hold the
 frequent words of all texts; one also holds the word beginnings that mark toxic
-texts, the other those that mark ordinary ones.  A text is cut into windows of
-a few words, and each window is compressed with both.  The numbers of windows
-that come out shorter with the toxic dictionary, by several margins, are
-calibrated into a probability by logistic regression on labelled texts that
-the dictionaries have not seen.
+texts, the other those that mark ordinary ones.  Word beginnings weigh by how
+often they occur, so one that ordinary texts use now and then still marks the
+toxic texts that are full of it.  A text is cut into windows of a few words, and
+each window is compressed with both.  The numbers of windows that come out
+shorter with the toxic dictionary, by several margins, and their shares of the
+text are calibrated into a probability by logistic regression on labelled texts
+that the dictionaries have not seen.
 """
 
 from __future__ import annotations
@@ -27,14 +29,14 @@ WINDOW_WORDS = 8
 #: Bytes that a window must save to count, for each feature.
 MARGINS = (1, 2, 3)
 SETTINGS = zstandard.ZstdCompressionParameters(
-    strategy=zstandard.STRATEGY_GREEDY, min_match=4, window_log=17, hash_log=14, chain_log=14, search_log=4, target_length=16,
+    strategy=zstandard.STRATEGY_GREEDY, min_match=5, window_log=17, hash_log=14, chain_log=14, search_log=4, target_length=16,
     write_content_size=False, write_checksum=False, write_dict_id=False,
 )
 
 
 @dataclass(frozen=True)
 class Model:
-    """Dictionary contents, and the weights of the constant, the margins and the length."""
+    """Dictionary contents, and the weights of the constant, the margins' counts and shares, and the length."""
 
     toxic: bytes
     ordinary: bytes
@@ -53,21 +55,27 @@ def _words(text: str | None) -> list[bytes]:
     return (text or "").encode().lower().split()
 
 
-def _fragments(text: str) -> set[bytes]:
-    """Whole words and word beginnings, with the spaces around them."""
-    return {f for w in set(_words(text)) for f in (*(b" " + w[:n] for n in range(4, min(len(w), 7) + 1)), b" " + w + b" ")}
+def _fragments(text: str) -> Counter[bytes]:
+    """How often whole words and word beginnings occur, with the spaces around them."""
+    return Counter(f for w in _words(text) for f in (*(b" " + w[:n] for n in range(4, min(len(w), 7) + 1)), b" " + w + b" "))
 
 
-def _markers(own: list[set[bytes]], others: list[set[bytes]], share: float = 0.05, odds: int = 20, cover: int = 8) -> list[bytes]:
-    """Fragments of one kind of text that hardly occur in the other.
+def _markers(
+    own: list[Counter[bytes]], others: list[Counter[bytes]], share: float = 0.05, odds: int = 20, text_odds: int = 4, cover: int = 8
+) -> list[bytes]:
+    """Fragments that occur ``odds`` times as often in one kind of text as in the other.
 
+    They must also be in ``text_odds`` times as large a share of the texts, so
+    that a single text full of one word does not make it a marker.
     Greedy cover: always take the fragment found in most texts, until each text
     holds ``cover`` of them or the next one is in under ``share`` of the texts.
     """
     mine, theirs = Counter(f for s in own for f in s), Counter(f for s in others for f in s)
     least = share * len(own)
-    good = {f for f, n in mine.items() if n >= least and n * len(others) > odds * (theirs[f] + 1) * len(own)}
-    texts, found = [[cover, s & good] for s in own], []
+    good = {f for f, n in mine.items() if n >= least and n * len(others) > text_odds * (theirs[f] + 1) * len(own)}
+    often, elsewhere = (Counter({f: sum(s[f] for s in texts) for f in good}) for texts in (own, others))
+    good = {f for f in good if often[f] * len(others) > odds * (elsewhere[f] + 1) * len(own)}
+    texts, found = [[cover, good & s.keys()] for s in own], []
     while True:
         counts = Counter(f for left, s in texts if left for f in s)
         best = max(counts.items(), key=lambda x: (x[1], len(x[0]), x[0]), default=(b"", 0))
@@ -87,7 +95,7 @@ def _features(text: str | None, toxic: zstandard.ZstdCompressor, ordinary: zstan
         window = b" " + b" ".join(words[at : at + WINDOW_WORDS]) + b" "
         saved[len(ordinary.compress(window)) - len(toxic.compress(window))] += 1
     counts = [sum(n for by, n in saved.items() if by >= margin) for margin in MARGINS]
-    return [1.0, *np.log1p(counts), np.log1p(len(words))]
+    return [1.0, *np.log1p(counts), *(10 * n / max(len(words), 20) for n in counts), np.log1p(len(words))]
 
 
 def _regression(x: np.ndarray, y: np.ndarray, ridge: float = 0.05) -> np.ndarray:
@@ -106,7 +114,7 @@ def fit(toxic: list[str], ordinary: list[str]) -> Model:
     """
     if min(len(toxic), len(ordinary)) < 3:
         odds = (len(toxic) + 0.5) / (len(ordinary) + 1.0)
-        return Model(b"-" * 8, b"-" * 8, (float(np.log(odds)), *(0.0 for _ in MARGINS), 0.0))
+        return Model(b"-" * 8, b"-" * 8, (float(np.log(odds)), *(0.0 for _ in 2 * MARGINS), 0.0))
     seen = [[t for i, t in enumerate(texts) if i % 3] for texts in (toxic, ordinary)]
     bad, good = ([_fragments(t) for t in texts] for texts in seen)
     marks = [_markers(bad, good), _markers(good, bad)]

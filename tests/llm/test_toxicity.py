@@ -26,6 +26,15 @@ def test_held_out_accuracy(spark):
     assert all(0 <= s <= 1 for s in found.values())
 
 
+def test_a_beginning_that_ordinary_texts_also_use_can_mark_toxic_ones():
+    """Made-up texts: toxic ones repeat a beginning that one ordinary text in eight holds once."""
+    toxic = [toxicity._fragments(f"own{i} " + "grolmichung " * 8) for i in range(40)]
+    ordinary = [toxicity._fragments(f"other{i}" + " grolmichung" * (i % 8 == 0)) for i in range(400)]
+    assert any(m.startswith(b" grol") for m in toxicity._markers(toxic, ordinary))
+    one_long = [toxicity._fragments("rareword " * 900)] + [toxicity._fragments("own") for i in range(39)]
+    assert not any(m.startswith(b" rare") for m in toxicity._markers(one_long, ordinary))
+
+
 def test_without_labels_every_text_scores_alike(spark):
     docs = spark.createDataFrame([(1, "a b"), (2, "c")], "doc_id long, text string")
     labels = spark.createDataFrame([], "doc_id long, toxic int")
