@@ -1,7 +1,8 @@
 """Repeated runs of lines, found by winnowing.
 
 A window is a stretch of consecutive lines that just reaches ``min_words``
-words.  Its fingerprint is the smallest line hash in it, so every repeated run
+words, counted forward from its first line or back from its last, so every line
+of a long enough run is in a window that lies inside the run.  A window's fingerprint is the smallest line hash in it, so every repeated run
 of that many words shares a fingerprint with its earlier copy.  Fingerprints
 that stand in one window only are dropped; the others are joined by the
 content of their whole window, and every window that also starts earlier is
@@ -48,18 +49,23 @@ def windows(docs: DataFrame, min_words: int = 20) -> DataFrame:
             total, owner = np.concatenate(([0], np.cumsum(size))), doc[new]
             stop = np.searchsorted(total, total[:-1] + min_words)
             full = np.flatnonzero(stop <= np.searchsorted(owner, owner, side="right"))
-            least, body = content[full].copy(), mix(content[full])
-            for step in range(1, int((stop[full] - full).max(initial=0))):
-                more = np.flatnonzero(full + step < stop[full])
-                here = content[full[more] + step]
+            back = np.searchsorted(total, total[1:] - min_words, side="right") - 1
+            # Most windows are the shortest in both directions, and are listed once.
+            tail = np.flatnonzero(back >= np.searchsorted(owner, owner))
+            tail = tail[stop[back[tail]] <= tail]
+            begin, end = np.concatenate((full, back[tail])), np.concatenate((stop[full], tail + 1))
+            least, body = content[begin].copy(), mix(content[begin])
+            for step in range(1, int((end - begin).max(initial=0))):
+                more = np.flatnonzero(begin + step < end)
+                here = content[begin[more] + step]
                 least[more] = np.minimum(least[more], here)
                 body[more] = mix(body[more] * _STEP + here)
             number = line[new] - before[offsets[owner]]
             yield pa.RecordBatch.from_arrays(
                 [
-                    batch["doc_id"].take(pa.array(owner[full])),
-                    pa.array(number[full].astype(np.int32)),
-                    pa.array(number[stop[full] - 1].astype(np.int32)),
+                    batch["doc_id"].take(pa.array(owner[begin])),
+                    pa.array(number[begin].astype(np.int32)),
+                    pa.array(number[end - 1].astype(np.int32)),
                     pa.array(least.view(np.int64)),
                     pa.array(body.view(np.int64)),
                 ],

@@ -1,28 +1,35 @@
-"""Repeated runs of lines against a comparison of every window."""
+"""Repeated runs of lines against a comparison of all lines."""
 
 import random
 
+import numpy as np
+
 from shoplytics.llm.lines import drop_repeated_lines
 
 
 def brute_force(docs, min_words):
-    seen, out = {}, {}
-    for doc, text in sorted(docs):
-        lines = text.split("\n") if text is not None else []
-        full = [i for i, x in enumerate(lines) if x.split()]
-        gone = set()
-        for a in range(len(full)):
-            size, b = 0, a
-            while b < len(full) and size < min_words:
-                size += len(lines[full[b]].split())
-                b += 1
-            if size >= min_words:
-                key = tuple(tuple(lines[i].split()) for i in full[a:b])
-                if key in seen:
-                    gone |= set(range(full[a], full[b - 1] + 1))
-                seen.setdefault(key, doc)
-        out[doc] = ("\n".join(x for i, x in enumerate(lines) if i not in gone) if gone else text, len(lines), len(gone))
-    return out
+    """Compares all lines at every distance, and removes each longest match whole."""
+    texts = {doc: text.split("\n") if text is not None else [] for doc, text in sorted(docs)}
+    places, codes, sizes, known = [], [], [], {}
+    for doc, lines in texts.items():
+        for i, words in enumerate(x.split() for x in lines):
+            if words:
+                places.append((doc, i))
+                codes.append(known.setdefault(tuple(words), len(known)))
+                sizes.append(len(words))
+        places.append(None)
+        codes.append(-len(places))
+        sizes.append(0)
+    codes, total, gone = np.array(codes), np.concatenate(([0], np.cumsum(sizes))), {doc: set() for doc in texts}
+    for distance in range(1, len(codes)):
+        edges = np.flatnonzero(np.diff(np.concatenate(([0], codes[distance:] == codes[:-distance], [0])))) + distance
+        for first, stop in edges.reshape(-1, 2):
+            if total[stop] - total[first] >= min_words:
+                gone[places[first][0]].update(range(places[first][1], places[stop - 1][1] + 1))
+    return {
+        doc: ("\n".join(x for i, x in enumerate(lines) if i not in gone[doc]) if gone[doc] else dict(docs)[doc], len(lines), len(gone[doc]))
+        for doc, lines in texts.items()
+    }
 
 
 def test_matches_brute_force(spark):
@@ -35,6 +42,12 @@ def test_matches_brute_force(spark):
     assert found == brute_force(docs, 7)
 
 
+def test_a_short_line_at_the_end_of_a_run_goes_too(spark):
+    run = "one two three four five six seven eight nine ten\nshort end"
+    docs = spark.createDataFrame([(1, f"{run}\nown"), (2, f"other\n{run}\nelse")], "doc_id long, text string")
+    assert {r.row.doc_id: r.row.text for r in drop_repeated_lines(docs, 10).collect()} == {1: f"{run}\nown", 2: "other\nelse"}
+
+
 def test_a_passage_in_every_document_stays_once(spark):
     passage = "one two three four five\nsix seven eight nine ten"
     docs = spark.createDataFrame([(i, f"own {i}\n{passage}\nend {i}") for i in range(300)], "doc_id long, text string")
