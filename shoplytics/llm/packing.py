@@ -81,12 +81,13 @@ def _sizes(docs: DataFrame) -> DataFrame:
     return kept.mapInArrow(run, "doc_id long, source string, cluster long, n_words long")
 
 
-def pack(docs: DataFrame, capacity: int = 4096, per_source: int = 4, cluster: str | None = None) -> DataFrame:
+def pack(docs: DataFrame, capacity: int = 4096, per_source: int = 4, cluster: str | None = None, clusters: DataFrame | None = None) -> DataFrame:
     """Sequences of at most ``capacity`` words, end marks included.
 
     ``docs`` needs doc_id, source and text.  ``cluster`` names a column of type
-    long with each document's near-duplicate group; without it, documents with
-    the same words form a cluster.  Returns one row per sequence: (pack_group,
+    long with each document's near-duplicate group.  It is a column of ``docs``, or
+    of ``clusters``, a table with doc_id that spares joining the texts.  Without a
+    group, or without a doc_id, documents with the same words form a cluster.  Returns one row per sequence: (pack_group,
     pack, n_tokens, pieces), where each piece is (doc_id, start, n_words) with
     the number of its first word.  Every word of every document is in exactly
     one piece; a document without words is a piece of no words, so that no row is
@@ -94,8 +95,9 @@ def pack(docs: DataFrame, capacity: int = 4096, per_source: int = 4, cluster: st
     """
     sized = _sizes(docs)
     if cluster:
-        given = docs.select(F.col("doc_id").alias("of"), F.col(cluster).cast("long").alias("given"))
-        sized = sized.join(given, F.col("doc_id") == F.col("of")).select("doc_id", "source", F.coalesce("given", "cluster").alias("cluster"), "n_words")
+        named = (docs if clusters is None else clusters).where("doc_id is not null")
+        given = named.groupBy(F.col("doc_id").cast("long").alias("of")).agg(F.min(F.col(cluster).cast("long")).alias("given"))
+        sized = sized.join(given, F.col("doc_id") == F.col("of"), "left").select("doc_id", "source", F.coalesce("given", "cluster").alias("cluster"), "n_words")
     sized = sized.checkpoint()
     groups = sized.count() // GROUP + 1
 

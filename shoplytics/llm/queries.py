@@ -66,8 +66,10 @@ def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents packed into training sequences of up to 4,096 words."""
-    return packing.pack(_table(spark, folder, "documents"), capacity=4096)
+    """All documents packed into training sequences of up to 4,096 words, near copies apart."""
+    docs = _table(spark, folder, "documents")
+    groups = simhash.near_duplicates(docs, shingle_words=3, max_distance=2)
+    return packing.pack(docs, capacity=4096, cluster="component_id", clusters=groups)
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 
+from shoplytics.llm import queries, simhash
 from shoplytics.llm.packing import best_fit, pack
 
 
@@ -42,5 +43,17 @@ def test_given_clusters(spark):
     assert len(packs) == 2 and {1, 2} not in packs
 
 
+def test_near_copies_never_share_a_sequence(spark, scratch):
+    words = [f"w{i}" for i in range(900)]
+    texts = [" ".join(words), " ".join([*words[:-1], "changed"]), "quite another text", None]
+    docs = spark.createDataFrame([(i if t else None, t, f"s{i}") for i, t in enumerate(texts)], "doc_id long, text string, source string")
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    groups = {r.doc_id: r.component_id for r in simhash.near_duplicates(docs).collect()}
+    assert groups[0] == groups[1] != groups[2]
+    packs = [[p.doc_id for p in r.pieces] for r in queries.packed_sequences(spark, scratch).collect()]
+    assert not any({0, 1} <= set(p) for p in packs)
+    assert sorted((d for p in packs for d in p), key=str) == [0, 1, 2, None]
+
+
 def test_empty_table(spark):
     assert pack(spark.createDataFrame([], "doc_id long, text string, source string")).collect() == []
