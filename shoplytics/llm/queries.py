@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import os
 import uuid
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplytics.llm import decontaminate, language_model, lines, packing, pii, quality, secrets, simhash, substrings, toxicity
+from shoplytics.llm import alignment, decontaminate, language_model, lines, neighbours, packing, pii, quality, secrets, simhash, substrings, toxicity, whitening
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -101,3 +103,44 @@ def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
     ledger = f"{spark.conf.get('spark.checkpoint.dir')}/secrets-{uuid.uuid4().hex}"
     found = secrets.scan(_table(spark, folder, "documents"), ledger)
     return found.select("doc_id", *_span_columns("findings", [r[0] for r in secrets.RULES]))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding's 32 strongest whitened components, one row per component."""
+    vectors = _table(spark, folder, "embeddings")
+    model = whitening.fit(vectors, components=32, steps=64, offset=1_000_000)
+    if model is None:
+        return spark.createDataFrame([], WHITENED)
+    shares = F.lit((model.variances / model.total).tolist() if model.total else []).cast("array<double>")
+    error = whitening.identity_error(vectors, model)
+    return whitening.whiten(vectors, model).select(
+        "vec_id", F.posexplode("whitened").alias("at", "whitened"), "deviation"
+    ).select(
+        "vec_id",
+        (F.col("at") + 1).alias("component"),
+        F.lit(model.count).cast("long").alias("n"),
+        F.col("deviation").cast("long").alias("deviation"),
+        "whitened",
+        F.get(shares, F.col("at")).alias("explained"),
+        F.lit(error).cast("double").alias("identity_error"),
+    )
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest of all embeddings to every twentieth one."""
+    vectors = _table(spark, folder, "embeddings")
+    return neighbours.search(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def token_alignment(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """How a byte-level and a piece tokenizer cut each document, and how common its pairs of ids are.
+
+    ``tokenizers`` is the folder of their files, by default the one that TOKENIZER_DIR names.
+    """
+    files = Path(tokenizers or os.environ["TOKENIZER_DIR"])
+    byte_bpe, piece_bpe = (files / "byte_bpe_50k.json").read_bytes(), (files / "piece_bpe_32k.model").read_bytes()
+    found, _ = alignment.align(_table(spark, folder, "documents"), byte_bpe, piece_bpe)
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+WHITENED = "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double"
