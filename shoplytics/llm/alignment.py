@@ -33,7 +33,7 @@ from shoplytics.llm.text import pieces
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Postings number a block's documents in 16 bits.
 BLOCK_DOCS = 1 << 16
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 4 << 20
 
 _DOC = "doc_id long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string"
 _ROW = f"block long, a int, b int, plane int, dense boolean, n int, docs binary, at int, {_DOC}"
@@ -83,9 +83,9 @@ def sentence_pieces(file: bytes) -> Tokenizer:
 class Tokens:
     """All tokens of a block's documents by one tokenizer, one after the other."""
 
-    def __init__(self, ids: list[list[int]], table: list[bytes]):
+    def __init__(self, ids: list[np.ndarray], table: list[bytes]):
         self.counts = np.array([len(i) for i in ids], np.int64)
-        self.ids = np.fromiter((i for doc in ids for i in doc), np.int64, self.counts.sum())
+        self.ids = np.concatenate(ids).astype(np.int64)
         self.ends = np.cumsum(np.array([len(p) for p in table])[self.ids])
         self.doc = np.repeat(np.arange(len(ids)), self.counts)
 
@@ -99,17 +99,21 @@ class Tokens:
         self.starts = np.cumsum(self.sizes) - self.sizes
 
 
-def _written(a: Tokens, b: Tokens) -> list[str]:
+@lru_cache(maxsize=1)
+def _written_ids(first: int, second: int) -> list[bytes]:
+    """Every id with the character after it: one that goes on with its group's tokens, or one that ends them."""
+    return [b"%d%c" % (i, end) for n, ends in ((first, b",|"), (second, b",;")) for i in range(n) for end in ends]
+
+
+def _written(a: Tokens, b: Tokens, ids_a: int, ids_b: int) -> list[str]:
     """Digest of each document's groups, written as ``a1,a2|b1;a3|b2,b3``."""
-    before = np.cumsum(b.sizes) - b.sizes
+    table, before = _written_ids(ids_a, ids_b), np.cumsum(b.sizes) - b.sizes
     words = np.empty(len(a.ids) + len(b.ids), np.int64)
-    words[np.arange(len(a.ids)) + before[a.groups]] = 4 * a.ids + a.last
-    words[np.arange(len(b.ids)) + np.cumsum(a.sizes)[b.groups]] = 4 * b.ids + 2 + b.last
-    used, where = np.unique(words, return_inverse=True)
-    table = [b"%d%c" % (w >> 2, b",|,;"[w & 3]) for w in used.tolist()]
+    words[np.arange(len(a.ids)) + before[a.groups]] = 2 * a.ids + a.last
+    words[np.arange(len(b.ids)) + np.cumsum(a.sizes)[b.groups]] = 2 * (ids_a + b.ids) + b.last
     out, ends = [], np.cumsum(a.counts + b.counts)
     for start, end in zip(ends - a.counts - b.counts, ends):
-        text = b"".join(map(table.__getitem__, where[start:end].tolist()))[:-1]
+        text = b"".join(map(table.__getitem__, words[start:end].tolist()))[:-1]
         out.append(hashlib.sha256(text).hexdigest() if text else "")
     return out
 
@@ -159,13 +163,14 @@ def _postings(keys: np.ndarray, counts: np.ndarray, docs: int, ids_b: int) -> It
             }
 
 
-def _cut(text: str | None, first: Tokenizer, second: Tokenizer) -> tuple[list[int], list[int]]:
+def _cut(text: str | None, first: Tokenizer, second: Tokenizer) -> tuple[np.ndarray, np.ndarray]:
     """The text's ids by both tokenizers; none if one of them does not keep every byte."""
+    none = np.zeros(0, np.int32)
     if not text:
-        return [], []
+        return none, none
     whole, ids = f" {text}".encode(), [t.encode(text) for t in (first, second)]
     kept = all(b"".join(map(t.pieces.__getitem__, i)) == whole for t, i in zip((first, second), ids))
-    return (ids[0], ids[1]) if kept else ([], [])
+    return (np.array(ids[0], np.int32), np.array(ids[1], np.int32)) if kept else (none, none)
 
 
 def _index(docs: DataFrame, byte_bpe: bytes, piece_bpe: bytes) -> DataFrame:
@@ -193,7 +198,7 @@ def _index(docs: DataFrame, byte_bpe: bytes, piece_bpe: bytes) -> DataFrame:
                 "n_b": pa.array(b.counts),
                 "n_groups": pa.array(np.bincount(a.doc[a.last], minlength=docs)),
                 "n_links": pa.array(links),
-                "groups_sha256": pa.array(_written(a, b)),
+                "groups_sha256": pa.array(_written(a, b, len(first.pieces), ids_b)),
             }
             for columns in (found, *_postings(keys, counts, docs, ids_b)):
                 rows = len(next(iter(columns.values())))
