@@ -8,6 +8,8 @@ list, repeats included.  Category ids are compared as text.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,16 +39,18 @@ def action_kind_counts(actions: DataFrame) -> DataFrame:
     )
 
 
-def category_events(actions: DataFrame, count_payments: bool = True) -> DataFrame:
-    """One ``(category_id, kind)`` row per category an action names."""
+def category_events(
+    actions: DataFrame, count_payments: bool = True, keep: Sequence[str] = ()
+) -> DataFrame:
+    """One ``(category_id, kind)`` row per category an action names, with the columns to ``keep``."""
     kind = action_kind(count_payments)
     ids = (
         F.when(kind == "click", F.array(F.col("click_category_id").cast("string")))
         .when(kind == "order", F.col("order_category_ids"))
         .when(kind == "pay", F.col("pay_category_ids"))
     )
-    return actions.select(kind.alias("kind"), F.explode(ids).alias("category_id")).select(
-        "category_id", "kind"
+    return actions.select(*keep, kind.alias("kind"), F.explode(ids).alias("category_id")).select(
+        "category_id", "kind", *keep
     )
 
 

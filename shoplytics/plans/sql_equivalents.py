@@ -370,3 +370,117 @@ SELECT 'date:ads:user:click' AS key,
        CAST(sum(click_count) AS BIGINT) AS value
 FROM gate_counters GROUP BY ALL
 """
+
+_ORDERS = f"""
+kinded AS (SELECT *, {_KIND} AS kind FROM actions),
+orders AS (
+  SELECT row_number() OVER () AS id, user_id, list_distinct(list_filter(
+           [regexp_replace(x, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g') for x in order_product_ids], lambda x: x <> '')) AS products
+  FROM kinded WHERE kind = 'order'
+),
+items AS (SELECT id, user_id, unnest(products) AS product_id FROM orders),
+companions AS (
+  SELECT * FROM (
+    SELECT a.product_id, b.product_id AS other_product_id, count(*) AS order_count,
+           row_number() OVER (PARTITION BY a.product_id ORDER BY count(*) DESC, b.product_id) AS rank
+    FROM items a JOIN items b ON a.id = b.id AND a.product_id <> b.product_id GROUP BY a.product_id, b.product_id
+  ) WHERE rank <= 10
+)
+"""
+
+ALSO_ORDERED = f"""
+WITH {_TYPED}, {_ORDERS}
+SELECT product_id, rank, other_product_id, order_count FROM companions
+"""
+
+PRODUCT_SUGGESTIONS = f"""
+WITH {_TYPED}, {_ORDERS},
+owned AS (SELECT DISTINCT user_id, product_id FROM items),
+scores AS (
+  SELECT user_id, other_product_id AS product_id, CAST(sum(11 - rank) AS BIGINT) AS score
+  FROM owned JOIN companions USING (product_id) GROUP BY ALL
+)
+SELECT user_id, row_number() OVER (PARTITION BY user_id ORDER BY score DESC, product_id) AS rank, product_id, score
+FROM scores ANTI JOIN owned USING (user_id, product_id) QUALIFY rank <= 10
+"""
+
+SESSION_SUMMARY = f"""
+WITH {_TYPED}, kinded AS (SELECT *, {_KIND} AS kind FROM actions)
+SELECT session_id, min(user_id) AS user_id, min(action_time) AS started_at, max(action_time) AS ended_at,
+       first(page_id ORDER BY action_time, page_id) FILTER (WHERE action_time IS NOT NULL) AS entry_page,
+       first(page_id ORDER BY action_time DESC, page_id DESC) FILTER (WHERE action_time IS NOT NULL) AS exit_page,
+       count(*) AS page_views, count(*) FILTER (WHERE kind = 'click') AS clicks,
+       count(*) FILTER (WHERE kind = 'order') AS orders, count(*) FILTER (WHERE kind = 'pay') AS payments
+FROM kinded GROUP BY session_id
+"""
+
+SEARCH_CLICK_THROUGH = f"""
+WITH {_TYPED},
+searches AS (
+  SELECT session_id, action_time,
+         lower(regexp_replace(search_keyword, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')) AS term
+  FROM actions WHERE search_keyword IS NOT NULL AND action_time IS NOT NULL
+),
+spans AS (
+  SELECT session_id, action_time, lead(action_time) OVER (PARTITION BY session_id ORDER BY action_time) AS until
+  FROM (SELECT DISTINCT session_id, action_time FROM searches)
+),
+clicks AS (
+  SELECT DISTINCT session_id, action_time AS at FROM actions WHERE click_category_id IS NOT NULL AND action_time IS NOT NULL
+),
+clicked AS (
+  SELECT DISTINCT s.session_id, s.action_time FROM spans s
+  JOIN clicks c ON c.session_id = s.session_id AND c.at >= s.action_time AND (s.until IS NULL OR c.at < s.until)
+)
+SELECT term, count(*) AS searches, count(c.session_id) AS clicked_searches, count(c.session_id) / count(*) AS rate
+FROM searches LEFT JOIN clicked c USING (session_id, action_time) GROUP BY term
+"""
+
+CATEGORY_PURCHASE_FUNNEL = f"""
+WITH {_TYPED}, kinded AS (SELECT *, {_KIND} AS kind FROM actions WHERE action_time IS NOT NULL),
+events AS (
+  SELECT user_id, action_time AS moment, kind,
+         unnest(CASE kind WHEN 'click' THEN [CAST(click_category_id AS VARCHAR)]
+                          WHEN 'order' THEN order_category_ids WHEN 'pay' THEN pay_category_ids END) AS category_id
+  FROM kinded
+),
+clicked AS (SELECT user_id, category_id, min(moment) AS moment FROM events WHERE kind = 'click' GROUP BY ALL),
+ordered AS (
+  SELECT user_id, category_id, min(e.moment) AS moment FROM events e JOIN clicked c USING (user_id, category_id)
+  WHERE kind = 'order' AND e.moment >= c.moment GROUP BY ALL
+),
+paid AS (
+  SELECT DISTINCT user_id, category_id, true AS paid FROM events e JOIN ordered o USING (user_id, category_id)
+  WHERE kind = 'pay' AND e.moment >= o.moment
+)
+SELECT category_id, count(*) AS clicked_users, count(o.moment) AS ordered_users, count(paid) AS paid_users
+FROM clicked LEFT JOIN ordered o USING (user_id, category_id) LEFT JOIN paid USING (user_id, category_id)
+GROUP BY category_id
+"""
+
+AD_ORDER_CREDITS = f"""
+WITH {_TYPED}, {_CLICKS},
+kinded AS (SELECT *, {_KIND} AS kind FROM actions WHERE action_time IS NOT NULL),
+orders AS (SELECT row_number() OVER () AS id, CAST(user_id AS VARCHAR) AS userid, action_time FROM kinded WHERE kind = 'order'),
+credited AS (
+  SELECT first(adid ORDER BY ts DESC, adid) AS adid
+  FROM orders o JOIN clicks c ON c.userid = o.userid AND c.ts <= o.action_time AND c.ts > o.action_time - INTERVAL 24 HOUR
+  GROUP BY o.id
+)
+SELECT adid, click_count, coalesce(order_count, 0) AS order_count
+FROM (SELECT adid, count(*) AS click_count FROM clicks GROUP BY adid)
+LEFT JOIN (SELECT adid, count(*) AS order_count FROM credited GROUP BY adid) USING (adid)
+"""
+
+CLICK_BURSTS = f"""
+WITH {_CLICKS},
+marked AS (
+  SELECT userid, adid, ts, CASE WHEN ts <= lag(ts) OVER w + INTERVAL 10 MINUTE THEN 0 ELSE 1 END AS starts
+  FROM clicks WINDOW w AS (PARTITION BY userid, adid ORDER BY ts)
+),
+numbered AS (
+  SELECT *, sum(starts) OVER (PARTITION BY userid, adid ORDER BY ts ROWS UNBOUNDED PRECEDING) AS burst FROM marked
+)
+SELECT userid, adid, min(ts) AS burst_start, max(ts) AS burst_end, count(*) AS click_count
+FROM numbered GROUP BY userid, adid, burst HAVING count(*) >= 100
+"""

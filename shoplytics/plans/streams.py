@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shoplytics.plans.params import REPORT, ReportParams
-from shoplytics.sources.clicks import parse_clicks_with_arrival, read_blacklist
+from shoplytics.sources.clicks import parse_clicks, parse_clicks_with_arrival, read_blacklist
 from shoplytics.streaming import gate as sgate
-from shoplytics.streaming import jobs, state
+from shoplytics.streaming import bursts, jobs, state
 from shoplytics.streaming.sources import replay_click_table
 
 REJECTED_CLICK = "kafka_partition int, kafka_offset long, value string, reason string"
@@ -196,3 +196,21 @@ def click_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def click_trend_watermarked(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last-minute chart with a watermark that closes finished buckets."""
     return _trend_run(spark, data_dir, TREND_WATERMARK)
+
+
+def click_bursts(spark: SparkSession, data_dir: str, p: ReportParams = REPORT) -> DataFrame:
+    """Runs of many clicks by one user on one ad, after the whole topic streamed."""
+    root = state.work_dir(spark, "click_bursts")
+    table = bursts.burst_table(f"{root}/bursts")
+    _finish(
+        bursts.start_click_bursts(
+            parse_clicks(replay_click_table(spark, data_dir)),
+            table,
+            f"{root}/checkpoint",
+            p.burst_pause_seconds,
+            p.ban_threshold,
+            trigger=_ONCE,
+            partitions=_partitions(spark),
+        )
+    )
+    return bursts.current_bursts(spark, table)

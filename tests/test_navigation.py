@@ -68,3 +68,27 @@ def test_with_next_matches_window_lead_on_a_hot_group(spark, chunk_seconds):
     w = Window.partitionBy("g").orderBy("t", "p")
     want = df.select("*", F.lead("t").over(w).alias("next_t"), F.lead("p").over(w).alias("next_p"))
     assert rows_of(got) == rows_of(want)
+
+
+def test_a_sequence_column_orders_actions_of_one_second(spark):
+    t = dt.datetime(2026, 6, 1)
+    rows = [("s", t, 9, 1), ("s", t, 4, 2), ("s", t, 7, 3), ("s", t + dt.timedelta(seconds=2), 1, 1)]
+    acts = spark.createDataFrame(rows, "session_id string, action_time timestamp, page_id long, seq int")
+    pairs = nav.page_transitions(acts, seq_col="seq").select("from_page", "to_page")
+    assert rows_of(pairs) == bag([(9, 4), (4, 7), (7, 1)])
+    assert rows_of(nav.page_conversion(acts, [9, 4, 7], "seq")) == bag([(9, 4, 1, 1, 1.0), (4, 7, 1, 1, 1.0)])
+    assert rows_of(nav.page_dwell(acts, "seq")) == bag([(9, 0), (4, 0), (7, 2000)])
+
+
+def test_many_repeats_of_one_action(spark):
+    acts = spark.range(2500).selectExpr("'s' as session_id", "timestamp'2026-06-01 00:00:00' as action_time", "5L as page_id")
+    assert rows_of(nav.page_transitions(acts).groupBy("from_page", "to_page").count()) == bag([(5, 5, 2499)])
+
+
+def test_navigation_reads_the_actions_once(spark, scratch):
+    rows = [(f"s{i % 3}", dt.datetime(2026, 6, 1, 0, i), i % 4) for i in range(50)]
+    spark.createDataFrame(rows, "session_id string, action_time timestamp, page_id long").write.parquet(f"{scratch}/actions")
+    acts = spark.read.parquet(f"{scratch}/actions")
+    for job in (nav.page_conversion(acts, [1, 2, 3]), nav.page_dwell(acts), nav.page_transitions(acts)):
+        plan = job._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("FileScan") == 1

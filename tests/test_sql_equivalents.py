@@ -6,7 +6,7 @@ import duckdb
 import pytest
 
 from shoplytics.plans import actions as batch
-from shoplytics.plans import clicks
+from shoplytics.plans import clicks, journeys
 from shoplytics.plans import sql_equivalents as sql
 from tests.conftest import data_root
 from tests.helpers import bag
@@ -54,6 +54,12 @@ JOBS = [
     (clicks.city_ad_counter_records, sql.CITY_AD_COUNTER_RECORDS),
     (clicks.user_ad_counter_records, sql.USER_AD_COUNTER_RECORDS),
     (clicks.top3_hash_records, sql.TOP3_HASH_RECORDS),
+    (journeys.session_summary, sql.SESSION_SUMMARY),
+    (journeys.search_click_through, sql.SEARCH_CLICK_THROUGH),
+    (journeys.category_purchase_funnel, sql.CATEGORY_PURCHASE_FUNNEL),
+    (journeys.ad_order_credits, sql.AD_ORDER_CREDITS),
+    (journeys.also_ordered, sql.ALSO_ORDERED),
+    (journeys.product_suggestions, sql.PRODUCT_SUGGESTIONS),
 ]
 
 TABLES = ["user_visit_action", "ads_log", "ad_blacklist"]
