@@ -14,6 +14,9 @@ import dataclasses
 import inspect
 import datetime as dt
 import sys
+from collections.abc import Callable
+from importlib import import_module
+from typing import Any
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
@@ -90,35 +93,50 @@ def _report(spark: SparkSession, ns: argparse.Namespace) -> None:
         print_report(df, order, ns.show)
 
 
+def _client_factory(name: str) -> Callable[[], Any]:
+    """The function ``module:function`` that returns a client of the serving store.
+
+    Every executor calls it, so the module must be importable there.
+    """
+    module, _, function = name.partition(":")
+    return getattr(import_module(module), function)
+
+
 def _stream(spark: SparkSession, ns: argparse.Namespace) -> None:
     from shoplytics.sources.clicks import parse_clicks_with_arrival, read_blacklist
     from shoplytics.streaming import gate as sgate
-    from shoplytics.streaming import jobs
+    from shoplytics.streaming import bursts, jobs
     from shoplytics.streaming.sources import read_click_topic, replay_click_table
 
     messages = (
         read_click_topic(spark, ns.kafka, ns.topic) if ns.kafka else replay_click_table(spark, ns.data)
     )
     clicks = parse_clicks_with_arrival(messages)
+    store = _client_factory(ns.store) if ns.store else None
     root = ns.state.rstrip("/")
     cp = f"{root}/checkpoint"
     if ns.job == "click_blacklist":
         q = jobs.start_click_blacklist(clicks, f"{root}/bans", cp, ns.threshold or 100,
-                                       ns.watermark, partitions=ns.partitions)
+                                       ns.watermark, client_factory=store, partitions=ns.partitions)
     elif ns.job == "city_ad_counts":
+        if store:
+            jobs.start_city_ad_counter_hash(clicks, f"{root}/checkpoint_store", store, partitions=ns.partitions)
         q = jobs.start_city_ad_counts(clicks, f"{root}/counts", cp, ns.watermark,
                                       partitions=ns.partitions)
     elif ns.job == "top_ads":
         q = jobs.start_top_ads(clicks, f"{root}/ranked", cp, 3, ns.watermark,
-                               counts_table=f"{root}/counts", partitions=ns.partitions)
+                               counts_table=f"{root}/counts", client_factory=store, partitions=ns.partitions)
     elif ns.job == "click_trend":
         q = jobs.start_click_trend(clicks, f"{root}/windows", cp, 60, 10, 10,
-                                   ns.watermark, print_rows=ns.show or 10, partitions=ns.partitions)
+                                   ns.watermark, print_windows=1 if ns.show is None else ns.show, partitions=ns.partitions)
     elif ns.job == "gate":
         extra = (lambda s: read_blacklist(s, ns.data)) if ns.data else None
         q = sgate.start_click_gate(clicks, sgate.GateTables(f"{root}/tables"),
-                                   cp, ns.threshold or 100, extra_bans=extra,
+                                   cp, ns.threshold or 100, extra_bans=extra, client_factory=store,
                                    partitions=ns.partitions)
+    elif ns.job == "click_bursts":
+        q = bursts.start_click_bursts(clicks, bursts.burst_table(f"{root}/bursts"), cp,
+                                      threshold=ns.threshold or 100, partitions=ns.partitions)
     else:
         raise SystemExit(f"unknown stream job {ns.job}")
     # Unparseable messages go to a quarantine table beside the job's state.
@@ -146,6 +164,7 @@ def main(argv: list[str] | None = None) -> None:
     ap.add_argument("--kafka", help="bootstrap servers of the click topic")
     ap.add_argument("--topic", default="ads_log")
     ap.add_argument("--state", help="shared folder for stream state and checkpoints")
+    ap.add_argument("--store", help="stream: module:function that returns a client of the serving store")
     ap.add_argument("--watermark", help="how late a click may be, e.g. '1 hour'")
     ap.add_argument("--partitions", type=int,
                     help="stream: shuffle partitions of its state, fixed on first start")

@@ -13,6 +13,7 @@ from shoplytics.operators import ads
 from shoplytics.operators.gate import GateResult, gate_bans, run_gate
 from shoplytics.plans.params import REPORT, ReportParams
 from shoplytics.sinks import keyvalue as kv
+from shoplytics.sinks.catalog import publish_table
 from shoplytics.sources import clicks as src
 
 
@@ -52,11 +53,17 @@ def drop_blacklisted(spark: SparkSession, data_dir: str) -> DataFrame:
     return ads.drop_blacklisted(_clicks(spark, data_dir), src.read_blacklist(spark, data_dir))
 
 
-def blacklist_members(spark: SparkSession, data_dir: str, p: ReportParams = REPORT) -> DataFrame:
-    """Stored ban set merged with the users the click rule bans."""
-    return ads.blacklist_members(
+def blacklist_members(
+    spark: SparkSession, data_dir: str, p: ReportParams = REPORT, served: str = "served_blacklist"
+) -> DataFrame:
+    """Stored ban set merged with the users the click rule bans.
+
+    The merged set becomes the catalog table ``served``, which is also the result.
+    """
+    merged = ads.blacklist_members(
         src.read_blacklist(spark, data_dir), _clicks(spark, data_dir), p.ban_threshold
     )
+    return publish_table(merged, served)
 
 
 def city_ad_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,8 +7,7 @@ checkpoint folder, and returns the state its tables hold at the end.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from shoplytics.plans.params import REPORT, ReportParams
@@ -38,18 +37,9 @@ def _finish(query: StreamingQuery) -> None:
         raise RuntimeError(f"streaming job failed: {query.exception()}")
 
 
-def _latest_groups(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows of each group from the latest batch that wrote the group."""
-    last = F.max(state.BATCH).over(Window.partitionBy(*keys))
-    return df.withColumn("__last", last).where(F.col(state.BATCH) == F.col("__last")).drop(
-        "__last", state.BATCH
-    )
-
-
 def _ban_run(spark: SparkSession, data_dir: str, p: ReportParams, watermark: str | None) -> DataFrame:
     root = state.work_dir(spark, "click_blacklist")
     bans = f"{root}/bans"
-    spark.createDataFrame([], "userid string").write.parquet(f"{bans}/{state.BATCH}=-1")
     clicks = parse_clicks_with_arrival(replay_click_table(spark, data_dir))
     _finish(
         jobs.start_click_blacklist(
@@ -57,7 +47,7 @@ def _ban_run(spark: SparkSession, data_dir: str, p: ReportParams, watermark: str
             partitions=_partitions(spark),
         )
     )
-    return spark.read.parquet(bans).select("userid").distinct()
+    return jobs.current(spark, jobs.ban_table(bans))
 
 
 def click_blacklist(spark: SparkSession, data_dir: str, p: ReportParams = REPORT) -> DataFrame:
@@ -112,9 +102,6 @@ def click_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 def _city_run(spark: SparkSession, data_dir: str, watermark: str | None) -> DataFrame:
     root = state.work_dir(spark, "city_ad_counts")
     table = f"{root}/counts"
-    spark.createDataFrame(
-        [], "date date, area string, city string, adid string, click_count long"
-    ).write.parquet(f"{table}/{state.BATCH}=-1")
     clicks = parse_clicks_with_arrival(replay_click_table(spark, data_dir))
     _finish(
         jobs.start_city_ad_counts(
@@ -122,9 +109,7 @@ def _city_run(spark: SparkSession, data_dir: str, watermark: str | None) -> Data
             partitions=_partitions(spark),
         )
     )
-    return state.latest(
-        spark.read.parquet(table), ["date", "area", "city", "adid"], ["click_count"]
-    )
+    return jobs.current(spark, jobs.city_count_table(table))
 
 
 def city_ad_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,9 +125,6 @@ def city_ad_counts_watermarked(spark: SparkSession, data_dir: str) -> DataFrame:
 def _top_run(spark: SparkSession, data_dir: str, p: ReportParams, watermark: str | None) -> DataFrame:
     root = state.work_dir(spark, "top_ads")
     table = f"{root}/ranked"
-    spark.createDataFrame(
-        [], "date date, area string, adid string, click_count long, rank long"
-    ).write.parquet(f"{table}/{state.BATCH}=-1")
     clicks = parse_clicks_with_arrival(replay_click_table(spark, data_dir))
     _finish(
         jobs.start_top_ads(
@@ -156,10 +138,7 @@ def _top_run(spark: SparkSession, data_dir: str, p: ReportParams, watermark: str
             partitions=_partitions(spark),
         )
     )
-    ranked = spark.read.parquet(table)
-    return _latest_groups(ranked, ["date", "area"]).select(
-        "date", "area", "adid", "click_count", "rank"
-    )
+    return jobs.current(spark, jobs.top_ads_table(table))
 
 
 def top_ads(spark: SparkSession, data_dir: str, p: ReportParams = REPORT) -> DataFrame:
@@ -175,21 +154,18 @@ def top_ads_watermarked(spark: SparkSession, data_dir: str, p: ReportParams = RE
 def _trend_run(spark: SparkSession, data_dir: str, watermark: str | None) -> DataFrame:
     root = state.work_dir(spark, "click_trend")
     table = f"{root}/windows"
-    spark.createDataFrame(
-        [], "window_end timestamp, bucket_start timestamp, click_count long"
-    ).write.parquet(f"{table}/{state.BATCH}=-1")
     clicks = parse_clicks_with_arrival(replay_click_table(spark, data_dir))
     _finish(
         jobs.start_click_trend(
-            clicks, table, f"{root}/checkpoint", 60, 10, 10, watermark, trigger=_ONCE,
+            clicks, table, f"{root}/checkpoint", 60, 10, 10, watermark, print_windows=1, trigger=_ONCE,
             partitions=_partitions(spark),
         )
     )
-    return state.latest(spark.read.parquet(table), ["window_end", "bucket_start"], ["click_count"])
+    return jobs.current(spark, jobs.trend_table(table))
 
 
 def click_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The last-minute click chart after the whole topic streamed."""
+    """The last-minute click chart after the whole topic streamed; prints the newest whole window of each batch."""
     return _trend_run(spark, data_dir, None)
 
 

@@ -14,12 +14,18 @@ def publish_table(
     partition_by: Sequence[str] = (),
     location: str | None = None,
 ) -> DataFrame:
-    """Replace catalog table ``name`` with ``df``; return the table.
+    """Make ``name`` show ``df`` in the catalog; return what it shows then.
 
-    The new version is written in full beside the old one, which stays readable
-    until the catalog entry moves.  A failed write leaves the old table as it was.
-    Without ``location`` the catalog manages the files; with one, each version
-    gets a folder of its own there, and older versions are left to the owner.
+    Each version is a table of its own, ``<name>_<version>``, and ``name`` is a view
+    of the newest one.  The version is written in full first; then the catalog
+    switches the view in a single step, so readers find the old rows or the new ones
+    at any moment, and a failure anywhere leaves the old ones.  Filters reach the
+    version's files through the view.
+
+    Without ``location`` the catalog manages the files; with one, each version gets a
+    folder of its own there.  Older versions stay, for readers that still use them,
+    until their owner drops them.  A plain table called ``name`` becomes such an older
+    version the first time.
     """
     spark = df.sparkSession
     version = uuid.uuid4().hex
@@ -30,6 +36,15 @@ def publish_table(
     if location is not None:
         writer = writer.option("path", f"{location}/{version}")
     writer.saveAsTable(staged)
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.sql(f"ALTER TABLE {staged} RENAME TO {name}")
+    switch = f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM {staged}"
+    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType != "VIEW":
+        aside = f"{name}_before_{version}"
+        spark.sql(f"ALTER TABLE {name} RENAME TO {aside}")
+        try:
+            spark.sql(switch)
+        except Exception:
+            spark.sql(f"ALTER TABLE {aside} RENAME TO {name}")
+            raise
+    else:
+        spark.sql(switch)
     return spark.table(name)

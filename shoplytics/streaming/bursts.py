@@ -12,7 +12,7 @@ from collections.abc import Iterator
 from typing import Any
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -78,9 +78,7 @@ def burst_changes(clicks: DataFrame, pause_ms: int, threshold: int) -> DataFrame
 
 
 def _newest(rows: DataFrame) -> DataFrame:
-    """The bursts that the newest micro-batch wrote for each (userid, adid)."""
-    newest = F.max(state.BATCH).over(Window.partitionBy("userid", "adid"))
-    return rows.withColumn("__newest", newest).where(F.col(state.BATCH) == F.col("__newest")).select(*BURSTS.names)
+    return state.newest_groups(rows, ["userid", "adid"]).select(*BURSTS.names)
 
 
 def burst_table(path: str, fold_every: int = 100) -> state.BatchTable:

@@ -6,7 +6,8 @@ under their own day or bucket.  With one, days and windows behind the
 watermark are closed: their state is dropped and later clicks for them may be
 ignored.  Watermarked jobs need clicks that keep their ``arrival_ts``.
 Every job writes absolute values into a table partitioned by
-micro-batch (see :mod:`shoplytics.streaming.state`) and, given a
+micro-batch, whose old partitions are folded while the stream runs (see
+:class:`shoplytics.streaming.state.BatchTable`), and, given a
 ``client_factory``, into the key-value serving store.  ``partitions`` sets
 the shuffle partitions of a job's state and micro-batch work; it is fixed
 when a query first starts from its checkpoint.
@@ -14,22 +15,61 @@ when a query first starts from its checkpoint.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import DataType, DateType, LongType, StringType, StructField, StructType, TimestampType
 
 from shoplytics.functions import epoch_ms, floor_multiple, utc_day
 from shoplytics.operators import ads
 from shoplytics.sinks import keyvalue as kv
+from shoplytics.sinks.console import print_report
 from shoplytics.sources.clicks import MIN_EPOCH_MS, click_rejects
 from shoplytics.streaming import state
 
 ClientFactory = Callable[[], Any]
 
+def _columns(**types: type[DataType]) -> StructType:
+    return StructType([StructField(name, kind()) for name, kind in types.items()])
+
+
+def ban_table(path: str) -> state.BatchTable:
+    """Banned users, each once after a fold."""
+    return state.BatchTable(path, _columns(userid=StringType), lambda rows: rows.select("userid").distinct())
+
+
+def city_count_table(path: str) -> state.BatchTable:
+    """Running clicks per day, area, city and ad."""
+    columns = _columns(date=DateType, area=StringType, city=StringType, adid=StringType, click_count=LongType)
+    return state.BatchTable(path, columns, lambda rows: state.latest(rows, columns.names[:-1], ["click_count"]))
+
+
+def top_ads_table(path: str) -> state.BatchTable:
+    """Ranked ads per day and area."""
+    columns = _columns(date=DateType, area=StringType, adid=StringType, click_count=LongType, rank=LongType)
+    return state.BatchTable(path, columns, lambda rows: state.newest_groups(rows, ["date", "area"]).select(*columns.names))
+
+
+def trend_table(path: str) -> state.BatchTable:
+    """Clicks per window and bucket of the trend chart."""
+    columns = _columns(window_end=TimestampType, bucket_start=TimestampType, click_count=LongType)
+    return state.BatchTable(path, columns, lambda rows: state.latest(rows, columns.names[:-1], ["click_count"]))
+
+
+def current(spark: SparkSession, table: state.BatchTable) -> DataFrame:
+    """What a job's table says now: the newest value of every key."""
+    return table.merge(table.read(spark))
+
+
+def _upsert(table: state.BatchTable, rows: DataFrame, batch_id: int) -> None:
+    table.fold(rows.sparkSession, batch_id - 1)
+    table.write(rows, batch_id)
+
+
 # Layout of a top-ads counts table: batch partitions holding day partitions.
 _AREA_COUNTS = StructType(
     [
@@ -121,10 +161,11 @@ def start_click_blacklist(
     """
     stream, day = _day_key(clicks, watermark)
     counts = stream.groupBy(day, "adid", "userid").agg(F.count(F.lit(1)).alias("click_count"))
+    bans = ban_table(bans_path)
 
     def process(df: DataFrame, batch_id: int) -> None:
         banned = df.where(F.col("click_count") >= threshold).select("userid").distinct().persist()
-        state.write_batch(banned, bans_path, batch_id)
+        _upsert(bans, banned, batch_id)
         if client_factory is not None:
             kv.write_set(kv.set_records(banned, kv.BLACKLIST_KEY), client_factory)
         banned.unpersist()
@@ -150,10 +191,11 @@ def start_city_ad_counts(
     counts = stream.groupBy(day, "area", "city", "adid").agg(
         F.count(F.lit(1)).alias("click_count")
     )
+    totals = city_count_table(table)
 
     def process(df: DataFrame, batch_id: int) -> None:
         changed = _with_date(df).select("date", "area", "city", "adid", "click_count")
-        state.write_batch(changed, table, batch_id)
+        _upsert(totals, changed, batch_id)
 
     return _start(counts, process, checkpoint, "update", trigger, partitions)
 
@@ -206,6 +248,8 @@ def start_top_ads(
     stream, day = _day_key(clicks, watermark)
     counts = stream.groupBy(day, "area", "adid").agg(F.count(F.lit(1)).alias("click_count"))
 
+    rankings = top_ads_table(table)
+
     def serve(ranked: DataFrame) -> None:
         if client_factory is not None:
             kv.write_hash(kv.top3_records(ads.top_ads_json(ranked)), client_factory)
@@ -214,7 +258,7 @@ def start_top_ads(
 
         def process(df: DataFrame, batch_id: int) -> None:
             ranked = ads.rank_top_ads(_with_date(df), n).persist()
-            state.write_batch(ranked, table, batch_id)
+            _upsert(rankings, ranked, batch_id)
             serve(ranked)
             ranked.unpersist()
 
@@ -240,15 +284,15 @@ def start_top_ads(
                 .parquet(counts_table)
                 .where(F.col("date").isin(days) & (F.col(state.BATCH) <= batch_id))
             )
-            current = state.latest(
+            totals = state.latest(
                 history.join(touched, ["date", "area"], "left_semi"),
                 ["date", "area", "adid"],
                 ["click_count"],
             )
-            ranked = ads.rank_top_ads(current, n).persist()
+            ranked = ads.rank_top_ads(totals, n).persist()
         else:
             ranked = ads.rank_top_ads(changed, n).persist()
-        state.write_batch(ranked, table, batch_id)
+        _upsert(rankings, ranked, batch_id)
         serve(ranked)
         ranked.unpersist()
         changed.unpersist()
@@ -264,7 +308,7 @@ def start_click_trend(
     slide_seconds: int = 10,
     bucket_seconds: int = 10,
     watermark: str | None = None,
-    print_rows: int = 0,
+    print_windows: int = 0,
     trigger: dict[str, Any] | None = None,
     partitions: int | None = None,
 ) -> StreamingQuery:
@@ -272,8 +316,8 @@ def start_click_trend(
 
     Buckets are counted in the state store and each micro-batch expands the
     buckets it changed into the windows containing them.  With a watermark,
-    a bucket's state is dropped once the watermark has passed it.  ``print_rows`` shows that
-    many rows of each batch's windows, oldest first.
+    a bucket's state is dropped once the watermark has passed it.  ``print_windows`` shows that
+    many of the newest windows a batch changed, each whole, with its buckets oldest first.
     """
     b = bucket_seconds * 1000
     keyed = clicks.withColumn("bucket_ms", floor_multiple(epoch_ms(F.col("ts")), b))
@@ -287,13 +331,29 @@ def start_click_trend(
             .drop("window")
         )
 
+    chart = trend_table(table)
+
     def process(df: DataFrame, batch_id: int) -> None:
         windows = ads.bucket_windows(
             df.select("bucket_ms", "click_count"), window_seconds, slide_seconds, bucket_seconds
         ).persist()
-        state.write_batch(windows, table, batch_id)
-        if print_rows:
-            windows.orderBy("window_end", "bucket_start").show(print_rows, truncate=False)
+        _upsert(chart, windows, batch_id)
+        if print_windows:
+            _print_windows(chart, windows, slide_seconds, print_windows)
         windows.unpersist()
 
     return _start(counts, process, checkpoint, "update", trigger, partitions)
+
+
+def _print_windows(chart: state.BatchTable, changed: DataFrame, ahead_seconds: int, n: int) -> None:
+    """Print the newest ``n`` changed windows with all their buckets, also those that did not change.
+
+    Windows that reach more than ``ahead_seconds`` beyond the newest bucket are still to come.
+    """
+    newest = changed.agg(F.max("bucket_start")).first()[0]
+    if newest is None:
+        return
+    reached = changed.where(F.col("window_end") <= F.lit(newest + dt.timedelta(seconds=ahead_seconds)))
+    ends = [end for (end,) in reached.select("window_end").distinct().orderBy(F.desc("window_end")).limit(n).collect()]
+    rows = chart.read(changed.sparkSession).where(F.col("window_end").isin(ends))
+    print_report(chart.merge(rows), ["window_end", "bucket_start"])

@@ -9,10 +9,12 @@ latest partition that holds it.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 from collections.abc import Callable, Sequence
+from functools import cache
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -28,16 +30,17 @@ def work_dir(spark: SparkSession, job: str) -> str:
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not spark.conf.get("spark.master").startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder for streaming state")
-        import tempfile
-
-        base = tempfile.mkdtemp(prefix="shoplytics-")
-        spark.conf.set("spark.checkpoint.dir", base)
+        base = _local_folder()
     return f"{base.rstrip('/')}/shoplytics/{job}-{uuid.uuid4().hex[:12]}"
 
 
+@cache
+def _local_folder() -> str:
+    return tempfile.mkdtemp(prefix="shoplytics-")
+
+
 def start_with_partitions(writer, spark: SparkSession, partitions: int | None, **start_args):
     """Start a stream whose state and micro-batch jobs use ``partitions`` shuffle partitions.
 
@@ -167,6 +170,12 @@ def _numbers(spark: SparkSession, folder: str, key: str) -> list[int]:
     return [int(name.partition("=")[2]) for name in names if name.startswith(f"{key}=")]
 
 
+def newest_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows of each group of ``keys`` from the latest batch that wrote the group."""
+    newest = F.max(BATCH).over(Window.partitionBy(*keys))
+    return rows.withColumn("__newest", newest).where(F.col(BATCH) == F.col("__newest")).drop("__newest", BATCH)
+
+
 def latest(df: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
     """Each key's values from the latest batch that wrote it."""
     packed = F.max_by(F.struct(*values), F.col(BATCH)).alias("__v")

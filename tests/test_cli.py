@@ -1,4 +1,5 @@
 import datetime as dt
+import functools
 import os
 import threading
 import time
@@ -8,6 +9,7 @@ import pytest
 from shoplytics.__main__ import main
 from shoplytics.schemas import CLICK_MESSAGE
 from shoplytics.session import RECOMMENDED
+from tests.helpers import FileStore, replay_store
 
 
 @pytest.fixture(autouse=True)
@@ -72,6 +74,26 @@ def test_stream_job_keeps_rejects(spark, scratch):
     assert got == ["fields"]
 
 
+def test_streams_write_to_the_serving_store(spark, scratch, monkeypatch):
+    """Clients come from a function named on the command line; this one logs to files."""
+    rows = [("1563098401000 north a 7 1", 0, i, dt.datetime(2019, 7, 14, 10)) for i in range(3)]
+    spark.createDataFrame(rows, CLICK_MESSAGE).write.parquet(os.path.join(scratch, "data", "ads_log.parquet"))
+    log = os.path.join(scratch, "log")
+    os.mkdir(log)
+    monkeypatch.setattr("tests.helpers.make_client", functools.partial(FileStore, log), raising=False)
+    worker = threading.Thread(
+        target=main, args=(["stream", "gate", "--data", os.path.join(scratch, "data"), "--state", f"{scratch}/state",
+                            "--threshold", "3", "--store", "tests.helpers:make_client"],), daemon=True)
+    spark.createDataFrame([("9",)], "userid string").write.parquet(os.path.join(scratch, "data", "ad_blacklist.parquet"))
+    worker.start()
+    deadline = time.time() + 120
+    while time.time() < deadline and "blacklist" not in replay_store(log):
+        time.sleep(1)
+    for q in spark.streams.active:
+        q.stop()
+    assert replay_store(log) == {"blacklist": {"7"}, "date:ads:user:click": {"2019-07-14_1_7": 3}}
+
+
 def test_publish_reports_unreadable_times(spark, sf0001, scratch, capsys):
     main(["report", "publish_actions", "--data", sf0001, "--table", "published_cli",
           "--output", os.path.join(scratch, "published")])

@@ -26,4 +26,4 @@ def test_publishing_dimensions_twice_keeps_their_rows(spark, sf0001):
 def drop_published(spark):
     yield
     for name in shop.DIMENSIONS:
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        spark.sql(f"DROP VIEW IF EXISTS {name}")

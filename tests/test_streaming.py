@@ -431,3 +431,17 @@ def test_gate_counter_hash_merges_fields_that_collide(spark, scratch):
         part = parse_clicks_with_arrival(spark.createDataFrame(rows, CLICK_MESSAGE))
         sgate.gate_batch(part, batch_id, tables, 100, 5000, client_factory=factory)
     assert replay_store(store)["date:ads:user:click"] == {"2019-07-14_1_2_3": 3}
+
+
+def test_the_live_chart_prints_whole_windows(spark, scratch, capsys):
+    """The second batch changes one bucket; the printed window also has the one from before."""
+    table = f"{scratch}/chart"
+    for minute, clicks in ((0, [5, 15]), (1, [16])):
+        rows = [(f"{1563098400000 + s * 1000} north a 7 1", 0, s, dt.datetime(2019, 7, 14, 10, minute)) for s in clicks]
+        spark.createDataFrame(rows, CLICK_MESSAGE).coalesce(1).write.mode("append").parquet(f"{scratch}/feed")
+        query = jobs.start_click_trend(parse_clicks(replay(spark, f"{scratch}/feed")), table, f"{scratch}/cp", print_windows=1, trigger=ONCE)
+        query.awaitTermination()
+        assert query.exception() is None
+    shown = [[x.strip() for x in line.split("|")[1:-1]] for line in capsys.readouterr().out.splitlines() if line.startswith("|2019")]
+    window = lambda n: [["2019-07-14 10:00:20", "2019-07-14 10:00:00", "1"], ["2019-07-14 10:00:20", "2019-07-14 10:00:10", n]]
+    assert shown == window("1") + window("2")
