@@ -3,9 +3,14 @@
 Topic partitions may lag behind each other by any time, so a micro-batch can
 bring clicks of arrival slots that earlier ones already held.  The gate
 therefore stores clicks per (day, ad, user, arrival slot).  Each micro-batch
-adds its own, takes up the users it touched and decides anew from all their
-slots (see :mod:`shoplytics.operators.gate`).  The result does not depend on how
-the topic was cut into micro-batches or in which order those came.
+adds its own and decides anew on the users and days it touched, from all their
+slots (see :mod:`shoplytics.operators.gate`) and the bans known before.  The result
+does not depend on how the topic was cut into micro-batches or in which order
+those came.
+
+Slots and counters have files of their own for each day, so a micro-batch reads the
+days its clicks are from, however long the history is.  Other days only matter when
+a late click moves a ban behind slots that are already stored.
 
 Late clicks can only move a user's ban to an earlier slot, so clicks after a known
 ban need not be stored, and a key keeps fewer slots than the ban threshold.
@@ -15,6 +20,7 @@ and old partitions of all three tables are folded while the stream runs.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 from typing import Any
 
@@ -69,9 +75,11 @@ class GateTables:
     """The gate's durable tables under one folder: clicks per slot, counters and bans."""
 
     def __init__(self, root: str, fold_every: int = 100) -> None:
-        self.slots = state.BatchTable(f"{root}/slots", SLOTS, _sum_slots, fold_every)
-        self.counters = state.BatchTable(f"{root}/counters", COUNTERS, _latest_counters, fold_every)
+        self.slots = state.BatchTable(f"{root}/slots", SLOTS, _sum_slots, fold_every, "date")
+        self.counters = state.BatchTable(f"{root}/counters", COUNTERS, _latest_counters, fold_every, "date")
         self.bans = state.BatchTable(f"{root}/bans", BANS, _earliest_bans, fold_every)
+        #: The newest arrival slot that this run has stored; unknown after a restart.
+        self.newest_slot: int | None = None
 
 
 def counter_totals(spark: SparkSession, tables: GateTables) -> DataFrame:
@@ -110,15 +118,36 @@ def gate_batch(
         known = known.unionByName(_outside_bans(extra_bans(spark), batch_ms))
     tables.slots.write(batch_counts(clicks, known, batch_ms), batch_id)
 
-    stored = tables.slots.read(spark, before=batch_id + 1)
-    touched = stored.where(F.col(state.BATCH) == batch_id).select("userid").distinct()
-    counts = _sum_slots(stored.join(touched, "userid", "left_semi"))
-    tables.bans.write(as_bans(ban_batches(counts, threshold), batch_ms), batch_id)
-    bans = tables.bans.read(spark, before=batch_id + 1).where(F.col(state.BATCH) == batch_id)
-    banned = bans.select("userid", F.col("batch").alias("ban_batch"))
-    tables.counters.write(admitted_totals(counts, banned), batch_id)
+    own = tables.slots.batch(spark, batch_id)
+    days, newest = own.agg(F.collect_set("date"), F.max("batch")).first()
+    touched = own.select("userid").distinct()
+
+    def slots_of(parts: list[dt.date]) -> DataFrame:
+        return _sum_slots(tables.slots.read(spark, batch_id + 1, parts).join(touched, "userid", "left_semi"))
+
+    before = current_bans(spark, tables, before=batch_id).select("userid", F.col("batch").alias("before"))
+    decided = touched.join(ban_batches(slots_of(days), threshold), "userid", "left").join(before, "userid", "left")
+    decided = decided.withColumn("ban_batch", F.least("ban_batch", "before")).where("ban_batch is not null")
+    tables.bans.write(as_bans(decided, batch_ms), batch_id)
+    bans = tables.bans.batch(spark, batch_id)
+
+    days += _days_behind(tables, bans.join(before, "userid", "left").where("before is null or batch < before"), batch_id, days)
+    tables.counters.write(admitted_totals(slots_of(days), bans.select("userid", F.col("batch").alias("ban_batch"))), batch_id)
+    tables.newest_slot = max((n for n in (newest, tables.newest_slot) if n is not None), default=None)
     if client_factory is not None:
-        _serve(tables.counters.read(spark, before=batch_id + 1), bans, batch_id, client_factory)
+        _serve(tables.counters.read(spark, batch_id + 1, days), bans, batch_id, client_factory)
+
+
+def _days_behind(tables: GateTables, moved: DataFrame, batch_id: int, days: list[dt.date]) -> list[dt.date]:
+    """Days other than ``days`` with stored slots after a ban that is new or has ``moved`` forward."""
+    spark = moved.sparkSession
+    first = moved.agg(F.min("batch")).first()[0]
+    if first is None or (tables.newest_slot is not None and first >= tables.newest_slot):
+        return []
+    # The bound on the slot lets the scan skip files by their statistics.
+    later = tables.slots.read(spark, batch_id + 1).where((F.col("batch") > first) & ~F.col("date").isin(days))
+    after = later.select("date", "userid", F.col("batch").alias("slot")).join(moved.select("userid", "batch"), "userid")
+    return [day for (day,) in after.where("slot > batch").select("date").distinct().collect()]
 
 
 def _serve(

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -64,9 +64,10 @@ def start_with_partitions(writer, spark: SparkSession, partitions: int | None, *
         spark.conf.set(key, before)
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+def write_batch(df: DataFrame, path: str, batch_id: int, split_by: str | None = None) -> None:
     """Write ``df`` as partition ``batch_id`` of the table, replacing it."""
-    df.write.mode("overwrite").parquet(f"{path}/{BATCH}={batch_id}")
+    writer = df.write.mode("overwrite")
+    (writer.partitionBy(split_by) if split_by else writer).parquet(f"{path}/{BATCH}={batch_id}")
 
 
 class BatchTable:
@@ -75,9 +76,15 @@ class BatchTable:
     After every ``fold_every`` micro-batches, ``merge`` combines the rows of all
     finished ones into a single fold, so a read opens one fold and at most
     that many partitions, however long the stream runs.  ``merge`` takes rows
-    with their ``batch_id`` and returns the table's own columns.  Partitions
-    and folds that this run wrote are removed one fold after they were merged,
-    which leaves readers time to finish; those of earlier runs stay unread.
+    with their ``batch_id`` and returns the table's own columns.
+
+    With ``split_by``, a column of few values such as the day, each value has files
+    of its own, and a fold only merges the values that its micro-batches wrote;
+    the others stay in the fold that has them.  A reader who names ``parts`` opens
+    no file of other values.
+
+    Partitions and folds that this run wrote are removed one fold after they were
+    merged, which leaves readers time to finish; those of earlier runs stay unread.
     """
 
     def __init__(
@@ -86,65 +93,86 @@ class BatchTable:
         schema: StructType,
         merge: Callable[[DataFrame], DataFrame],
         fold_every: int = 100,
+        split_by: str | None = None,
     ) -> None:
         self.path = path
         self.schema = schema
         self.merge = merge
         self.fold_every = fold_every
+        self.split_by = split_by
         self._written: dict[str, int] = {}  # folder made by this run: its newest batch
         self._merged: list[str] = []
 
     def write(self, df: DataFrame, batch_id: int) -> None:
         """Write partition ``batch_id``; a repeated micro-batch replaces its own."""
-        write_batch(df, self.path, batch_id)
+        write_batch(df, self.path, batch_id, self.split_by)
         self._written[f"{self.path}/{BATCH}={batch_id}"] = batch_id
 
-    def read(self, spark: SparkSession, before: int | None = None) -> DataFrame:
-        """Rows with their ``batch_id``, from batches before ``before`` (all if None)."""
-        fold, recent = self._parts(spark, before)
+    def batch(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """The rows that micro-batch ``batch_id`` wrote."""
+        return spark.read.schema(self.schema).parquet(f"{self.path}/{BATCH}={batch_id}")
+
+    def read(
+        self, spark: SparkSession, before: int | None = None, parts: Iterable[object] | None = None
+    ) -> DataFrame:
+        """Rows with their ``batch_id``, from batches before ``before`` (all if None).
+
+        ``parts`` are the values of ``split_by`` to read, all if None.
+        """
+        parts = None if parts is None else {str(p) for p in parts}
+        folds, recent = self._parts(spark, before)
         rows = spark.createDataFrame([], StructType([*self.schema.fields, _BATCH_FIELD]))
-        if fold is not None:
-            folded = spark.read.schema(self.schema).parquet(self._fold_path(fold))
-            rows = folded.withColumn(BATCH, F.lit(fold).cast("long"))
-        if recent:
-            parts = (
-                spark.read.schema(StructType([*self.schema.fields, _BATCH_FIELD]))
-                .option("basePath", self.path)
-                .parquet(*[f"{self.path}/{BATCH}={n}" for n in recent])
-            )
-            rows = parts if fold is None else rows.unionByName(parts)
+        folded = self._folders(spark, folds, parts)
+        for folders, key, root in ((folded, "upto", f"{self.path}/_folds"), (recent, BATCH, self.path)):
+            if folders:
+                schema = StructType([*self.schema.fields, StructField(key, LongType())])
+                paths = folders if key == "upto" else [f"{root}/{BATCH}={n}" for n in folders]
+                found = spark.read.schema(schema).option("basePath", root).parquet(*paths)
+                if parts is not None:
+                    found = found.where(F.col(self.split_by).cast("string").isin(sorted(parts)))
+                rows = rows.unionByName(found.withColumnRenamed(key, BATCH))
         return rows
 
     def fold(self, spark: SparkSession, upto: int) -> None:
         """Merge the batches up to ``upto``, all finished, once enough have gathered."""
-        if len(self._parts(spark, upto + 1)[1]) < self.fold_every:
+        folds, recent = self._parts(spark, upto + 1)
+        if len(recent) < self.fold_every:
             return
-        self.merge(self.read(spark, upto + 1)).write.mode("overwrite").parquet(self._fold_path(upto))
+        parts = None
+        if self.split_by:
+            parts = {p for n in recent for p in _values(spark, f"{self.path}/{BATCH}={n}", self.split_by)}
+        replaced = [*self._folders(spark, folds, parts), *[f"{self.path}/{BATCH}={n}" for n in recent]]
+        target = f"{self.path}/_folds/upto={upto}"
+        writer = self.merge(self.read(spark, upto + 1, parts)).write.mode("overwrite")
+        (writer.partitionBy(self.split_by) if self.split_by else writer).parquet(target)
         for old in self._merged:
             hadoop_path, files = _path(spark, old)
             files.delete(hadoop_path, True)
-        self._merged = [made for made, newest in self._written.items() if newest <= upto]
-        for made in self._merged:
-            del self._written[made]
-        self._written[self._fold_path(upto)] = upto
-
-    def _fold_path(self, upto: int) -> str:
-        return f"{self.path}/_folds/upto={upto}"
-
-    def _parts(self, spark: SparkSession, before: int | None) -> tuple[int | None, list[int]]:
-        """The newest complete fold and the batches after it."""
+        self._merged = [made for made in replaced if self._written.pop(made, None) is not None]
+        for made in self._folders(spark, [upto], parts):
+            self._written[made] = upto
+
+    def _folders(self, spark: SparkSession, folds: list[int], parts: set[str] | None) -> list[str]:
+        """The folders that hold the folded rows: for each value of ``split_by``, that of its newest fold."""
+        if not self.split_by:
+            return [f"{self.path}/_folds/upto={n}" for n in folds[-1:]]
+        newest = {}
+        for n in folds:
+            for value in _values(spark, f"{self.path}/_folds/upto={n}", self.split_by):
+                newest[value] = f"{self.path}/_folds/upto={n}/{self.split_by}={value}"
+        return [folder for value, folder in sorted(newest.items()) if parts is None or value in parts]
+
+    def _parts(self, spark: SparkSession, before: int | None) -> tuple[list[int], list[int]]:
+        """The complete folds, oldest first, and the batches after the newest."""
         folds = [
             n
             for n in _numbers(spark, f"{self.path}/_folds", "upto")
-            if (before is None or n < before) and _exists(spark, f"{self._fold_path(n)}/_SUCCESS")
+            if (before is None or n < before) and _exists(spark, f"{self.path}/_folds/upto={n}/_SUCCESS")
         ]
-        fold = max(folds, default=None)
         recent = [
-            n
-            for n in _numbers(spark, self.path, BATCH)
-            if (before is None or n < before) and (fold is None or n > fold)
+            n for n in _numbers(spark, self.path, BATCH) if (before is None or n < before) and n > max(folds, default=n - 1)
         ]
-        return fold, sorted(recent)
+        return sorted(folds), sorted(recent)
 
 
 _BATCH_FIELD = StructField(BATCH, LongType())
@@ -162,12 +190,16 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def _numbers(spark: SparkSession, folder: str, key: str) -> list[int]:
-    """The values n of the folders ``key=n`` inside ``folder``."""
+    return [int(value) for value in _values(spark, folder, key)]
+
+
+def _values(spark: SparkSession, folder: str, key: str) -> list[str]:
+    """The values v of the folders ``key=v`` inside ``folder``."""
     hadoop_path, files = _path(spark, folder)
     if not files.exists(hadoop_path):
         return []
     names = [entry.getPath().getName() for entry in files.listStatus(hadoop_path)]
-    return [int(name.partition("=")[2]) for name in names if name.startswith(f"{key}=")]
+    return [name.partition("=")[2] for name in names if name.startswith(f"{key}=")]
 
 
 def newest_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

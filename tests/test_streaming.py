@@ -11,7 +11,7 @@ from shoplytics.sources.clicks import parse_clicks, parse_clicks_with_arrival
 from shoplytics.streaming import gate as sgate
 from shoplytics.streaming import jobs, state
 from tests.fixtures_clicks import CLICK_LINES, arrivals
-from tests.helpers import rows_of
+from tests.helpers import messages, rows_of
 
 ONCE = {"availableNow": True}
 
@@ -445,3 +445,36 @@ def test_the_live_chart_prints_whole_windows(spark, scratch, capsys):
     shown = [[x.strip() for x in line.split("|")[1:-1]] for line in capsys.readouterr().out.splitlines() if line.startswith("|2019")]
     window = lambda n: [["2019-07-14 10:00:20", "2019-07-14 10:00:00", "1"], ["2019-07-14 10:00:20", "2019-07-14 10:00:10", n]]
     assert shown == window("1") + window("2")
+
+
+def test_the_gate_opens_no_file_of_days_without_new_clicks(spark, scratch):
+    """Files of past days are overwritten with made-up garbage; later days go on, folds included."""
+    tables = sgate.GateTables(f"{scratch}/gate", fold_every=2)
+
+    def deliver(batch_id, day, user, clicks):
+        at = dt.datetime(2026, 6, day, 12, batch_id)
+        lines = [f"{int((at - dt.datetime(1970, 1, 1)).total_seconds()) * 1000} north a {user} 1"] * clicks
+        rows = parse_clicks_with_arrival(messages(spark, lines, arrivals=[at + dt.timedelta(seconds=5 * i) for i in range(clicks)]))
+        sgate.gate_batch(rows, batch_id, tables, 3, 5000)
+
+    deliver(0, 1, 7, 2)
+    deliver(1, 1, 7, 2)
+    deliver(2, 1, 8, 1)
+    deliver(3, 2, 8, 1)
+    deliver(4, 2, 8, 1)  # folds the batches before it
+    old = [os.path.join(folder, name) for folder, _, names in os.walk(f"{scratch}/gate") for name in names
+           if "date=2026-06-01" in folder and name.endswith(".parquet")]
+    kept = {name: open(name, "rb").read() for name in old}
+    assert old
+    for name in old:
+        with open(name, "wb") as f:
+            f.write(b"not parquet")
+    for batch_id in (5, 6, 7, 8):
+        deliver(batch_id, 3, 9, batch_id - 4)
+    for name, content in kept.items():
+        if os.path.exists(name):
+            with open(name, "wb") as f:
+                f.write(content)
+    spark.catalog.clearCache()
+    got = {(str(r.date), r.userid): r.click_count for r in sgate.counter_totals(spark, tables).collect()}
+    assert got == {("2026-06-01", "7"): 3, ("2026-06-01", "8"): 1, ("2026-06-02", "8"): 2, ("2026-06-03", "9"): 3}
