@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplytics.llm.text import pieces
@@ -237,30 +237,77 @@ def examples(texts: list[str], spans: list[list[tuple[int, int, int]]]) -> tuple
     return np.array(codes).reshape(-1, WINDOW), np.array(tags).reshape(-1, WINDOW)
 
 
+#: Ways to write the same datum that the fixed patterns do not know: (what to replace, by what).
+_OTHER_FORMS = (
+    ((r"@", " @ "), (r"@", "@ ")),
+    ((r"\.", "-"), (r"\.", " . ")),
+    ((r"[ -]?([0-9]{4})(?=[0-9])", r"\1."), (r"[ -]?([0-9]{4})(?=[0-9])", r"\1/")),
+    ((r"^\+", ""), (r"^\+[0-9]{1,2}[ .-]?", ""), (r"^\+", "00")),
+)
+
+
+def rewritten(text: str, spans: list[tuple[int, int, int]], choice: int) -> tuple[str, list[tuple[int, int, int]]]:
+    """The text with every span in another form, and where the spans are then.
+
+    A span that overlaps one before it is left as it is and not listed.
+    """
+    parts, moved, size, done = [], [], 0, 0
+    for start, kind, end in spans:
+        if start < done:
+            continue
+        datum = text[start:end]
+        if kind == 2:
+            datum = re.sub("[ -]", "", datum)
+        new = re.sub(*_OTHER_FORMS[kind][choice % len(_OTHER_FORMS[kind])], datum)
+        parts += [text[done:start], new]
+        size += start - done
+        moved.append((size, kind, size + len(new)))
+        size, done = size + len(new), end
+    return "".join([*parts, text[done:]]), moved
+
+
+def _sample(docs: DataFrame, holds: Column, most: int) -> list[str]:
+    """Short stretches of up to ``most`` documents, at most four for each on average, picked by hashes."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            near = [t[x : x + 4 * WINDOW] for t in batch["text"].to_pylist() for a, b in stretches(t) for x in range(a, b, 4 * WINDOW)]
+            yield pa.RecordBatch.from_arrays([pa.array(near, pa.string())], ["near"])
+
+    order = F.xxhash64("doc_id"), F.xxhash64("text")
+    chosen = docs.where(holds).select(*(h.alias(f"h{i}") for i, h in enumerate(order))).orderBy("h0", "h1").limit(most).distinct()
+    hashed = docs.where(holds).select("text", *(h.alias(f"h{i}") for i, h in enumerate(order)))
+    near = hashed.join(F.broadcast(chosen), ["h0", "h1"]).select("text").mapInArrow(cut, "near string")
+    return [t for (t,) in near.orderBy(F.xxhash64("near"), "near").limit(4 * most).collect()]
+
+
 def train(docs: DataFrame, most: int = 400) -> Tagger:
-    """A tagger from up to ``most`` documents that hold pattern matches, picked by a hash of doc_id.
+    """A tagger from up to ``most`` documents with pattern matches and as many others with digits.
 
-    The patterns label the spans.  To learn forms that they miss, the tagger also
-    sees each text with other separators inside the same spans.
+    Of each kind, at most ``4 * most`` stretches of text around digits and @ signs are
+    used.  The patterns label the spans.  Every text is also shown with the same data in
+    forms that the patterns miss, so the tagger learns the data and not the patterns.
     """
     holds = F.col("text").rlike(r"@[A-Za-z0-9-]+\.|[0-9]\.[0-9]+\.[0-9]|[0-9]{12}|\+[0-9]")
-    rows = docs.where(holds).select("doc_id", F.xxhash64("doc_id").alias("h")).orderBy("h", "doc_id").limit(most).select("doc_id")
-    texts = [t for _, t in sorted(map(tuple, docs.select("doc_id", "text").join(F.broadcast(rows), "doc_id").collect()))]
-    near = [t[a:b] for t in texts for a, b in stretches(t)][: 10 * most]
-    spans = [patterns(t) for t in near]
-    varied = [list(t) for t in near]
-    for number, (text, labelled) in enumerate(zip(varied, spans)):
-        for start, kind, end in labelled:
-            if kind == 3:
-                text[start:end] = ["." if c == " " and number % 2 else "-" if c == " " else c for c in text[start:end]]
-    codes, tags = examples(near + ["".join(t) for t in varied], spans + spans)
-    return Tagger().fit(codes, tags) if len(codes) else Tagger()
+    near = _sample(docs, holds, most)
+    labelled = [(t, patterns(t)) for t in near]
+    if not any(spans for _, spans in labelled):
+        return Tagger()
+    labelled += [rewritten(t, spans, i) for i, (t, spans) in enumerate(labelled) if spans]
+    labelled += [(t, []) for t in _sample(docs, ~holds & F.col("text").rlike("[0-9]{2}"), most)]
+    return Tagger().fit(*examples([t for t, _ in labelled], [spans for _, spans in labelled]))
 
 
 def _plausible(text: str, kind: int, start: int, end: int) -> bool:
     """Whether a tagged span holds what every span of its kind holds."""
-    digits = sum(c in "0123456789" for c in text[start:end])
-    return "@" in text[start + 1 : end - 1] if kind == 0 else digits >= (4, 12, 9)[kind - 1]
+    found = text[start:end]
+    numbers = re.findall("[0-9]+", found)
+    digits = "".join(numbers)
+    if kind == 0:
+        return "@" in found[1:-1] and "." in found
+    if kind == 1:
+        return len(numbers) == 4 and all(len(n) <= 3 and int(n) <= 255 for n in numbers)
+    return 12 <= len(digits) <= 19 and _luhn(digits) if kind == 2 else 9 <= len(digits) <= 15
 
 
 def find(docs: DataFrame, tagger: Tagger) -> DataFrame:

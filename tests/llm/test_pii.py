@@ -1,5 +1,6 @@
 """Fixed patterns, the tagger's gradient and its held-out accuracy.  All personal data here is made up."""
 
+import itertools
 import random
 import re
 
@@ -64,19 +65,49 @@ def made_up(rng):
     return " ".join(words)
 
 
-def test_tagger_finds_held_out_and_new_forms(spark):
+def test_tagger_adds_held_out_forms_that_the_patterns_miss(spark):
+    """Phones without a plus sign and spaced mail addresses come back with base = false; ordinary numbers do not."""
     rng = random.Random(2)
-    docs = spark.createDataFrame([(i, made_up(rng), "x") for i in range(250)], "doc_id long, text string, findings string")
-    tagger = pii.train(docs)
+    docs = [(i, made_up(rng), "x") for i in range(250)] + [(0, None, "x"), (None, "call +1 555 000 1111", "x")]
+    tagger = pii.train(spark.createDataFrame(docs, "doc_id long, text string, findings string"))
     held = [made_up(rng) for _ in range(60)]
-    right = sum(set(found) == set(pii.patterns(text)) for text, found in zip(held, tagger.find(held)))
-    assert right / len(held) > 0.9
-    new = [re.sub(r"\+1 \((\d+)\) (\d+)-(\d+)", r"+1-(\1)-\2-\3", t) for t in held]
-    rows = spark.createDataFrame([*enumerate(new), (100, None), (101, ""), (102, "7 " * 20_000)], "doc_id long, text string")
-    found = {r.doc_id: r.findings for r in pii.find(rows, tagger).collect()}
-    assert found[100] == found[101] == []
-    for i, text in enumerate(new):
-        assert [(f.start, f.kind, f.end) for f in found[i] if f.base] == pii.patterns(text)
+    new = [re.sub(r"\+(1 \(\d+\))", r"\1", t).replace("@", " @ ") for t in held]
+    rows = [*enumerate(held), *((100 + i, t) for i, t in enumerate(new)), (900, None), (901, ""), (902, "7 " * 20_000)]
+    found = {r.doc_id: r.findings for r in pii.find(spark.createDataFrame(rows, "doc_id long, text string"), tagger).collect()}
+    assert found[900] == found[901] == []
+    added = 0
+    for i, (old, text) in enumerate(zip(held, new)):
+        assert [(f.start, f.kind, f.end) for f in found[i] if f.base] == pii.patterns(old)
+        want = {(m.start(), 0) for m in re.finditer(r"\S+ @ \S+", text)} | {(m.start(), 3) for m in re.finditer(r"1 \(555\)", text)}
+        got = {(f.start, f.kind) for f in found[100 + i] if not f.base}
+        added += len(want & got)
+        assert not any(f.start in range(text.index(" in ") + 1, text.index(" in ") + 8) for f in found[100 + i]), text
+    assert added > 0.8 * 2 * len(new)
+
+
+def test_rewritten_spans_stay_in_place():
+    text = "mail a.b@c.example.com or +44 20 7946 0958, card 4111 1111 1111 1111 at 10.0.0.1"
+    for choice in range(6):
+        new, spans = pii.rewritten(text, pii.patterns(text), choice)
+        assert [k for _, k, _ in spans] == [0, 3, 2, 1]
+        assert all(new[:a].endswith((" ", "card ")) and new[b : b + 1] in (" ", ",", "") for a, _, b in spans), (new, spans)
+
+
+def test_best_path_matches_a_comparison_of_all_paths():
+    rng = np.random.default_rng(8)
+    tagger = pii.Tagger()
+    tagger.p["move"] = rng.normal(size=(pii.TAGS, pii.TAGS))
+    for _ in range(5):
+        score = rng.normal(size=(4, pii.TAGS))
+        paths = itertools.product(range(pii.TAGS), repeat=4)
+        best = max(paths, key=lambda p: sum(score[t, y] for t, y in enumerate(p)) + sum(tagger.p["move"][a, b] for a, b in zip(p, p[1:])))
+        spans = []
+        for at, tag in enumerate(best):
+            if tag % 2:
+                spans.append((at, tag // 2, at + 1))
+            elif tag and spans and spans[-1][1:] == (tag // 2 - 1, at):
+                spans[-1] = (spans[-1][0], tag // 2 - 1, at + 1)
+        assert tagger.decode(score) == spans
 
 
 def test_overlapping_windows_agree_with_one_long_window():
