@@ -28,7 +28,7 @@ _STEP = np.uint64(0xD6E8FEB86659FD93)
 
 
 def windows(docs: DataFrame, min_words: int = 20) -> DataFrame:
-    """(doc_id, first, last, print, body) of every window of lines.
+    """(doc_id, version, first, last, print, body) of every window of lines; ``version`` is a hash of the text.
 
     Lines are numbered over all \\n-separated lines; those without a word take no
     part.  Spacing within a line does not matter.
@@ -64,32 +64,35 @@ def windows(docs: DataFrame, min_words: int = 20) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [
                     batch["doc_id"].take(pa.array(owner[begin])),
+                    batch["version"].take(pa.array(owner[begin])),
                     pa.array(number[begin].astype(np.int32)),
                     pa.array(number[end - 1].astype(np.int32)),
                     pa.array(least.view(np.int64)),
                     pa.array(body.view(np.int64)),
                 ],
-                ["doc_id", "first", "last", "print", "body"],
+                ["doc_id", "version", "first", "last", "print", "body"],
             )
 
-    schema = "doc_id long, first int, last int, print long, body long"
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, schema)
+    schema = "doc_id long, version long, first int, last int, print long, body long"
+    return docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("version"), "text").mapInArrow(run, schema)
 
 
 def repeated_lines(docs: DataFrame, min_words: int = 20) -> DataFrame:
-    """(doc_id, runs): the lines of each document that repeat an earlier run.
+    """(doc_id, version, runs): the lines of each document that repeat an earlier run.
 
     ``runs`` is an array of (first, last) line numbers, from 0.  Earlier means a
     smaller doc_id, or a smaller line number in the same document.  Documents
-    without such lines are absent, and so are rows without a doc_id.
+    without such lines are absent, and so are rows without a doc_id.  Rows that share
+    a doc_id are told apart by ``version``, a hash of the text, and go in its order;
+    rows equal in both are one document.
     """
     found = windows(docs.where("doc_id is not null"), min_words).checkpoint()
     shared = found.groupBy("print").count().where("count > 1").select("print")
-    candidates = found.join(shared, "print", "left_semi").select("doc_id", "first", "last", "body")
-    place = F.struct("doc_id", "first")
+    candidates = found.join(shared, "print", "left_semi").select("doc_id", "version", "first", "last", "body")
+    place = F.struct("doc_id", "version", "first")
     origin = candidates.groupBy("body").agg(F.min(place).alias("origin"), F.count("*").alias("copies")).where("copies > 1")
     later = candidates.join(origin.select("body", "origin"), "body").where(place > F.col("origin"))
-    return later.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("first", "last"))).alias("runs"))
+    return later.groupBy("doc_id", "version").agg(F.sort_array(F.collect_list(F.struct("first", "last"))).alias("runs"))
 
 
 def drop_repeated_lines(docs: DataFrame, min_words: int = 20) -> DataFrame:
@@ -116,5 +119,6 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = 20) -> DataFrame:
             )
 
     rows = docs.select(F.struct("*").alias("row"))
-    whole = rows.join(runs, rows["row.doc_id"] == runs["doc_id"], "left").select("row", "runs")
+    same = (rows["row.doc_id"] == runs["doc_id"]) & (F.xxhash64(rows["row.text"]) == runs["version"])
+    whole = rows.join(runs, same, "left").select("row", "runs")
     return whole.mapInArrow(run, with_row(docs, "n_lines long, n_removed long"))

@@ -29,6 +29,9 @@ from shoplytics.llm.text import utf8, window_hashes, word_hashes, words
 GROUP_BYTES = 4 << 20
 RANGE_HASHES = 4_000_000
 
+#: Stands for a missing doc_id.
+_NO_ID = -(2**63)
+
 _ASK = "range long, round int, asker long, keys binary, marks binary"
 _ANSWER = "group long, round int, range long, bits binary"
 
@@ -37,7 +40,7 @@ class Group:
     """The words of a group's documents, in order of doc_id, and the hashes it asks about."""
 
     def __init__(self, table: pa.Table, window: int, ranges: int):
-        table = table.sort_by("doc_id").combine_chunks()
+        table = table.sort_by([("doc_id", "ascending"), ("text", "ascending")]).combine_chunks()
         self.ids = table["doc_id"].to_numpy()
         self.data, self.offsets = utf8(table["text"].combine_chunks() if isinstance(table["text"], pa.ChunkedArray) else table["text"])
         self.starts, self.ends, self.first = words(self.data, self.offsets)
@@ -141,10 +144,11 @@ def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
     in a document with a smaller doc_id, or before in the same one.  Windows are
     judged on the whole input.  Returns (doc_id, n_words, n_removed, spans,
     kept_sha256): the removed spans as (first, last) word numbers, and the digest
-    of the kept words joined by single spaces.  Null texts have no words.  Ids must
-    be unique and not null; other columns are ignored.
+    of the kept words joined by single spaces.  Null texts have no words.  Rows without
+    a doc_id come before all others, and rows that share one go by their texts; other
+    columns are ignored.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), "text")
+    docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)).alias("doc_id"), "text")
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     groups, ranges = size // GROUP_BYTES + 1, size // (6 * RANGE_HASHES) + 1
     dealt = docs.withColumn("group", F.pmod(F.xxhash64("doc_id"), F.lit(groups))).repartition("group")
@@ -193,4 +197,5 @@ def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
     anchors = texts.applyInArrow(probe, _ASK).groupBy("range", "round").applyInArrow(_reply, _ANSWER)
     repeats = texts.cogroup(anchors.groupBy("group")).applyInArrow(extend, _ASK).groupBy("range", "round").applyInArrow(_reply, _ANSWER)
     result = "doc_id long, n_words long, n_removed long, spans array<struct<first:int,last:int>>, kept_sha256 string"
-    return texts.cogroup(anchors.union(repeats).groupBy("group")).applyInArrow(finish, result)
+    found = texts.cogroup(anchors.union(repeats).groupBy("group")).applyInArrow(finish, result)
+    return found.withColumn("doc_id", F.nullif("doc_id", F.lit(_NO_ID)))

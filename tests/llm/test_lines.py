@@ -58,3 +58,13 @@ def test_a_passage_in_every_document_stays_once(spark):
 
 def test_empty_table(spark):
     assert drop_repeated_lines(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_rows_that_share_an_id_keep_their_own_text(spark):
+    """A repeated id, with another text or the same, never costs a line that stands nowhere else."""
+    run = "one two three four five\nsix seven eight nine ten"
+    texts = [(1, f"{run}\nfirst"), (2, f"{run}\nsecond"), (2, "own words of this row\nand more of its words\nlast"), (3, "a b c d e f g h i j"), (3, "a b c d e f g h i j"), (None, run)]
+    found = drop_repeated_lines(spark.createDataFrame(texts, "doc_id long, text string"), 10).collect()
+    assert sorted((r.row.doc_id or 0, r.row.text) for r in found) == [
+        (0, run), (1, f"{run}\nfirst"), (2, texts[2][1]), (2, "second"), (3, texts[3][1]), (3, texts[3][1])
+    ]

@@ -42,3 +42,10 @@ def test_matches_brute_force(spark, monkeypatch, window):
 
 def test_empty_table(spark):
     assert substrings.remove_repeats(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_missing_and_repeated_ids(spark):
+    """Rows without an id come first; rows that share one go by their texts, and nothing is lost."""
+    rows = [(None, "a b c d e"), (1, "x a b c d"), (1, "own words of it"), (1, "own words of it"), (None, None)]
+    found = substrings.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string"), 3).collect()
+    assert sorted((r.doc_id or 0, r.n_words, r.n_removed) for r in found) == [(0, 0, 0), (0, 5, 0), (1, 4, 0), (1, 4, 4), (1, 5, 4)]
