@@ -484,3 +484,34 @@ numbered AS (
 SELECT userid, adid, min(ts) AS burst_start, max(ts) AS burst_end, count(*) AS click_count
 FROM numbered GROUP BY userid, adid, burst HAVING count(*) >= 100
 """
+
+TRAFFIC_REPORT = f"""
+WITH {_TYPED}, kinded AS (SELECT a.*, {_KIND} AS kind, c.area FROM actions a LEFT JOIN city_info c USING (city_id))
+SELECT ['day_area', 'day', 'area', 'total'][grouping(date, area) + 1] AS level, date, area,
+       count(DISTINCT session_id) AS visits, count(DISTINCT user_id) AS visitors,
+       count(DISTINCT user_id) FILTER (WHERE kind = 'pay') AS buyers, count(*) AS page_views,
+       count(*) FILTER (WHERE kind = 'click') AS clicks, count(*) FILTER (WHERE kind = 'order') AS orders,
+       count(*) FILTER (WHERE kind = 'pay') AS payments
+FROM kinded GROUP BY GROUPING SETS ((date, area), (date), (area), ())
+"""
+
+USER_RETENTION = f"""
+WITH {_TYPED},
+days AS (SELECT DISTINCT user_id, CAST(action_time AS DATE) AS day FROM typed_all WHERE action_time IS NOT NULL),
+firsts AS (SELECT user_id, min(day) AS first_day FROM days GROUP BY user_id),
+sizes AS (SELECT first_day, count(*) AS new_users FROM firsts GROUP BY first_day)
+SELECT first_day, day - first_day AS days_later, new_users, count(*) AS active_users, count(*) / new_users AS rate
+FROM days JOIN firsts USING (user_id) JOIN sizes USING (first_day) GROUP BY first_day, day, new_users
+"""
+
+AD_AUDIENCE = f"""
+WITH {_CLICKS},
+users AS (
+  SELECT CAST(user_id AS VARCHAR) AS userid, age,
+         nullif(lower(regexp_replace(gender, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')), '') AS gender
+  FROM user_info
+)
+SELECT adid, gender, CASE WHEN age >= 1 THEN age // 10 * 10 END AS age_from,
+       count(*) AS click_count, count(DISTINCT userid) AS user_count
+FROM clicks LEFT JOIN users USING (userid) GROUP BY ALL
+"""

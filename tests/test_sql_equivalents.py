@@ -60,9 +60,12 @@ JOBS = [
     (journeys.ad_order_credits, sql.AD_ORDER_CREDITS),
     (journeys.also_ordered, sql.ALSO_ORDERED),
     (journeys.product_suggestions, sql.PRODUCT_SUGGESTIONS),
+    (journeys.traffic_report, sql.TRAFFIC_REPORT),
+    (journeys.user_retention, sql.USER_RETENTION),
+    (journeys.ad_audience, sql.AD_AUDIENCE),
 ]
 
-TABLES = ["user_visit_action", "ads_log", "ad_blacklist"]
+TABLES = ["user_visit_action", "ads_log", "ad_blacklist", "city_info", "user_info"]
 
 
 def _duck(folder):
