@@ -4,7 +4,9 @@
     python -m shoplytics report page_conversion --data /data/shop --funnel 1,2,3,4,5,6,7
     python -m shoplytics report publish_actions --data /data/shop --table shop.user_visit_action
     python -m shoplytics report top_categories --data /data/shop --jdbc-url jdbc:... --jdbc-table category_top10
+    python -m shoplytics report daily_action_load --data /data/shop --table shop.actions --output /data/clean
     python -m shoplytics stream city_ad_counts --kafka broker:9092 --state /shared/shop/city_counts
+    python -m shoplytics stream serving_store --kafka broker:9092 --state /shared/shop/serving --store my_shop.stores:make_client
 """
 
 from __future__ import annotations
@@ -15,6 +17,7 @@ import inspect
 import datetime as dt
 import sys
 from collections.abc import Callable
+from functools import partial
 from importlib import import_module
 from typing import Any
 
@@ -23,9 +26,12 @@ from pyspark.sql import functions as F
 
 from shoplytics.plans import actions, clicks
 from shoplytics.plans.params import REPORT
+from shoplytics.schemas import RAW_ACTION
 from shoplytics.session import build_session
 from shoplytics.sinks.console import print_report
+from shoplytics.sinks.folderstore import FolderStore
 from shoplytics.sinks.jdbc import with_task_id, write_jdbc
+from shoplytics.sources.actions import normalize_actions
 
 REPORTS = {
     "top_categories": (actions.top_categories, ["-click_count", "-order_count", "-pay_count", "category_id"]),
@@ -76,10 +82,20 @@ def _publish(spark: SparkSession, ns: argparse.Namespace) -> None:
     print(f"published {table}: {counts.rows} rows, {counts.unreadable_action_time} with an unreadable action_time")
 
 
+def _load(spark: SparkSession, ns: argparse.Namespace) -> None:
+    if not ns.table or not ns.output:
+        raise SystemExit("daily_action_load needs --table and --output, the folder of its files")
+    loaded = actions.daily_action_load(spark, ns.data, ns.table, ns.output)
+    print(f"{ns.table}: {loaded.count()} actions")
+
+
 def _report(spark: SparkSession, ns: argparse.Namespace) -> None:
     if ns.job == "publish_actions":
         _publish(spark, ns)
         return
+    if ns.job == "daily_action_load":
+        _load(spark, ns)
+        return
     job, order = REPORTS[ns.job]
     df = job(spark, ns.data, _params(ns)) if ns.job in _TAKES_PARAMS else job(spark, ns.data)
     if ns.jdbc_url:
@@ -96,18 +112,26 @@ def _report(spark: SparkSession, ns: argparse.Namespace) -> None:
 def _client_factory(name: str) -> Callable[[], Any]:
     """The function ``module:function`` that returns a client of the serving store.
 
-    Every executor calls it, so the module must be importable there.
+    Every executor calls it, so the module must be importable there.  ``folder:/path`` is a
+    store of files in a shared folder.
     """
     module, _, function = name.partition(":")
+    if module == "folder":
+        return partial(FolderStore, function)
     return getattr(import_module(module), function)
 
 
 def _stream(spark: SparkSession, ns: argparse.Namespace) -> None:
     from shoplytics.sources.clicks import parse_clicks_with_arrival, read_blacklist
     from shoplytics.streaming import gate as sgate
-    from shoplytics.streaming import bursts, jobs
-    from shoplytics.streaming.sources import read_click_topic, replay_click_table
+    from shoplytics.streaming import billing, bursts, jobs, reminders, serving
+    from shoplytics.streaming.sources import read_click_topic, replay_click_table, replay_table
 
+    if ns.job == "unpaid_orders":
+        stored = normalize_actions(replay_table(spark, ns.data, "user_visit_action", RAW_ACTION))
+        table = reminders.unpaid_table(f"{ns.state}/unpaid")
+        reminders.start_unpaid_orders(stored, table, f"{ns.state}/checkpoint", partitions=ns.partitions).awaitTermination()
+        return
     messages = (
         read_click_topic(spark, ns.kafka, ns.topic) if ns.kafka else replay_click_table(spark, ns.data)
     )
@@ -137,11 +161,18 @@ def _stream(spark: SparkSession, ns: argparse.Namespace) -> None:
     elif ns.job == "click_bursts":
         q = bursts.start_click_bursts(clicks, bursts.burst_table(f"{root}/bursts"), cp,
                                       threshold=ns.threshold or 100, partitions=ns.partitions)
+    elif ns.job == "billable_clicks":
+        q = billing.start_click_billing(clicks, billing.billing_table(f"{root}/totals"), cp, partitions=ns.partitions)
+    elif ns.job == "serving_store":
+        if not store:
+            raise SystemExit("serving_store needs --store")
+        q = serving.start_serving_store(clicks, root, store, ns.threshold or 100, partitions=ns.partitions)[0]
     else:
         raise SystemExit(f"unknown stream job {ns.job}")
     # Unparseable messages go to a quarantine table beside the job's state.
     jobs.start_reject_quarantine(messages, f"{root}/rejects", f"{root}/checkpoint_rejects")
-    q.awaitTermination()
+    # A stream that fails ends the program with its error; the others go on until then.
+    spark.streams.awaitAnyTermination() if ns.job == "serving_store" else q.awaitTermination()
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -164,14 +195,14 @@ def main(argv: list[str] | None = None) -> None:
     ap.add_argument("--kafka", help="bootstrap servers of the click topic")
     ap.add_argument("--topic", default="ads_log")
     ap.add_argument("--state", help="shared folder for stream state and checkpoints")
-    ap.add_argument("--store", help="stream: module:function that returns a client of the serving store")
+    ap.add_argument("--store", help="stream: module:function that returns a client of the serving store, or folder:/path")
     ap.add_argument("--watermark", help="how late a click may be, e.g. '1 hour'")
     ap.add_argument("--partitions", type=int,
                     help="stream: shuffle partitions of its state, fixed on first start")
     ns = ap.parse_args(argv)
     spark = build_session(f"shoplytics-{ns.job}")
     if ns.kind == "report":
-        if ns.job not in REPORTS and ns.job != "publish_actions":
+        if ns.job not in (*REPORTS, "publish_actions", "daily_action_load"):
             raise SystemExit(f"unknown report {ns.job}; one of {', '.join(sorted(REPORTS))}")
         _report(spark, ns)
     else:

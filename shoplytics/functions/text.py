@@ -28,3 +28,9 @@ def id_list(c: Column) -> Column:
     """
     tokens = F.filter(F.split(c, ",", -1), lambda t: t != F.lit(""))
     return F.when(not_blank(c), tokens)
+
+
+def trimmed_ids(name: str) -> Column:
+    """The ids of array column ``name`` without surrounding characters up to U+0020, empty ones dropped."""
+    trimmed = F.transform(name, lambda t: F.regexp_replace(t, r"\A[\x00-\x20]+|[\x00-\x20]+\z", ""))
+    return F.filter(trimmed, lambda t: t != "")

@@ -13,6 +13,9 @@ DAY_MS = 86_400_000
 
 # Exactly zero-padded ``yyyy-MM-dd HH:mm:ss``.
 _EXACT_TS = r"\A\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
+# The same parts in the spellings that other writers use.
+_LOOSE_TS = r"\A\d{4}[-/]\d{1,2}[-/]\d{1,2}[ T]\d{1,2}:\d{1,2}:\d{1,2}(\.\d+)?\z"
+_FRACTION = r"\.\d+\z"
 
 
 def parse_exact_timestamp(c: Column) -> Column:
@@ -26,6 +29,16 @@ def parse_exact_timestamp(c: Column) -> Column:
     return F.when(c.rlike(_EXACT_TS), F.concat(c, F.lit("Z")).try_cast("timestamp"))
 
 
+def parse_timestamp(c: Column) -> Column:
+    """Read text with year, month, day, hour, minute and second as a UTC timestamp.
+
+    Parts after the year may lack their leading zero, ``/`` may stand for ``-`` and ``T``
+    for the space, and a fraction of a second is dropped.  Anything else is null.
+    """
+    text = F.translate(F.regexp_replace(c, _FRACTION, ""), "/", "-")
+    return F.when(c.rlike(_LOOSE_TS), F.concat(text, F.lit("Z")).try_cast("timestamp"))
+
+
 def floor_multiple(c: Column, step: int) -> Column:
     """Largest multiple of ``step`` not above ``c`` (exact for negative values)."""
     return c - F.pmod(c, F.lit(step).cast("long"))

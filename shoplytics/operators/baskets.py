@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoplytics.functions.text import trimmed_ids
 from shoplytics.operators.categories import action_kind
 from shoplytics.operators.topk import top_k_per_group
 
@@ -17,8 +18,7 @@ def order_products(actions: DataFrame) -> DataFrame:
 
     Products are text without surrounding blanks; empty ones are dropped.
     """
-    trimmed = F.transform("order_product_ids", lambda p: F.regexp_replace(p, r"\A[\x00-\x20]+|[\x00-\x20]+\z", ""))
-    products = F.array_sort(F.array_distinct(F.filter(trimmed, lambda p: p != "")))
+    products = F.array_sort(F.array_distinct(trimmed_ids("order_product_ids")))
     return actions.where(action_kind() == "order").withColumn("products", products).where(F.size("products") > 0)
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from shoplytics.operators import navigation as nav
 from shoplytics.plans.params import REPORT, ReportParams
 from shoplytics.schemas import RAW_ACTION
 from shoplytics.sinks.catalog import publish_table
+from shoplytics.sinks.daily import create_clean_table, load_logged_date
 from shoplytics.sinks.jdbc import with_task_id
 from shoplytics.sources import actions as src
 from shoplytics.streaming.state import work_dir
@@ -58,6 +60,22 @@ def publish_actions(
     return published.select(*RAW_ACTION.fieldNames())
 
 
+def daily_action_load(
+    spark: SparkSession, data_dir: str, table: str | None = None, location: str | None = None
+) -> DataFrame:
+    """Load the action log one logged date after the other into a clean table; return the table.
+
+    By default the table is a new one under the session's checkpoint folder.
+    """
+    where = location or work_dir(spark, "daily_actions")
+    table = table or f"clean_actions_{uuid.uuid4().hex}"
+    create_clean_table(spark, table, where)
+    raw = src.read_actions(spark, data_dir)
+    for (logged,) in raw.select("date").distinct().where("date is not null").orderBy("date").collect():
+        load_logged_date(raw, logged, table, where)
+    return spark.table(table).select(*RAW_ACTION.fieldNames())
+
+
 def action_kind_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored actions per day and kind, over the whole table."""
     return cat.action_kind_counts(_all_typed(spark, data_dir))

@@ -3,7 +3,8 @@
 The weekly batch report covers 2026-06-01 to 2026-06-07 and follows the funnel
 of pages 1 to 7.  The click gate and the ban rule use a threshold of 100 clicks
 per user, ad and UTC day, and the gate works in 5-second arrival batches.  A burst
-of clicks ends with a pause of more than ten minutes.
+of clicks ends with a pause of more than ten minutes, and orders are to be paid within
+half an hour.
 Every job also accepts its own values as keyword arguments.
 """
 
@@ -24,6 +25,7 @@ class ReportParams:
     ban_threshold: int = 100
     gate_batch_ms: int = 5000
     burst_pause_seconds: int = 600
+    payment_seconds: int = 1800
     task_id: str = "task-0001"
 
 

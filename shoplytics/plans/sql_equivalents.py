@@ -515,3 +515,47 @@ SELECT adid, gender, CASE WHEN age >= 1 THEN age // 10 * 10 END AS age_from,
        count(*) AS click_count, count(DISTINCT userid) AS user_count
 FROM clicks LEFT JOIN users USING (userid) GROUP BY ALL
 """
+
+BILLABLE_CLICKS = f"""
+WITH {_CLICKS}, {_BANS},
+copies AS (SELECT date, adid, ts, userid, count(*) AS n FROM clicks GROUP BY ALL)
+SELECT date, adid, CAST(sum(n) AS BIGINT) AS click_count,
+       count(*) FILTER (WHERE userid NOT IN (SELECT userid FROM members)) AS billable_count
+FROM copies GROUP BY date, adid
+"""
+
+UNPAID_ORDERS = f"""
+WITH {_TYPED},
+kinded AS (SELECT *, {_KIND} AS kind FROM typed_all WHERE action_time IS NOT NULL),
+named AS (
+  SELECT user_id, kind, action_time AS moment, regexp_replace(
+           unnest(CASE kind WHEN 'order' THEN order_product_ids WHEN 'pay' THEN pay_product_ids END),
+           '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g') AS product_id
+  FROM kinded
+)
+SELECT DISTINCT user_id, product_id, moment AS ordered_at FROM named o
+WHERE kind = 'order' AND product_id <> '' AND NOT EXISTS (
+  SELECT 1 FROM named p WHERE p.kind = 'pay' AND p.user_id = o.user_id AND p.product_id = o.product_id
+    AND p.moment >= o.moment AND p.moment <= o.moment + INTERVAL 30 MINUTE)
+"""
+
+# The stored table with its times repaired and each row under its own day.
+DAILY_ACTION_LOAD = rf"""
+WITH readable AS (
+  SELECT *, try_strptime(translate(regexp_replace(action_time, '\.[0-9]+$', ''), '/T', '- '), '%Y-%m-%d %H:%M:%S') AS moment
+  FROM main.user_visit_action
+  WHERE regexp_full_match(action_time, '[0-9]{{4}}[-/][0-9]{{1,2}}[-/][0-9]{{1,2}}[ T][0-9]{{1,2}}:[0-9]{{1,2}}:[0-9]{{1,2}}(\.[0-9]+)?')
+),
+user_visit_action AS (
+  SELECT * EXCLUDE moment REPLACE (strftime(moment, '%Y-%m-%d') AS date, strftime(moment, '%Y-%m-%d %H:%M:%S') AS action_time)
+  FROM readable WHERE moment IS NOT NULL
+),
+{_TYPED}
+SELECT DISTINCT * FROM typed_all
+"""
+
+_HASHES = " UNION ALL ".join(
+    f"SELECT key, field, CAST(value AS VARCHAR) AS value FROM ({records})"
+    for records in (USER_AD_COUNTER_RECORDS, CITY_AD_COUNTER_RECORDS, TOP3_HASH_RECORDS)
+)
+SERVING_STORE = f"SELECT 'blacklist' AS key, userid AS field, NULL AS value FROM ({GATE_CLICK_BANS}) UNION ALL {_HASHES}"

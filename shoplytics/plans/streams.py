@@ -7,14 +7,20 @@ checkpoint folder, and returns the state its tables hold at the end.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from shoplytics.plans.params import REPORT, ReportParams
+from shoplytics.schemas import RAW_ACTION
+from shoplytics.sinks import keyvalue as kv
+from shoplytics.sinks.folderstore import FolderStore, read_store
+from shoplytics.sources.actions import normalize_actions
 from shoplytics.sources.clicks import parse_clicks, parse_clicks_with_arrival, read_blacklist
 from shoplytics.streaming import gate as sgate
-from shoplytics.streaming import bursts, jobs, state
-from shoplytics.streaming.sources import replay_click_table
+from shoplytics.streaming import billing, bursts, jobs, reminders, serving, state
+from shoplytics.streaming.sources import replay_click_table, replay_table
 
 REJECTED_CLICK = "kafka_partition int, kafka_offset long, value string, reason string"
 _ONCE = {"availableNow": True}
@@ -190,3 +196,41 @@ def click_bursts(spark: SparkSession, data_dir: str, p: ReportParams = REPORT) -
         )
     )
     return bursts.current_bursts(spark, table)
+
+
+def billable_clicks(spark: SparkSession, data_dir: str, p: ReportParams = REPORT) -> DataFrame:
+    """Clicks to bill for each ad and day, after the whole topic streamed."""
+    root = state.work_dir(spark, "billable_clicks")
+    table = billing.billing_table(f"{root}/totals")
+    clicks = parse_clicks(replay_click_table(spark, data_dir))
+    _finish(billing.start_click_billing(clicks, table, f"{root}/checkpoint", _ONCE, _partitions(spark)))
+    return billing.current_bill(spark, table, read_blacklist(spark, data_dir), p.ban_threshold)
+
+
+def unpaid_orders(spark: SparkSession, data_dir: str, p: ReportParams = REPORT) -> DataFrame:
+    """Ordered products that were not paid for in time, after all actions streamed."""
+    root = state.work_dir(spark, "unpaid_orders")
+    table = reminders.unpaid_table(f"{root}/unpaid")
+    actions = normalize_actions(replay_table(spark, data_dir, "user_visit_action", RAW_ACTION))
+    _finish(
+        reminders.start_unpaid_orders(
+            actions, table, f"{root}/checkpoint", p.payment_seconds, _ONCE, _partitions(spark)
+        )
+    )
+    return reminders.current_unpaid(spark, table)
+
+
+def serving_store(spark: SparkSession, data_dir: str, p: ReportParams = REPORT) -> DataFrame:
+    """Everything a serving store holds after the whole topic streamed: (key, field, value).
+
+    The store starts with the stored ban set and lies in a folder of its own.
+    """
+    root = state.work_dir(spark, "serving_store")
+    store = partial(FolderStore, f"{root}/store")
+    kv.write_set(kv.set_records(read_blacklist(spark, data_dir), kv.BLACKLIST_KEY), store)
+    clicks = parse_clicks_with_arrival(replay_click_table(spark, data_dir))
+    for query in serving.start_serving_store(
+        clicks, root, store, p.ban_threshold, p.gate_batch_ms, p.top_ads, _ONCE, _partitions(spark)
+    ):
+        _finish(query)
+    return read_store(spark, f"{root}/store")

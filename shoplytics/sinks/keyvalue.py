@@ -5,8 +5,8 @@ hashes.  Values are absolute totals or whole rankings, never increments, so
 writing the same records twice leaves the store unchanged.
 
 Writers take a ``client_factory`` returning a client with a Redis-style
-``pipeline()`` offering ``sadd``, ``hset`` and ``execute``; each task opens
-one client and sends its rows in pipelined chunks.
+``pipeline()`` offering ``sadd``, ``hset``, ``hdel`` and ``execute``; each task opens
+one client and sends its rows in pipelined chunks.  Reading a set needs ``sscan_iter``.
 """
 
 from __future__ import annotations
@@ -14,7 +14,8 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable
 from typing import Any
 
-from pyspark.sql import DataFrame
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BLACKLIST_KEY = "blacklist"
@@ -77,14 +78,27 @@ def write_set(records: DataFrame, client_factory: Callable[[], Any], chunk: int
 
 
 def write_hash(records: DataFrame, client_factory: Callable[[], Any], chunk: int = 500) -> None:
-    """Set ``(key, field, value)`` records; a later write replaces the field."""
+    """Set ``(key, field, value)`` records; a later write replaces the field, and a null value removes it."""
 
     def send(rows: Iterable[Any]) -> None:
         client = client_factory()
         for part in _chunks(rows, chunk):
             pipe = client.pipeline()
             for r in part:
-                pipe.hset(r["key"], r["field"], r["value"])
+                if r["value"] is None:
+                    pipe.hdel(r["key"], r["field"])
+                else:
+                    pipe.hset(r["key"], r["field"], r["value"])
             pipe.execute()
 
     records.select("key", "field", "value").foreachPartition(send)
+
+
+def read_set(spark: SparkSession, key: str, client_factory: Callable[[], Any], chunk: int = 10_000) -> DataFrame:
+    """The members of set ``key`` as rows of ``member``, read by one task in chunks."""
+
+    def fetch(_: Iterable[Any]) -> Iterable[pd.DataFrame]:
+        for part in _chunks(client_factory().sscan_iter(key), chunk):
+            yield pd.DataFrame({"member": part})
+
+    return spark.range(0, 1, 1, 1).mapInPandas(fetch, "member string").distinct()

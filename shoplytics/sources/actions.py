@@ -7,7 +7,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplytics.functions import id_list, not_blank, parse_exact_timestamp
+from shoplytics.functions import id_list, not_blank, parse_exact_timestamp, utc_day
+from shoplytics.functions.time import parse_timestamp
 from shoplytics.schemas import RAW_ACTION
 from shoplytics.sources.tables import read_table
 
@@ -43,17 +44,32 @@ def normalize_actions(raw: DataFrame) -> DataFrame:
     keyword null, the ``-1`` id sentinel null, and each comma list an array of
     untrimmed non-empty tokens (null when blank).  Extra columns pass through.
     """
+    day, time = parse_day(F.col("date")), parse_exact_timestamp(F.col("action_time"))
+    return _typed(raw, day, time).where(F.col("date").isNotNull())
+
+
+def repaired_actions(raw: DataFrame) -> DataFrame:
+    """Typed actions under the UTC day of their own time, each once.
+
+    Times are read in several spellings (see :func:`shoplytics.functions.time.parse_timestamp`),
+    and rows without a readable one are left out.  The day a row was logged under plays no
+    part, so an action that was logged twice gives one row even if the days differ.
+    """
+    time = parse_timestamp(F.col("action_time"))
+    return _typed(raw.where(time.isNotNull()), utc_day(time), time).distinct()
+
+
+def _typed(raw: DataFrame, day: Column, time: Column) -> DataFrame:
     typed = {
-        "date": parse_day(F.col("date")),
-        "action_time": parse_exact_timestamp(F.col("action_time")),
+        "date": day,
+        "action_time": time,
         "search_keyword": F.when(not_blank(F.col("search_keyword")), F.col("search_keyword")),
         "click_category_id": _missing_id(F.col("click_category_id")),
         "click_product_id": _missing_id(F.col("click_product_id")),
     }
     for name in LIST_COLUMNS:
         typed[name] = id_list(F.col(name))
-    cols = [typed[c].alias(c) if c in typed else F.col(c) for c in raw.columns]
-    return raw.select(cols).where(F.col("date").isNotNull())
+    return raw.select([typed[c].alias(c) if c in typed else F.col(c) for c in raw.columns])
 
 
 def _as_date(bound: object, name: str) -> dt.date | None:

@@ -106,16 +106,4 @@ def start_click_bursts(
     joined some; :func:`current_bursts` reads the newest.  A repeated micro-batch
     replaces what it wrote before.
     """
-
-    def process(df: DataFrame, batch_id: int) -> None:
-        table.fold(df.sparkSession, batch_id - 1)
-        table.write(df, batch_id)
-
-    writer = (
-        burst_changes(clicks, pause_seconds * 1000, threshold)
-        .writeStream.outputMode("update")
-        .foreachBatch(process)
-        .option("checkpointLocation", checkpoint)
-        .trigger(**(trigger or {"processingTime": "5 seconds"}))
-    )
-    return state.start_with_partitions(writer, clicks.sparkSession, partitions)
+    return state.start_table(burst_changes(clicks, pause_seconds * 1000, threshold), table, checkpoint, trigger, partitions)

@@ -157,7 +157,8 @@ def _serve(
 
     Fields render as <day>_<adid>_<userid>; keys whose names collide through
     "_" share a field, so each field is set to the sum over all keys of the
-    touched days that render it.
+    touched days that render it.  A field without admitted clicks is removed: a late
+    click can move a ban before all clicks of a key.
     """
     changed = counters.where(F.col(state.BATCH) == batch_id)
     days = changed.select("date").distinct()
@@ -165,7 +166,8 @@ def _serve(
     fields = [
         kv.counter_records(rows, kv.USER_AD_COUNTS_KEY, KEY, "click_count") for rows in (current, changed)
     ]
-    kv.write_hash(fields[0].join(fields[1].select("field"), "field", "left_semi"), client_factory)
+    totals = fields[0].join(fields[1].select("field"), "field", "left_semi")
+    kv.write_hash(totals.withColumn("value", F.nullif("value", F.lit(0))), client_factory)
     kv.write_set(kv.set_records(bans, kv.BLACKLIST_KEY), client_factory)
 
 

@@ -1,9 +1,10 @@
-"""Streaming sources of ad-click messages."""
+"""Streaming sources: the ad-click topic and replays of stored tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shoplytics.schemas import CLICK_MESSAGE
 from shoplytics.sources.tables import table_path
@@ -45,18 +46,19 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
     return fs.getFileStatus(hpath).isDirectory()
 
 
-def replay_click_table(
+def replay_table(
     spark: SparkSession,
     data_dir: str,
-    name: str = "ads_log",
+    name: str,
+    schema: StructType,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Replay a stored copy of the topic (Parquet files) as a message stream.
+    """Read a stored table (Parquet files) as a stream of its rows.
 
     New files dropped into a table folder are picked up as later batches.
     """
     path = table_path(data_dir, name)
-    reader = spark.readStream.schema(CLICK_MESSAGE)
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if _is_dir(spark, path):
@@ -64,3 +66,13 @@ def replay_click_table(
     # A single-file table: stream its folder, filtered to that file.
     folder, _, leaf = path.rpartition("/")
     return reader.option("pathGlobFilter", leaf).parquet(folder or ".")
+
+
+def replay_click_table(
+    spark: SparkSession,
+    data_dir: str,
+    name: str = "ads_log",
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Replay a stored copy of the topic as a message stream."""
+    return replay_table(spark, data_dir, name, CLICK_MESSAGE, max_files_per_trigger)

@@ -13,9 +13,11 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from functools import cache
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
 BATCH = "batch_id"
@@ -175,6 +177,28 @@ class BatchTable:
         return sorted(folds), sorted(recent)
 
 
+def start_table(
+    changes: DataFrame,
+    table: BatchTable,
+    checkpoint: str,
+    trigger: dict[str, Any] | None = None,
+    partitions: int | None = None,
+) -> StreamingQuery:
+    """Write the keys that each micro-batch changes, with their new values, to ``table``."""
+
+    def process(df: DataFrame, batch_id: int) -> None:
+        table.fold(df.sparkSession, batch_id - 1)
+        table.write(df, batch_id)
+
+    writer = (
+        changes.writeStream.outputMode("update")
+        .foreachBatch(process)
+        .option("checkpointLocation", checkpoint)
+        .trigger(**(trigger or {"processingTime": "5 seconds"}))
+    )
+    return start_with_partitions(writer, changes.sparkSession, partitions)
+
+
 _BATCH_FIELD = StructField(BATCH, LongType())
 
 

@@ -74,6 +74,9 @@ class _Pipe:
     def hset(self, key, field, value):
         self.ops.append(["hset", key, field, value])
 
+    def hdel(self, key, field):
+        self.ops.append(["hdel", key, field])
+
     def execute(self):
         # Names start with the write time, so a replay applies writes in order.
         name = f"{time.time_ns():020d}-{uuid.uuid4().hex}.log"
@@ -88,6 +91,8 @@ def replay_store(folder):
             for op in json.load(f):
                 if op[0] == "sadd":
                     store.setdefault(op[1], set()).add(op[2])
+                elif op[0] == "hdel":
+                    store.get(op[1], {}).pop(op[2], None)
                 else:
                     store.setdefault(op[1], {})[op[2]] = op[3]
     return store

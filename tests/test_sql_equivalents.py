@@ -8,6 +8,7 @@ import pytest
 from shoplytics.plans import actions as batch
 from shoplytics.plans import clicks, journeys
 from shoplytics.plans import sql_equivalents as sql
+from shoplytics.plans import streams
 from tests.conftest import data_root
 from tests.helpers import bag
 
@@ -63,6 +64,10 @@ JOBS = [
     (journeys.traffic_report, sql.TRAFFIC_REPORT),
     (journeys.user_retention, sql.USER_RETENTION),
     (journeys.ad_audience, sql.AD_AUDIENCE),
+    (batch.daily_action_load, sql.DAILY_ACTION_LOAD),
+    (streams.billable_clicks, sql.BILLABLE_CLICKS),
+    (streams.unpaid_orders, sql.UNPAID_ORDERS),
+    (streams.serving_store, sql.SERVING_STORE),
 ]
 
 TABLES = ["user_visit_action", "ads_log", "ad_blacklist", "city_info", "user_info"]
