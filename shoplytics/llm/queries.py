@@ -51,7 +51,7 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's log-probability under models learned from the folds other than 1."""
     docs = _table(spark, folder, "documents")
     found = language_model.score(docs, docs.where(fold() != 1))
-    return found.withColumn("held_out", fold() == 1)
+    return found.select("doc_id", (fold() == 1).alias("held_out"), *found.columns[1:])
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
