@@ -26,7 +26,10 @@ RULES = (
     ("hex", r"[0-9a-f]{24,}", 0, 24),
 )
 RULE_VERSION = "1"
-LEDGER = "blob string, rules string, findings array<struct<start:int,kind:int,end:int>>"
+FINDINGS = "array<struct<start:int,kind:int,end:int>>"
+LEDGER = f"blob string, rules string, findings {FINDINGS}"
+#: Tasks that the copies of one text with findings are dealt to.
+PARTS = 16
 
 
 def find(text: str | None, rules=RULES) -> list[tuple[int, int, int]]:
@@ -59,15 +62,22 @@ def scan(docs: DataFrame, ledger: str, rules=RULES, version: str = RULE_VERSION)
     """
     spark = docs.sparkSession
     blobs = docs.select("doc_id", "text", F.sha2(F.coalesce("text", F.lit("")), 256).alias("blob"))
-    paths = unseen = blobs.select("doc_id", "blob")
+    first = blobs.groupBy("blob").agg(F.min("doc_id").alias("doc_id"))
     try:
         known = spark.read.schema(LEDGER).parquet(ledger).where(F.col("rules") == version)
-        unseen = paths.join(known.select("blob"), "blob", "left_anti")
+        first = first.join(known.select("blob"), "blob", "left_anti")
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-    first = unseen.groupBy("blob").agg(F.min("doc_id").alias("of")).withColumnRenamed("blob", "wanted")
-    chosen = blobs.join(first, (F.col("blob") == F.col("wanted")) & F.col("doc_id").eqNullSafe(F.col("of")), "left_semi")
+    # Joins on a struct deal rows by all of its fields, so the copies of one text do not meet in one task.
+    path = F.struct("doc_id", "blob")
+    chosen = blobs.join(first.select(path.alias("first")), path == F.col("first"), "left_semi")
     _scan(chosen, rules, version).write.mode("append").parquet(ledger)
-    known = spark.read.schema(LEDGER).parquet(ledger).where(F.col("rules") == version)
-    return paths.join(known.select("blob", "findings").dropDuplicates(["blob"]), "blob", "left").select("doc_id", "blob", "findings")
+
+    known = spark.read.schema(LEDGER).parquet(ledger).where((F.col("rules") == version) & (F.size("findings") > 0))
+    parts = F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))).alias("part")
+    found = known.dropDuplicates(["blob"]).select("blob", "findings", parts).select(F.struct("blob", "part").alias("of"), "findings")
+    part = F.pmod(F.hash("doc_id"), F.lit(PARTS)).alias("part")
+    return blobs.join(found, F.struct("blob", part) == F.col("of"), "left").select(
+        "doc_id", "blob", F.coalesce("findings", F.expr(f"cast(array() as {FINDINGS})")).alias("findings")
+    )
