@@ -2,93 +2,76 @@
 
 A burst is a run of clicks with no pause longer than ``pause``.  It has no greatest
 length and no day, so a run over midnight is one burst.  Late clicks count at their own
-time however late they come, and may join two bursts into one.  Joining is the same in
-any order, so the result depends neither on arrival order nor on micro-batches.
+time however late they come, and may join two bursts into one.
+
+Clicks in one time slot as long as the pause always belong together.  The stream
+therefore only keeps the first and last click and the number of clicks of each slot, which
+add up in any order, and neighbouring slots are joined when the bursts are read.  The
+result depends neither on arrival order nor on micro-batches.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from typing import Any
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
 from shoplytics.functions import epoch_ms
+from shoplytics.functions.time import floor_multiple, utc_day_from_ms
 from shoplytics.streaming import state
 
-_RUN = "userid string, adid string, first long, last long, n long"
-_KEPT = "first array<long>, last array<long>, n array<long>"
-BURSTS = StructType(
+_KEY = ["userid", "adid"]
+#: Clicks per time slot (by its start), with the rule of the stream that wrote them.
+SLOTS = StructType(
     [
-        StructField("userid", StringType()),
-        StructField("adid", StringType()),
-        StructField("burst_start", TimestampType()),
-        StructField("burst_end", TimestampType()),
-        StructField("click_count", LongType()),
+        StructField("day", DateType()),
+        *[StructField(name, StringType()) for name in _KEY],
+        *[StructField(name, LongType()) for name in ("slot", "first", "last", "n", "pause_ms", "threshold")],
     ]
 )
 
 
-def join_runs(runs: pd.DataFrame, pause_ms: int) -> pd.DataFrame:
-    """Runs (userid, adid, first, last, n) with those joined that lie within the pause of each other."""
-    if runs.empty:
-        return runs
-    runs = runs.sort_values(["userid", "adid", "first"])
-    keys = [runs["userid"], runs["adid"]]
-    reach = runs.groupby(keys, sort=False)["last"].cummax().groupby(keys, sort=False).shift()
-    apart = (reach.isna() | (runs["first"] > reach + pause_ms)).cumsum()
-    return runs.groupby(apart).agg({"userid": "first", "adid": "first", "first": "min", "last": "max", "n": "sum"})
-
-
-def burst_changes(clicks: DataFrame, pause_ms: int, threshold: int) -> DataFrame:
-    """All bursts of every (userid, adid) that got clicks, from ``threshold`` clicks on.
-
-    Each task joins its clicks into runs before they are shuffled, so a user with very
-    many clicks sends few rows.  The state store keeps the runs of a key, and a
-    micro-batch reads only those of the keys it touches.
-    """
-
-    def shorten(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for clicks in batches:
-            yield join_runs(clicks.assign(last=clicks["first"], n=1), pause_ms)
-
-    def update(key: tuple[Any, ...], runs: Iterator[pd.DataFrame], kept: GroupState) -> Iterator[pd.DataFrame]:
-        known = pd.DataFrame(dict(zip(("first", "last", "n"), kept.get)) if kept.exists else {"first": [], "last": [], "n": []}, dtype="int64")
-        known = known.assign(userid=key[0], adid=key[1])
-        joined = join_runs(pd.concat([known, *runs], ignore_index=True), pause_ms)
-        kept.update(tuple(joined[c].tolist() for c in ("first", "last", "n")))
-        yield joined[joined["n"] >= threshold]
-
-    short = clicks.select("userid", "adid", epoch_ms(F.col("ts")).alias("first")).mapInPandas(shorten, _RUN)
-    changed = short.groupBy("userid", "adid").applyInPandasWithState(
-        update, _RUN, _KEPT, "update", GroupStateTimeout.NoTimeout
-    )
-    return changed.select(
-        "userid",
-        "adid",
-        F.timestamp_millis("first").alias("burst_start"),
-        F.timestamp_millis("last").alias("burst_end"),
-        F.col("n").alias("click_count"),
+def _sum_slots(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("day", *_KEY, "slot").agg(
+        F.min("first").alias("first"),
+        F.max("last").alias("last"),
+        F.sum("n").alias("n"),
+        F.max("pause_ms").alias("pause_ms"),
+        F.max("threshold").alias("threshold"),
     )
 
 
-def _newest(rows: DataFrame) -> DataFrame:
-    return state.newest_groups(rows, ["userid", "adid"]).select(*BURSTS.names)
+def click_slots(clicks: DataFrame, pause_ms: int, threshold: int) -> DataFrame:
+    """Clicks of every (userid, adid) in slots of the length of the pause."""
+    at = epoch_ms(F.col("ts"))
+    slot = floor_multiple(at, pause_ms)
+    rows = clicks.select(
+        utc_day_from_ms(slot).alias("day"), *_KEY, slot.alias("slot"), at.alias("first"), at.alias("last"),
+        F.lit(1).alias("n"), F.lit(pause_ms).cast("long").alias("pause_ms"), F.lit(threshold).cast("long").alias("threshold"),
+    )
+    return _sum_slots(rows)
 
 
 def burst_table(path: str, fold_every: int = 100) -> state.BatchTable:
-    """The table that a burst stream writes; old micro-batches are folded together."""
-    return state.BatchTable(path, BURSTS, _newest, fold_every)
+    """The table that a burst stream writes; old micro-batches are folded together, day by day."""
+    return state.BatchTable(path, SLOTS, _sum_slots, fold_every, "day")
 
 
 def current_bursts(spark: SparkSession, table: state.BatchTable) -> DataFrame:
     """Every burst found so far, each once."""
-    return _newest(table.read(spark))
+    in_order = Window.partitionBy(*_KEY).orderBy("slot")
+    starts = F.col("first") > F.lag("last").over(in_order) + F.col("pause_ms")
+    runs = _sum_slots(table.read(spark)).withColumn("starts", F.coalesce(starts, F.lit(False)).cast("long"))
+    found = runs.withColumn("run", F.sum("starts").over(in_order)).groupBy(*_KEY, "run").agg(
+        F.timestamp_millis(F.min("first")).alias("burst_start"),
+        F.timestamp_millis(F.max("last")).alias("burst_end"),
+        F.sum("n").alias("click_count"),
+        F.max("threshold").alias("threshold"),
+    )
+    return found.where("click_count >= threshold").drop("run", "threshold")
 
 
 def start_click_bursts(
@@ -102,8 +85,18 @@ def start_click_bursts(
 ) -> StreamingQuery:
     """Find runs of at least ``threshold`` clicks by one user on one ad.
 
-    A changed user and ad is written with all its bursts, since late clicks may have
-    joined some; :func:`current_bursts` reads the newest.  A repeated micro-batch
-    replaces what it wrote before.
+    Each micro-batch writes its own clicks only; :func:`current_bursts` joins them into
+    bursts.  A repeated micro-batch replaces what it wrote before.
     """
-    return state.start_table(burst_changes(clicks, pause_seconds * 1000, threshold), table, checkpoint, trigger, partitions)
+
+    def process(df: DataFrame, batch_id: int) -> None:
+        state.fit_partitions(df.sparkSession)
+        table.fold(df.sparkSession, batch_id - 1)
+        table.write(click_slots(df, pause_seconds * 1000, threshold), batch_id)
+
+    writer = (
+        clicks.writeStream.foreachBatch(process)
+        .option("checkpointLocation", checkpoint)
+        .trigger(**(trigger or {"processingTime": "5 seconds"}))
+    )
+    return state.start_with_partitions(writer, clicks.sparkSession, partitions)

@@ -66,6 +66,16 @@ def start_with_partitions(writer, spark: SparkSession, partitions: int | None, *
         spark.conf.set(key, before)
 
 
+def fit_partitions(spark: SparkSession, most: int = 512) -> None:
+    """Let the jobs of a micro-batch have shuffle partitions by the size of their data.
+
+    ``spark`` is the session of the micro-batch, a copy of its own for each stream.  A stream
+    plans its shuffles with one fixed number, so the memory of a task would grow with the batch.
+    """
+    spark.conf.set("spark.sql.adaptive.enabled", "true")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.initialPartitionNum", str(most))
+
+
 def write_batch(df: DataFrame, path: str, batch_id: int, split_by: str | None = None) -> None:
     """Write ``df`` as partition ``batch_id`` of the table, replacing it."""
     writer = df.write.mode("overwrite")

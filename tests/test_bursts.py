@@ -54,3 +54,12 @@ def test_bursts_of_the_stored_topic_match_sql(spark, sf001):
     con.sql(f"CREATE VIEW ads_log AS SELECT * FROM '{sf001}/ads_log.parquet'")
     con.sql("SET TimeZone='UTC'")
     assert rows_of(streams.click_bursts(spark, sf001)) == bag(con.sql(sql.CLICK_BURSTS).fetchall())
+
+
+def test_clicks_are_stored_by_slot_without_python(spark, capfd):
+    """However many clicks a user sends, each time slot of the length of the pause is one row."""
+    clicks = spark.range(10_000).selectExpr("'u' userid", "'a' adid", "timestamp_millis(id * 100) ts")
+    slots = bursts.click_slots(clicks, 600_000, 100)
+    assert rows_of(slots.select("first", "last", "n")) == bag([(0, 599_900, 6000), (600_000, 999_900, 4000)])
+    slots.explain()
+    assert "Python" not in (plan := capfd.readouterr().out) and "Pandas" not in plan and "HashAggregate" in plan
