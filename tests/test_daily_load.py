@@ -35,6 +35,7 @@ def test_loads_merge_into_the_days_of_the_actions(spark, scratch):
     assert state() == [("2026-06-01", "a"), ("2026-06-02", "b")]
     load_logged_date(log, "2026-06-02", table, scratch)
     assert {f for f, day in before.items() if day == "2026-06-01"} <= set(files()), "other days keep their files"
+    assert set(before) < set(files()), "stored rows are not written again"
     load_logged_date(log, "someday", table, scratch)
     whole = rows_of(spark.table(table))
     assert state() == [("2026-06-01", "a"), ("2026-06-02", "b"), ("2026-06-02", "d"), ("2026-06-03", "e")]
