@@ -97,13 +97,16 @@ def ban_batches(counts: DataFrame, threshold: int) -> DataFrame:
     )
 
 
-def admitted_totals(counts: DataFrame, banned: DataFrame) -> DataFrame:
-    """Each key's admitted clicks; 0 where the user's ban came before all of them."""
+def admitted_totals(counts: DataFrame, banned: DataFrame, *more: F.Column) -> DataFrame:
+    """Each key's admitted clicks; 0 where the user's ban came before all of them.
+
+    ``more`` are further aggregates over the key's rows, which have their user's ``ban_batch``.
+    """
     counted = F.col("ban_batch").isNull() | (F.col("batch") <= F.col("ban_batch"))
     return (
         counts.join(banned, "userid", "left")
         .groupBy(*KEY)
-        .agg(F.sum(F.when(counted, F.col("n")).otherwise(0)).alias("click_count"))
+        .agg(F.sum(F.when(counted, F.col("n")).otherwise(0)).alias("click_count"), *more)
     )
 
 

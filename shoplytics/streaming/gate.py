@@ -120,19 +120,24 @@ def gate_batch(
 
     own = tables.slots.batch(spark, batch_id)
     days, newest = own.agg(F.collect_set("date"), F.max("batch")).first()
-    touched = own.select("userid").distinct()
 
-    def slots_of(parts: list[dt.date]) -> DataFrame:
-        return _sum_slots(tables.slots.read(spark, batch_id + 1, parts).join(touched, "userid", "left_semi"))
+    def slots() -> DataFrame:
+        return tables.slots.read(spark, batch_id + 1, days)
 
+    # Single slots only matter for keys at the threshold. These are few enough to broadcast:
+    # each one has at least ``threshold`` clicks of the days at hand.
+    full = slots().groupBy(*KEY).agg(F.sum("n").alias("n"), F.max(state.BATCH).alias("newest"))
+    full = full.where((F.col("n") >= threshold) & (F.col("newest") == batch_id))
+    crossed = ban_batches(slots().join(F.broadcast(full), KEY, "left_semi"), threshold)
     before = current_bans(spark, tables, before=batch_id).select("userid", F.col("batch").alias("before"))
-    decided = touched.join(ban_batches(slots_of(days), threshold), "userid", "left").join(before, "userid", "left")
-    decided = decided.withColumn("ban_batch", F.least("ban_batch", "before")).where("ban_batch is not null")
-    tables.bans.write(as_bans(decided, batch_ms), batch_id)
+    decided = crossed.join(before, "userid", "full").select("userid", F.least("ban_batch", "before").alias("ban_batch"))
+    tables.bans.write(as_bans(own.join(decided, "userid").select("userid", "ban_batch").distinct(), batch_ms), batch_id)
     bans = tables.bans.batch(spark, batch_id)
 
     days += _days_behind(tables, bans.join(before, "userid", "left").where("before is null or batch < before"), batch_id, days)
-    tables.counters.write(admitted_totals(slots_of(days), bans.select("userid", F.col("batch").alias("ban_batch"))), batch_id)
+    changed = (F.max(state.BATCH) == batch_id) | (F.count("ban_batch") > 0)
+    totals = admitted_totals(slots(), bans.select("userid", F.col("batch").alias("ban_batch")), changed.alias("changed"))
+    tables.counters.write(totals.where("changed").drop("changed"), batch_id)
     tables.newest_slot = max((n for n in (newest, tables.newest_slot) if n is not None), default=None)
     if client_factory is not None:
         _serve(tables.counters.read(spark, batch_id + 1, days), bans, batch_id, client_factory)

@@ -246,5 +246,5 @@ def newest_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def latest(df: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
     """Each key's values from the latest batch that wrote it."""
-    packed = F.max_by(F.struct(*values), F.col(BATCH)).alias("__v")
-    return df.groupBy(*keys).agg(packed).select(*keys, *[F.col(f"__v.{v}").alias(v) for v in values])
+    # One aggregate per value, as Spark sorts all rows to aggregate a struct.
+    return df.groupBy(*keys).agg(*[F.max_by(v, BATCH).alias(v) for v in values])

@@ -1,3 +1,5 @@
+import datetime as dt
+
 from shoplytics.sources.clicks import parse_clicks_with_arrival, read_blacklist
 from shoplytics.streaming import gate
 from shoplytics.streaming.sources import replay_click_table
@@ -16,3 +18,13 @@ def test_gate_tasks_follow_the_size_of_the_micro_batch(spark, scratch, sf0001):
     query.awaitTermination()
     assert query.exception() is None and seen and min(map(int, seen)) > 100
     assert spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None) is None
+
+
+def test_a_micro_batch_writes_only_the_counters_it_changes(spark, scratch):
+    at, tables = dt.datetime(2026, 6, 1, 12), gate.GateTables(f"{scratch}/gate")
+    for batch_id, ads in enumerate((["1", "2"], ["1"])):
+        rows = [(at, "7", ad, at + dt.timedelta(minutes=batch_id)) for ad in ads]
+        clicks = spark.createDataFrame(rows, "ts timestamp, userid string, adid string, arrival_ts timestamp")
+        gate.gate_batch(clicks, batch_id, tables, threshold=100, batch_ms=5000)
+    assert [(r.adid, r.click_count) for r in tables.counters.batch(spark, 1).collect()] == [("1", 2)]
+    assert {(r.adid, r.click_count) for r in gate.counter_totals(spark, tables).collect()} == {("1", 2), ("2", 1)}
