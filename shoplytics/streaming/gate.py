@@ -124,20 +124,23 @@ def gate_batch(
     def slots() -> DataFrame:
         return tables.slots.read(spark, batch_id + 1, days)
 
+    # All clicks of the keys that this micro-batch adds to. Unless their user is banned, these are their counters.
+    touched = slots().groupBy(*KEY).agg(F.sum("n").alias("click_count"), F.max(state.BATCH).alias("newest"))
+    touched = touched.where(F.col("newest") == batch_id).drop("newest")
     # Single slots only matter for keys at the threshold. These are few enough to broadcast:
     # each one has at least ``threshold`` clicks of the days at hand.
-    full = slots().groupBy(*KEY).agg(F.sum("n").alias("n"), F.max(state.BATCH).alias("newest"))
-    full = full.where((F.col("n") >= threshold) & (F.col("newest") == batch_id))
-    crossed = ban_batches(slots().join(F.broadcast(full), KEY, "left_semi"), threshold)
+    full = touched.where(F.col("click_count") >= threshold).select(*KEY)
+    crossed = ban_batches(slots().join(F.broadcast(full), KEY), threshold)
     before = current_bans(spark, tables, before=batch_id).select("userid", F.col("batch").alias("before"))
-    decided = crossed.join(before, "userid", "full").select("userid", F.least("ban_batch", "before").alias("ban_batch"))
-    tables.bans.write(as_bans(own.join(decided, "userid").select("userid", "ban_batch").distinct(), batch_ms), batch_id)
+    known_here = own.join(before, "userid").select("userid", F.col("before").alias("ban_batch"))
+    decided = crossed.unionByName(known_here).groupBy("userid").agg(F.min("ban_batch").alias("ban_batch"))
+    tables.bans.write(as_bans(decided, batch_ms), batch_id)
     bans = tables.bans.batch(spark, batch_id)
 
     days += _days_behind(tables, bans.join(before, "userid", "left").where("before is null or batch < before"), batch_id, days)
-    changed = (F.max(state.BATCH) == batch_id) | (F.count("ban_batch") > 0)
-    totals = admitted_totals(slots(), bans.select("userid", F.col("batch").alias("ban_batch")), changed.alias("changed"))
-    tables.counters.write(totals.where("changed").drop("changed"), batch_id)
+    banned = bans.select("userid", F.col("batch").alias("ban_batch"))
+    cut = admitted_totals(slots().join(banned.select("userid"), "userid", "left_semi"), banned)
+    tables.counters.write(touched.join(banned, "userid", "left_anti").unionByName(cut), batch_id)
     tables.newest_slot = max((n for n in (newest, tables.newest_slot) if n is not None), default=None)
     if client_factory is not None:
         _serve(tables.counters.read(spark, batch_id + 1, days), bans, batch_id, client_factory)

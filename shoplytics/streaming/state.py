@@ -12,7 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Sequence
-from functools import cache
+from functools import cache, reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -135,7 +135,8 @@ class BatchTable:
         """
         parts = None if parts is None else {str(p) for p in parts}
         folds, recent = self._parts(spark, before)
-        rows = spark.createDataFrame([], StructType([*self.schema.fields, _BATCH_FIELD]))
+        fields = [*self.schema.fields, _BATCH_FIELD]
+        tables = []
         folded = self._folders(spark, folds, parts)
         for folders, key, root in ((folded, "upto", f"{self.path}/_folds"), (recent, BATCH, self.path)):
             if folders:
@@ -144,8 +145,11 @@ class BatchTable:
                 found = spark.read.schema(schema).option("basePath", root).parquet(*paths)
                 if parts is not None:
                     found = found.where(F.col(self.split_by).cast("string").isin(sorted(parts)))
-                rows = rows.unionByName(found.withColumnRenamed(key, BATCH))
-        return rows
+                tables.append(found.withColumnRenamed(key, BATCH).select(*[f.name for f in fields]))
+        if not tables:
+            # Of a frame made from a list, Spark doesn't know the size, and would shuffle what it is joined with.
+            return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in fields])
+        return reduce(DataFrame.unionByName, tables)
 
     def fold(self, spark: SparkSession, upto: int) -> None:
         """Merge the batches up to ``upto``, all finished, once enough have gathered."""

@@ -28,3 +28,13 @@ def test_a_micro_batch_writes_only_the_counters_it_changes(spark, scratch):
         gate.gate_batch(clicks, batch_id, tables, threshold=100, batch_ms=5000)
     assert [(r.adid, r.click_count) for r in tables.counters.batch(spark, 1).collect()] == [("1", 2)]
     assert {(r.adid, r.click_count) for r in gate.counter_totals(spark, tables).collect()} == {("1", 2), ("2", 1)}
+
+
+def test_joins_with_small_tables_of_a_stream_do_not_shuffle(spark, scratch):
+    """Otherwise all clicks are shuffled to be joined with a few bans."""
+    bans = gate.GateTables(f"{scratch}/gate").bans
+    users = spark.range(9).selectExpr("cast(id as string) as userid")
+    for batch_id in range(2):
+        plan = users.join(bans.read(spark), "userid", "left")._jdf.queryExecution().toString()
+        assert "SortMergeJoin" not in plan
+        bans.write(spark.createDataFrame([], gate.BANS), batch_id)
