@@ -169,7 +169,8 @@ def _serve(
     click can move a ban before all clicks of a key.
     """
     changed = counters.where(F.col(state.BATCH) == batch_id)
-    days = changed.select("date").distinct()
+    # Without the broadcast, one task would get all counters of a day.
+    days = F.broadcast(changed.select("date").distinct())
     current = _latest_counters(counters.join(days, "date", "left_semi"))
     fields = [
         kv.counter_records(rows, kv.USER_AD_COUNTS_KEY, KEY, "click_count") for rows in (current, changed)

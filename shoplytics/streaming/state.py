@@ -76,6 +76,8 @@ def fit_partitions(spark: SparkSession, most: int = 512) -> None:
     spark.conf.set("spark.sql.adaptive.coalescePartitions.initialPartitionNum", str(most))
     # Counted clicks take many times their shuffled size when a task sorts and sums them.
     spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "8m")
+    # The same holds for stored counts, which a task sums as it reads them.
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16m")
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int, split_by: str | None = None) -> None:

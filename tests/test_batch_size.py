@@ -1,4 +1,5 @@
 import datetime as dt
+import re
 
 from shoplytics.sources.clicks import parse_clicks_with_arrival, read_blacklist
 from shoplytics.streaming import gate
@@ -38,3 +39,13 @@ def test_joins_with_small_tables_of_a_stream_do_not_shuffle(spark, scratch):
         plan = users.join(bans.read(spark), "userid", "left")._jdf.queryExecution().toString()
         assert "SortMergeJoin" not in plan
         bans.write(spark.createDataFrame([], gate.BANS), batch_id)
+
+
+def test_serving_does_not_gather_a_day_in_one_task(spark, scratch, monkeypatch):
+    served = []
+    monkeypatch.setattr(gate.kv, "write_hash", lambda records, client: served.append(records._jdf.queryExecution().toString()))
+    monkeypatch.setattr(gate.kv, "write_set", lambda records, client: None)
+    at = dt.datetime(2026, 6, 1, 12)
+    clicks = spark.createDataFrame([(at, "7", "1", at)], "ts timestamp, userid string, adid string, arrival_ts timestamp")
+    gate.gate_batch(clicks, 0, gate.GateTables(f"{scratch}/gate"), threshold=100, batch_ms=5000, client_factory=dict)
+    assert served and not re.search(r"SortMergeJoin \[date#\d+\], ", served[0])
